@@ -1,0 +1,20 @@
+-- Ordered words of each text line, one row per word with its 0-based position.
+WITH recs AS (
+    SELECT DISTINCT ON (topic_partition, record_offset) topic_partition, record_offset, value
+    FROM line_records
+), low AS (
+    SELECT topic_partition, record_offset, lower(replace(value, 'İ', 'i' || chr(775))) AS v
+    FROM recs WHERE value IS NOT NULL
+), pieces AS (
+    SELECT topic_partition, record_offset, v,
+           list_filter(regexp_split_to_array(v, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS words
+    FROM low
+), tokens AS (
+    SELECT topic_partition, record_offset,
+           CASE WHEN v = '' THEN ['']
+                WHEN regexp_matches(v, '^[^A-Za-z0-9_]') AND len(words) > 0 THEN list_concat([''], words)
+                ELSE words END AS words
+    FROM pieces
+)
+SELECT topic_partition, record_offset, CAST(g.i - 1 AS INTEGER) AS pos, words[g.i] AS word
+FROM tokens, LATERAL (SELECT unnest(range(1, len(words) + 1)) AS i) AS g

@@ -1,0 +1,24 @@
+-- Word counts over the text-line log: copies dropped, null lines skipped,
+-- lower-cased ('İ' as 'i' + U+0307, as Java lower-cases it), split on runs of
+-- non-word characters; an empty line is one empty word, and a line starting
+-- with a non-word character before its first word adds one empty word.
+WITH recs AS (
+    SELECT DISTINCT ON (topic_partition, record_offset) topic_partition, record_offset, value
+    FROM line_records
+), low AS (
+    SELECT topic_partition, record_offset, lower(replace(value, 'İ', 'i' || chr(775))) AS v
+    FROM recs WHERE value IS NOT NULL
+), pieces AS (
+    SELECT topic_partition, record_offset, v,
+           list_filter(regexp_split_to_array(v, '[^A-Za-z0-9_]+'), lambda x: x <> '') AS words
+    FROM low
+), tokens AS (
+    SELECT topic_partition, record_offset,
+           CASE WHEN v = '' THEN ['']
+                WHEN regexp_matches(v, '^[^A-Za-z0-9_]') AND len(words) > 0 THEN list_concat([''], words)
+                ELSE words END AS words
+    FROM pieces
+)
+SELECT w AS word, count(*) AS count
+FROM tokens, unnest(words) AS t(w)
+GROUP BY w
