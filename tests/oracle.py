@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from pathlib import Path
-
 import duckdb
 import pandas as pd
 
-import logtable.plans as plans
-
 TABLES = ["line_records", "vote_records", "transaction_records", "balance_state",
           "profile_records", "purchase_records", "consumer_offsets"]
 
 
-def reference_sql(name: str) -> str:
-    return (Path(plans.__file__).parent / f"{name}.sql").read_text()
-
-
 def run_sql(base_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -37,7 +30,10 @@ def _normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
                 s = s.dt.tz_localize("UTC")
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
+            if any(isinstance(v, dt.date) and not isinstance(v, dt.datetime) for v in out[c]):
+                out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
+            else:
+                out[c] = out[c].map(lambda v: bytes(v) if isinstance(v, (bytearray, memoryview)) else v)
     return out.sort_values(key, na_position="first").reset_index(drop=True)
 
 
@@ -49,8 +45,11 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str]) -> None:
     for c in g.columns:
         gv, ev = g[c].tolist(), e[c].tolist()
         for i, (a, b) in enumerate(zip(gv, ev)):
-            if (a is None or a != a) and (b is None or b != b):
+            a_na = a is None or (not isinstance(a, (list, tuple, bytes)) and pd.isna(a))
+            b_na = b is None or (not isinstance(b, (list, tuple, bytes)) and pd.isna(b))
+            if a_na and b_na:
                 continue
+            assert not (a_na or b_na), (c, i, g.iloc[i].to_dict(), e.iloc[i].to_dict())
             if isinstance(a, float) or isinstance(b, float):
                 assert abs(float(a) - float(b)) <= 1e-9 * max(1.0, abs(float(b))), (c, i, a, b)
             else:

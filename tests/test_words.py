@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logtable.functions import tokenize
 from logtable.plans import words
-from tests.oracle import assert_same, reference_sql, run_sql
+from logtable.plans import words_sql
+from tests.oracle import assert_same, run_sql
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -79,11 +80,11 @@ def test_changelog_last_equals_count(spark, sf001):
 
 
 def test_word_count_oracle(spark, sf001):
-    assert_same(words.word_count(spark, sf001), run_sql(sf001, reference_sql("word_count")), ["word"])
+    assert_same(words.word_count(spark, sf001), run_sql(sf001, words_sql.WORD_COUNT), ["word"])
 
 
 def test_tokenize_lines_oracle(spark, sf001):
-    assert_same(words.tokenize_lines(spark, sf001), run_sql(sf001, reference_sql("tokenize_lines")),
+    assert_same(words.tokenize_lines(spark, sf001), run_sql(sf001, words_sql.TOKENIZE_LINES),
                 ["topic_partition", "record_offset", "pos"])
 
 
@@ -128,3 +129,13 @@ def test_distinct_words_estimate(spark, sf001):
     exact = words.word_count(spark, sf001).count()
     est = words.distinct_words_approx(spark, sf001).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("name,key", [
+    ("word_count_changelog", ["topic_partition", "record_offset", "pos"]),
+    ("word_count_by_hour", ["window_start", "word"]),
+    ("top_words", ["rank"]),
+])
+def test_more_oracles(spark, sf001, name, key):
+    got = getattr(words, name)(spark, sf001)
+    assert_same(got, run_sql(sf001, getattr(words_sql, name.upper())), key)
