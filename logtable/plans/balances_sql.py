@@ -181,3 +181,62 @@ SELECT key,
        count(*) FILTER (WHERE accepted AND time0 < prior) AS late
 FROM flagged GROUP BY key
 """
+
+TRANSACTION_DEDUPE_STREAM = """
+WITH recs AS (
+    SELECT DISTINCT ON (topic_partition, record_offset) * FROM transaction_records
+), firsts AS (
+    SELECT *, first_value(record_ts) OVER w AS first_ts,
+           first_value(topic_partition) OVER w AS first_part,
+           first_value(record_offset) OVER w AS first_off
+    FROM recs
+    WINDOW w AS (PARTITION BY producer_id, producer_seq
+                 ORDER BY record_ts, topic_partition, record_offset)
+)
+SELECT topic_partition, record_offset, record_ts, key, value, producer_id, producer_seq
+FROM firsts
+WHERE producer_id < 0
+   OR (topic_partition = first_part AND record_offset = first_off)
+   OR record_ts - first_ts > INTERVAL 10 MINUTE
+"""
+
+BALANCE_RESTART = """
+WITH recs AS (
+    SELECT DISTINCT ON (topic_partition, record_offset) * FROM transaction_records
+), commits AS (
+    SELECT topic_partition, committed_offset FROM consumer_offsets
+    WHERE group_id = 'balance-agg' AND topic = 'txn-inbound'
+    QUALIFY row_number() OVER (PARTITION BY topic_partition
+                               ORDER BY commit_ts DESC, committed_offset DESC) = 1
+), pos AS (
+    SELECT r.topic_partition,
+           greatest(coalesce(any_value(c.committed_offset), min(r.record_offset)), min(r.record_offset))
+               AS position
+    FROM recs r LEFT JOIN commits c USING (topic_partition)
+    GROUP BY r.topic_partition
+), fresh AS (
+    SELECT r.* FROM recs r JOIN pos USING (topic_partition)
+    WHERE r.record_offset >= pos.position AND r.key IS NOT NULL AND r.value IS NOT NULL
+), firsts AS (
+    SELECT * FROM fresh
+    QUALIFY producer_id < 0 OR row_number() OVER (
+        PARTITION BY producer_id, producer_seq ORDER BY record_ts, topic_partition, record_offset) = 1
+), """ + _DECODE.format(src="firsts", name="decoded") + """, acc AS (
+    SELECT key, amount0 AS amount, time0 AS event_time FROM decoded WHERE reject_reason IS NULL
+), state AS (
+    SELECT key, CAST(json_extract(value, '$.count') AS BIGINT) AS txn_count,
+           CAST(json_extract(value, '$.balance') AS BIGINT) AS balance,
+           CAST(try_strptime(substr(json_extract_string(value, '$.time'), 1, 19), '%Y-%m-%dT%H:%M:%S')
+                + CAST(rpad(substr(regexp_extract(json_extract_string(value, '$.time'),
+                                                  '\\.([0-9]+)Z', 1), 1, 3), 3, '0') AS BIGINT)
+                  * INTERVAL 1 MILLISECOND AS TIMESTAMPTZ) AS last_time
+    FROM balance_state
+), merged AS (
+    SELECT key, txn_count, balance, last_time FROM state
+    UNION ALL
+    SELECT key, 1, amount, event_time FROM acc
+)
+SELECT key, CAST(sum(txn_count) AS BIGINT) AS txn_count, CAST(sum(balance) AS BIGINT) AS balance,
+       greatest(max(last_time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_time
+FROM merged GROUP BY key
+"""

@@ -120,3 +120,21 @@ SELECT CAST(a.record_ts AS DATE) AS day, count(*) AS purchases,
 FROM asof_rows a LEFT JOIN profile_table t USING (key)
 GROUP BY 1
 """
+
+PURCHASE_ENRICHMENT_STREAM = _ASOF + f"""
+SELECT topic_partition, record_offset, key, {_enriched('value', 'profile')} AS enriched,
+       profile IS NOT NULL AS matched
+FROM asof_rows
+"""
+
+PURCHASE_ENRICHMENT_REPLAY_STREAM = _LOGS + f"""
+SELECT p.topic_partition, p.record_offset, p.key, {_enriched('p.value', 't.value')} AS enriched,
+       t.key IS NOT NULL AS matched
+FROM purchases p LEFT JOIN profile_table t USING (key)
+"""
+
+PURCHASES_HOURLY = _LOGS + """
+SELECT date_trunc('hour', record_ts) AS window_start, count(*) AS purchases,
+       count(DISTINCT key) AS buyers
+FROM purchases GROUP BY 1
+"""

@@ -53,3 +53,8 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, encode(word) ASC) AS INTEGER
 FROM (SELECT word, count(*) AS count FROM word_rows GROUP BY word)
 QUALIFY rank <= 100
 """
+
+WORD_COUNT_WIRE_ENCODE = LINE_WORDS + """
+SELECT encode(word) AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value
+FROM word_rows GROUP BY word
+"""

@@ -8,6 +8,8 @@ offsets, so the session time zone does not change any answer.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -45,13 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written stages.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir).
-    Jobs that cut lineage or keep streaming state write below it; they never
-    fall back to a machine-local temporary folder.
+    Jobs that cut lineage or keep streaming state write below it. Only a
+    local-mode session without one gets a fresh scratch folder of its own; a
+    cluster session must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for "
+                             "checkpoints and staged outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logtable-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for "
-                         "checkpoints and staged outputs")
     return root.rstrip("/")

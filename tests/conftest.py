@@ -13,8 +13,8 @@ from logtable.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[*]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logtable-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logtable-ckpt-"))
     yield session
     session.stop()
 

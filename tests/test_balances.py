@@ -128,3 +128,8 @@ def test_restart_merges_state(spark, sf001):
     keys = {r.key for r in out.select("key").collect()}
     state = {r.key for r in balances.saved_balances(spark, sf001).select("key").collect()}
     assert state <= keys
+
+
+def test_restart_oracle(spark, sf001):
+    assert_same(balances.balance_restart(spark, sf001), run_sql(sf001, balances_sql.BALANCE_RESTART),
+                ["key"])

@@ -139,3 +139,8 @@ def test_distinct_words_estimate(spark, sf001):
 def test_more_oracles(spark, sf001, name, key):
     got = getattr(words, name)(spark, sf001)
     assert_same(got, run_sql(sf001, getattr(words_sql, name.upper())), key)
+
+
+def test_wire_encode_oracle(spark, sf001):
+    assert_same(words.word_count_wire_encode(spark, sf001),
+                run_sql(sf001, words_sql.WORD_COUNT_WIRE_ENCODE), ["key"])
