@@ -7,7 +7,7 @@ missing field from an explicit null and a boolean from a string. The payload
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtable.functions.instants import parse_instant_millis
@@ -27,24 +27,31 @@ def lenient_amount(field: Column) -> Column:
     return F.coalesce(as_decimal.try_cast("long"), F.lit(0).cast("long"))
 
 
-def decode_transaction(value: Column) -> Column:
-    """Struct(amount long, event_time timestamp, reject_reason string).
+def decode_transactions(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add amount, event_time and reject_reason, parsing each payload once.
 
-    reject_reason is ``bad_json`` (not a JSON object), ``missing_amount``,
-    ``missing_time`` or ``bad_time`` (not an ISO-8601 UTC instant), the first
-    that applies; amount and event_time are null for a rejected payload.
+    The payload is parsed in its own projection and the fields are read from
+    the parsed value in the next, so the parse is not repeated per field. The
+    decoded fields are then produced by a one-row generator: a later filter on
+    them (say, ``reject_reason IS NULL``) stays above it instead of being
+    pushed down and re-evaluating the parse inside the filter.
     """
-    doc = F.try_parse_json(value)
-    is_object = doc.isNotNull() & value.rlike("^\\s*\\{")
-    amount_field = F.variant_get(doc, "$.amount", "variant")
-    time_field = F.variant_get(doc, "$.time", "variant")
-    event_time = parse_instant_millis(F.try_variant_get(doc, "$.time", "string"))
-    reason = (F.when(~is_object, F.lit(BAD_JSON))
-              .when(amount_field.isNull(), F.lit(MISSING_AMOUNT))
-              .when(time_field.isNull(), F.lit(MISSING_TIME))
-              .when(event_time.isNull(), F.lit(BAD_TIME)))
-    accepted = reason.isNull()
-    return F.struct(
-        F.when(accepted, lenient_amount(amount_field)).alias("amount"),
-        F.when(accepted, event_time).alias("event_time"),
+    cols = records.columns
+    doc = records.select(*cols, F.try_parse_json(F.col(value)).alias("_doc"))
+    fields = doc.select(
+        *cols, "_doc",
+        (F.col("_doc").isNotNull() & F.col(value).rlike("^\\s*\\{")).alias("_is_object"),
+        F.variant_get("_doc", "$.amount", "variant").alias("_amount"),
+        F.variant_get("_doc", "$.time", "variant").alias("_time"),
+        F.try_variant_get("_doc", "$.time", "string").alias("_time_text"))
+    timed = fields.select(*cols, "_is_object", "_amount", "_time",
+                          parse_instant_millis(F.col("_time_text")).alias("_event_time"))
+    reason = (F.when(~F.col("_is_object"), F.lit(BAD_JSON))
+              .when(F.col("_amount").isNull(), F.lit(MISSING_AMOUNT))
+              .when(F.col("_time").isNull(), F.lit(MISSING_TIME))
+              .when(F.col("_event_time").isNull(), F.lit(BAD_TIME)))
+    decoded = F.struct(
+        F.when(reason.isNull(), lenient_amount(F.col("_amount"))).alias("amount"),
+        F.when(reason.isNull(), F.col("_event_time")).alias("event_time"),
         reason.alias("reject_reason"))
+    return timed.select(*cols, F.inline(F.array(decoded)))

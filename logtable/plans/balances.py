@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtable.functions import (
-    decode_transaction,
+    decode_transactions,
     epoch,
     format_instant,
     parse_instant_millis,
@@ -47,17 +47,16 @@ def transactions(spark: SparkSession, base_dir: str, before: dt.datetime | None
 
 def decode(records: DataFrame) -> DataFrame:
     """Add amount, event_time and reject_reason decoded from ``value``."""
-    return records.withColumn("_txn", decode_transaction(F.col("value"))).select(
-        *records.columns, "_txn.amount", "_txn.event_time", "_txn.reject_reason")
+    return decode_transactions(records)
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """Accepted transactions of a raw log: copies and retries dropped, nulls
     skipped, decoded, rejects removed."""
-    clean = first_deliveries(with_keys(records, need_value=True)
-                             .select("topic_partition", "record_offset", "record_ts", "key",
-                                     "value", "producer_id", "producer_seq"))
-    return decode(clean).where(F.col("reject_reason").isNull()).select(
+    keyed = with_keys(records, need_value=True).select(
+        "topic_partition", "record_offset", "record_ts", "key", "value", "producer_id", "producer_seq")
+    firsts = first_deliveries(keyed)
+    return decode(firsts).where(F.col("reject_reason").isNull()).select(
         "topic_partition", "record_offset", "record_ts", "key", "amount", "event_time")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logtable.functions import decode_transaction, epoch
+from logtable.functions import decode_transactions, epoch
 from logtable.plans import balances as batch
 from logtable.streaming.runtime import (
     batch_writer,
@@ -61,11 +61,11 @@ def start_bank_balance(spark: SparkSession, base_dir: str, run_dir: str,
     txns = stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
         .dropDuplicates(["_delivery"])
-    decoded = clean.select("key", decode_transaction(F.col("value")).alias("t")) \
-        .where(F.col("t.reject_reason").isNull())
+    decoded = decode_transactions(clean.select("key", "value")) \
+        .where(F.col("reject_reason").isNull())
     balances = decoded.groupBy("key").agg(
-        F.count("*").alias("txn_count"), F.sum("t.amount").alias("balance"),
-        F.max("t.event_time").alias("last_time"))
+        F.count("*").alias("txn_count"), F.sum("amount").alias("balance"),
+        F.max("event_time").alias("last_time"))
     publish = balances.select("key", "txn_count", F.col("balance").cast("long").alias("balance"),
                               F.greatest(epoch(), F.col("last_time")).alias("last_time"))
     return (publish.writeStream.outputMode("update")
@@ -196,8 +196,8 @@ def start_transaction_windows(spark: SparkSession, base_dir: str, run_dir: str,
     txns = stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
         .dropDuplicates(["_delivery"])
-    accepted = clean.select(decode_transaction(F.col("value")).alias("t")) \
-        .where(F.col("t.reject_reason").isNull()).select("t.amount", "t.event_time") \
+    accepted = decode_transactions(clean.select("value")) \
+        .where(F.col("reject_reason").isNull()).select("amount", "event_time") \
         .withWatermark("event_time", "1 hour")
     hourly = _hourly(accepted).select(F.col("w.start").alias("window_start"), "txn_count",
                                       F.col("amount_sum").cast("long").alias("amount_sum"))
