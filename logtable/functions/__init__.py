@@ -9,7 +9,7 @@ from logtable.functions.instants import (
     utc_hour_start,
     utc_midnight_after,
 )
-from logtable.functions.text import fold_case, tokenize
+from logtable.functions.text import explode_words, fold_case, tokenize
 from logtable.functions.transactions import decode_transactions, lenient_amount
 from logtable.functions.votes import DEFAULT_COLOURS, parse_vote
 from logtable.functions.wire import (
@@ -22,7 +22,7 @@ from logtable.functions.wire import (
 
 __all__ = [
     "DEFAULT_COLOURS", "decode_key", "decode_long", "decode_transactions", "encode_key",
-    "encode_long", "epoch", "fold_case", "format_enriched", "format_instant",
+    "encode_long", "epoch", "explode_words", "fold_case", "format_enriched", "format_instant",
     "lenient_amount", "parse_instant_millis", "parse_vote", "tokenize", "utc_day",
     "utc_hour_start", "utc_midnight_after", "wire_reject_reason",
 ]

@@ -5,7 +5,7 @@ All are built-in Column expressions, evaluated inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of ASCII word characters; everything else separates words.
@@ -37,3 +37,22 @@ def tokenize(text: Column) -> Column:
     return (F.when(low == "", F.array(F.lit("")))
             .when(leading_empty, F.concat(F.array(F.lit("")), words))
             .otherwise(words))
+
+
+def explode_words(lines: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """One row per word occurrence: the ``keep`` columns, ``pos`` and ``word``.
+
+    Same rule as ``tokenize``; the lower-cased text and its pieces are computed
+    in their own projections first, so the regular-expression split runs once
+    per line instead of once per branch of the rule.
+    """
+    keep = list(keep if keep is not None else [c for c in lines.columns if c != text])
+    low = lines.select(*keep, fold_case(F.col(text)).alias("_low"))
+    pieces = low.select(*keep, "_low", F.split(F.col("_low"), NON_WORD_RUN).alias("_pieces"))
+    words = pieces.select(*keep, "_low", "_pieces",
+                          F.filter("_pieces", lambda w: w != "").alias("_words"))
+    leading_empty = (F.element_at("_pieces", 1) == "") & (F.size("_words") > 0)
+    rule = (F.when(F.col("_low") == "", F.array(F.lit("")))
+            .when(leading_empty, F.concat(F.array(F.lit("")), F.col("_words")))
+            .otherwise(F.col("_words")))
+    return words.select(*keep, F.posexplode(rule).alias("pos", "word"))

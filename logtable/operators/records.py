@@ -11,11 +11,15 @@ from logtable.sources.logs import LOG_ORDER, RECORD_ID
 def drop_copies(records: DataFrame) -> DataFrame:
     """One row per record id (topic_partition, record_offset).
 
-    Copies are identical in every column, so any survivor is right. The
-    de-duplication is a hash aggregate with a map-side partial step; record ids
-    are unique per record, so no key is hot.
+    Copies are identical in every column, so de-duplicating whole rows that
+    include the record id is the same as keeping one row per id, and it plans
+    as a hash aggregate (no sort) with a map-side partial step. Record ids are
+    unique per record, so no key is hot.
     """
-    return records.dropDuplicates(list(RECORD_ID))
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"drop_copies needs the record id columns; missing {missing}")
+    return records.distinct()
 
 
 def _delivery_group() -> list[Column]:

@@ -56,18 +56,23 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     d = df.withColumn(BUCKET, bucket)
     end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
-               .rowsBetween(Window.unboundedPreceding, end))
+    w_slice = Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
+    w_local = w_slice.rowsBetween(Window.unboundedPreceding, end)
+    # The whole-bucket total rides along in the same window operator, so the
+    # bucket rows below come from the windowed rows: one shuffle of the input,
+    # which is computed once.
     local = d.select("*", *[_AGG[k](c).over(w_local).alias(f"_local_{n}")
-                            for n, (k, c) in specs.items()])
-
-    totals = d.groupBy(*keys, BUCKET).agg(*[_AGG[k](c).alias(f"_total_{n}")
-                                            for n, (k, c) in specs.items()])
+                            for n, (k, c) in specs.items()],
+                     *[_AGG[k](c).over(w_slice.rowsBetween(Window.unboundedPreceding,
+                                                           Window.unboundedFollowing))
+                       .alias(f"_whole_{n}") for n, (k, c) in specs.items()])
+    totals = local.groupBy(*keys, BUCKET).agg(*[F.max(f"_whole_{n}").alias(f"_total_{n}")
+                                                for n in specs])
     w_prev = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BUCKET, *[_CARRY[k](f"_total_{n}").over(w_prev).alias(f"_carry_{n}")
                                            for n, (k, _) in specs.items()])
 
-    out = local.join(carry, [*keys, BUCKET], "inner")
+    out = local.join(carry, [*keys, BUCKET], "left")
     results = []
     for n, (k, _) in specs.items():
         c, lo = F.col(f"_carry_{n}"), F.col(f"_local_{n}")
@@ -81,7 +86,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         else:
             v = F.least(c, lo)
         results.append(v.alias(n))
-    helper = [BUCKET] + [f"_local_{n}" for n in specs] + [f"_carry_{n}" for n in specs]
+    helper = [BUCKET] + [f"_{p}_{n}" for n in specs for p in ("local", "whole", "carry")]
     return out.select(*[c for c in out.columns if c not in helper and c not in specs], *results)
 
 
@@ -98,18 +103,21 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     d = df.withColumn(BUCKET, bucket).withColumn("_nv", value)
     order_cols = _cols(order)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_b = Window.partitionBy(*keys).orderBy(BUCKET)
     if direction == "previous":
         local = d.select("*", F.lag("_nv").over(w).alias("_nlocal"),
-                         (F.row_number().over(w) == 1).alias("_nedge"))
-        edges = d.groupBy(*keys, BUCKET).agg(F.max_by("_nv", F.struct(*order_cols)).alias("_nb"))
+                         (F.row_number().over(w) == 1).alias("_nedge"),
+                         F.last("_nv").over(whole).alias("_nend"))
+        edges = local.groupBy(*keys, BUCKET).agg(F.first("_nend").alias("_nb"))
         cross = edges.select(*keys, BUCKET, F.lag("_nb").over(w_b).alias("_ncross"))
     else:
         local = d.select("*", F.lead("_nv").over(w).alias("_nlocal"),
-                         F.lead(F.lit(1)).over(w).isNull().alias("_nedge"))
-        edges = d.groupBy(*keys, BUCKET).agg(F.min_by("_nv", F.struct(*order_cols)).alias("_nb"))
+                         F.lead(F.lit(1)).over(w).isNull().alias("_nedge"),
+                         F.first("_nv").over(whole).alias("_nend"))
+        edges = local.groupBy(*keys, BUCKET).agg(F.first("_nend").alias("_nb"))
         cross = edges.select(*keys, BUCKET, F.lead("_nb").over(w_b).alias("_ncross"))
-    out = local.join(cross, [*keys, BUCKET], "inner")
+    out = local.join(cross, [*keys, BUCKET], "left")
     v = F.when(F.col("_nedge"), F.col("_ncross")).otherwise(F.col("_nlocal")).alias(name)
     return out.select(*[c for c in df.columns if c != name], v)
 
@@ -125,13 +133,14 @@ def last_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     d = df.withColumn(BUCKET, bucket).withColumn("_sv", value)
     order_cols = _cols(order)
-    w = (Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = d.select("*", F.last("_sv", ignorenulls=True).over(w).alias("_slocal"))
-    edges = d.groupBy(*keys, BUCKET).agg(
-        F.max_by("_sv", F.when(F.col("_sv").isNotNull(), F.struct(*order_cols))).alias("_sb"))
+    w_slice = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
+    w = w_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = d.select("*", F.last("_sv", ignorenulls=True).over(w).alias("_slocal"),
+                     F.last("_sv", ignorenulls=True).over(whole).alias("_send"))
+    edges = local.groupBy(*keys, BUCKET).agg(F.first("_send").alias("_sb"))
     w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     cross = edges.select(*keys, BUCKET, F.last("_sb", ignorenulls=True).over(w_b).alias("_scross"))
-    out = local.join(cross, [*keys, BUCKET], "inner")
+    out = local.join(cross, [*keys, BUCKET], "left")
     v = F.coalesce(F.col("_slocal"), F.col("_scross")).alias(name)
     return out.select(*[c for c in df.columns if c != name], v)

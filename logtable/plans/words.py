@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtable.functions import decode_key, decode_long, encode_key, encode_long
-from logtable.functions import tokenize, utc_hour_start, wire_reject_reason
+from logtable.functions import explode_words, utc_hour_start, wire_reject_reason
 from logtable.operators.positions import split_at_positions
 from logtable.operators.records import drop_copies
 from logtable.operators.scan import running_aggregates, time_bucket
@@ -29,8 +29,7 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def words_of(line_df: DataFrame) -> DataFrame:
     """One row per word occurrence: record id, record_ts, pos and word."""
-    return line_df.select("topic_partition", "record_offset", "record_ts",
-                          F.posexplode(tokenize(F.col("value"))).alias("pos", "word"))
+    return explode_words(line_df, "value", ["topic_partition", "record_offset", "record_ts"])
 
 
 def count_words(line_df: DataFrame) -> DataFrame:

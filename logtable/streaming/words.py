@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtable.functions import tokenize
+from logtable.functions import explode_words
 from logtable.streaming.runtime import (
     batch_writer,
     latest_by_batch,
@@ -38,8 +38,7 @@ def start_word_count(spark: SparkSession, base_dir: str, run_dir: str,
             .dropDuplicates(["topic_partition", "record_offset", "record_ts"])
     else:
         lines = lines.dropDuplicates(["topic_partition", "record_offset"])
-    counts = lines.where(F.col("value").isNotNull()) \
-        .select(F.explode(tokenize(F.col("value"))).alias("word")) \
+    counts = explode_words(lines.where(F.col("value").isNotNull()), "value", []) \
         .groupBy("word").agg(F.count("*").alias("count"))
     return (counts.writeStream.outputMode("update")
             .option("checkpointLocation", f"{run_dir}/checkpoint")
