@@ -47,7 +47,8 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_snapshot(profiles(spark, base_dir))
 
 
-def _enrich_final(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
+def enrich_with_final_table(spark: SparkSession, base_dir: str, how: str = "left") -> DataFrame:
+    """Purchases enriched against the final profile table, with ``matched``."""
     table = profile_table(spark, base_dir).select("key", F.col("value").alias("profile"))
     joined = lookup_join(purchases(spark, base_dir), table, "key", how)
     return joined.select("topic_partition", "record_offset", "key",
@@ -57,12 +58,12 @@ def _enrich_final(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
 
 def purchase_enrichment_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every purchase with its buyer's final profile, or ``UserInfo=null``."""
-    return _enrich_final(spark, base_dir, "left").drop("matched")
+    return enrich_with_final_table(spark, base_dir, "left").drop("matched")
 
 
 def purchase_enrichment_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases whose buyer has a live profile in the final table."""
-    return _enrich_final(spark, base_dir, "inner").drop("matched")
+    return enrich_with_final_table(spark, base_dir, "inner").drop("matched")
 
 
 def enrich_asof(purchase_df: DataFrame, profile_log: DataFrame) -> DataFrame:
@@ -74,18 +75,19 @@ def enrich_asof(purchase_df: DataFrame, profile_log: DataFrame) -> DataFrame:
                        profile.isNotNull().alias("matched"))
 
 
-def _enrich_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+def enrich_with_live_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases enriched as of arrival, with ``matched``."""
     return enrich_asof(purchases(spark, base_dir), profiles(spark, base_dir))
 
 
 def purchase_enrichment_asof_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every purchase with the profile version live when it arrived."""
-    return _enrich_asof(spark, base_dir).select("topic_partition", "record_offset", "key", "enriched")
+    return enrich_with_live_profiles(spark, base_dir).select("topic_partition", "record_offset", "key", "enriched")
 
 
 def purchase_enrichment_asof_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases that found a live profile when they arrived."""
-    return _enrich_asof(spark, base_dir).where("matched").select(
+    return enrich_with_live_profiles(spark, base_dir).where("matched").select(
         "topic_partition", "record_offset", "key", "enriched")
 
 
@@ -172,7 +174,7 @@ def purchase_sessions(spark: SparkSession, base_dir: str,
 
 def enrichment_match_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day of purchase: purchases, matches as of arrival, matches at the end."""
-    asof = _enrich_asof(spark, base_dir).select("topic_partition", "record_offset", "record_ts",
+    asof = enrich_with_live_profiles(spark, base_dir).select("topic_partition", "record_offset", "record_ts",
                                                 "key", F.col("matched").alias("m_asof"))
     live_keys = profile_table(spark, base_dir).select("key", F.lit(True).alias("m_final"))
     both = lookup_join(asof, live_keys, "key", "left")

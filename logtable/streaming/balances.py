@@ -214,13 +214,16 @@ def transaction_windows_stream(spark: SparkSession, base_dir: str, work_dir: str
 
     A bounded input ends without a later event to close its last hours; the
     flush computes exactly those hours (end past the final watermark) from
-    the accepted transactions, as closing the stream would.
+    the accepted transactions whose event time can fall in them, as closing
+    the stream would. A live deployment never ends, so it needs no flush.
     """
     run_dir = new_run_dir(spark, "transaction_windows_stream", work_dir)
     query = run_to_end(start_transaction_windows(spark, base_dir, run_dir, max_files_per_trigger))
     closed = spark.read.schema(WINDOW_SCHEMA).parquet(f"{run_dir}/output")
-    mark = final_watermark(query)
     acc = batch.accepted(batch.transactions(spark, base_dir))
+    mark = final_watermark(query)
+    if mark:
+        acc = acc.where(F.col("event_time") >= F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR"))
     open_hours = _hourly(acc).select(F.col("w.start").alias("window_start"), "txn_count",
                                      F.col("amount_sum").cast("long").alias("amount_sum"),
                                      F.col("w.end").alias("_end"))

@@ -175,8 +175,14 @@ def purchases_hourly_stream(spark: SparkSession, base_dir: str, work_dir: str |
     run_dir = new_run_dir(spark, "purchases_hourly_stream", work_dir)
     query = run_to_end(start_purchases_hourly(spark, base_dir, run_dir, max_files_per_trigger))
     closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{run_dir}/output")
-    open_hours = hourly_purchases(batch.purchases(spark, base_dir))
+    recent = batch.purchases(spark, base_dir)
     mark = final_watermark(query)
+    if mark:
+        # Only purchases of hours ending after the watermark; the filter on
+        # arrival time reaches the Parquet scan.
+        start = F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR")
+        recent = recent.where(F.col("record_ts") >= start)
+    open_hours = hourly_purchases(recent)
     if mark:
         open_hours = open_hours.where(F.col("_end") > F.to_timestamp(F.lit(mark)))
     return closed.unionByName(open_hours.drop("_end"))

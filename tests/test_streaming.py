@@ -163,11 +163,11 @@ def test_purchases_hourly_stream(spark, sliced, sf001):
 
 def test_purchase_enrichment_stream(spark, sliced, sf001):
     got = spur.purchase_enrichment_stream(spark, sliced, max_files_per_trigger=1)
-    want = enrichment._enrich_asof(spark, sf001).select(*spur.OUTPUT_COLUMNS)
+    want = enrichment.enrich_with_live_profiles(spark, sf001).select(*spur.OUTPUT_COLUMNS)
     same(got, want)
 
 
 def test_purchase_enrichment_replay_stream(spark, sliced, sf001):
     got = spur.purchase_enrichment_replay_stream(spark, sliced, max_files_per_trigger=1)
-    want = enrichment._enrich_final(spark, sf001, "left")
+    want = enrichment.enrich_with_final_table(spark, sf001, "left")
     same(got, want)
