@@ -172,6 +172,14 @@ def daily_closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.greatest(epoch(), F.max("t").over(w)).alias("last_time"))
 
 
+def balance_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key and UTC arrival day: accepted transactions and their net amount,
+    the movement behind each daily closing balance."""
+    acc = accepted(transactions(spark, base_dir))
+    return acc.groupBy("key", utc_day(F.col("record_ts")).alias("day")).agg(
+        F.count("*").alias("txn_count"), F.sum("amount").cast("long").alias("net_amount"))
+
+
 def lowest_running_balance(spark: SparkSession, base_dir: str, bucket_seconds: int = 60) -> DataFrame:
     """Per key: the least running balance and when it was first reached."""
     acc = accepted(transactions(spark, base_dir))

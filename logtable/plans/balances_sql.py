@@ -240,3 +240,8 @@ SELECT key, CAST(sum(txn_count) AS BIGINT) AS txn_count, CAST(sum(balance) AS BI
        greatest(max(last_time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_time
 FROM merged GROUP BY key
 """
+
+BALANCE_DAILY_ACTIVITY = ACCEPTED + """
+SELECT key, CAST(record_ts AS DATE) AS day, count(*) AS txn_count, CAST(sum(amount) AS BIGINT) AS net_amount
+FROM acc GROUP BY 1, 2
+"""

@@ -49,6 +49,13 @@ def vote_parse(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic_partition", "record_offset", "user", "colour", "reason")
 
 
+def vote_reject_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected votes per UTC arrival day and reason, for watching the vote quarantine."""
+    rejected = parsed_votes(spark, base_dir).where(F.col("reason").isNotNull())
+    return rejected.groupBy(utc_day(F.col("record_ts")).alias("day"), "reason") \
+        .agg(F.count("*").alias("records"))
+
+
 def user_colours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged user-colour table: user, colour of the latest accepted vote, updated_ts."""
     latest = latest_per_key(accepted_votes(spark, base_dir), ["user"], ["colour", "record_ts"])

@@ -92,3 +92,8 @@ SELECT "user", count(*) AS votes,
        max(CASE WHEN back = 1 THEN colour END) AS colour
 FROM with_old GROUP BY "user"
 """
+
+VOTE_REJECT_DAILY = PARSED_VOTES + """
+SELECT CAST(record_ts AS DATE) AS day, reason, count(*) AS records
+FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

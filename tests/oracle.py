@@ -21,7 +21,7 @@ def run_sql(base_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+def normalise(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
@@ -41,7 +41,7 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str]) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    g, e = _normalise(got, key), _normalise(expected, key)
+    g, e = normalise(got, key), normalise(expected, key)
     for c in g.columns:
         gv, ev = g[c].tolist(), e[c].tolist()
         for i, (a, b) in enumerate(zip(gv, ev)):

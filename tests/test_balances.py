@@ -91,6 +91,7 @@ def test_retries(spark, tmp_path):
     ("late_transactions", ["topic_partition", "record_offset"]),
     ("balance_as_of", ["key"]),
     ("daily_closing_balances", ["key", "day"]),
+    ("balance_daily_activity", ["key", "day"]),
     ("lowest_running_balance", ["key"]),
     ("top_balances", ["rank"]),
     ("daily_transaction_totals", ["day"]),
