@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtable.operators.positions import latest_commits, partition_positions
 from logtable.operators.records import drop_copies
 from logtable.operators.tables import merge_upserts, table_snapshot
 from logtable.plans import balances, colours, enrichment, words
@@ -89,12 +90,39 @@ def _past(records: DataFrame, positions: DataFrame | None) -> DataFrame:
     ).drop("next_offset")
 
 
-def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, version: int) -> str:
+def group_positions(spark: SparkSession, base_dir: str, records: DataFrame, group_id: str,
+                    topic: str) -> DataFrame:
+    """A consumer group's positions as next offsets: the latest commit per
+    partition, or the partition's first offset when uncommitted or lower."""
+    commits = latest_commits(read_table(spark, base_dir, "consumer_offsets")
+                             .where((F.col("group_id") == group_id) & (F.col("topic") == topic)))
+    return partition_positions(records.select("topic_partition", "record_offset"), commits) \
+        .select(F.lit(topic).alias("topic"), "topic_partition",
+                F.col("position").alias("next_offset"))
+
+
+def _before(records: DataFrame, positions: DataFrame) -> DataFrame:
+    pos = positions.select("topic_partition", "next_offset")
+    return records.join(pos, "topic_partition").where(
+        F.col("record_offset") < F.col("next_offset")).drop("next_offset")
+
+
+def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, version: int,
+                       group_id: str = "word-agg") -> str:
     """Add the lines past the committed positions to the saved counts; commit
-    the merged counts with the new positions as ``version``."""
+    the merged counts with the new positions as ``version``.
+
+    Without a committed version, the run starts where the consumer group
+    stopped: its committed offsets are the positions and the lines before
+    them are the saved counts.
+    """
     saved, last = read_state(spark, state_dir, COUNTS_SCHEMA)
-    positions = read_positions(spark, state_dir, last) if last is not None else None
     log = words.lines(spark, base_dir)
+    if last is not None:
+        positions = read_positions(spark, state_dir, last)
+    else:
+        positions = group_positions(spark, base_dir, log, group_id, TABLE_TOPICS["line_records"])
+        saved = words.count_words(_before(log, positions))
     new = words.count_words(_past(log, positions))
     merged = new if saved is None else saved.unionByName(new)
     merged = merged.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
@@ -103,18 +131,28 @@ def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, versi
     return commit_version(state_dir, version, merged, ends)
 
 
-def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version: int) -> str:
+def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version: int,
+                    group_id: str = "balance-agg") -> str:
     """Add the transactions past the committed positions to the saved balances;
-    commit the merged balances with the new positions as ``version``."""
+    commit the merged balances with the new positions as ``version``.
+
+    Without a committed version, the run starts from the saved balance state
+    table and the consumer group's committed offsets.
+    """
     saved, last = read_state(spark, state_dir, BALANCES_SCHEMA)
-    positions = read_positions(spark, state_dir, last) if last is not None else None
     raw = balances.transactions(spark, base_dir)
+    if last is not None:
+        positions = read_positions(spark, state_dir, last)
+    else:
+        positions = group_positions(spark, base_dir, raw, group_id,
+                                    TABLE_TOPICS["transaction_records"])
+        saved = balances.saved_balances(spark, base_dir)
     new = balances.fold_balances(balances.accepted(_past(raw, positions)))
     merged = new if saved is None else saved.unionByName(new)
     merged = merged.groupBy("key").agg(
-        F.sum("txn_count").cast("long").alias("txn_count"),
-        F.sum("balance").cast("long").alias("balance"),
-        F.max("last_time").alias("last_time"))
+        F.sum(F.coalesce("txn_count", F.lit(0))).cast("long").alias("txn_count"),
+        F.sum(F.coalesce("balance", F.lit(0))).cast("long").alias("balance"),
+        F.greatest(balances.epoch(), F.max("last_time")).alias("last_time"))
     ends = _log_end(raw.select("topic_partition", "record_offset"),
                     TABLE_TOPICS["transaction_records"])
     return commit_version(state_dir, version, merged, ends)

@@ -45,6 +45,7 @@ def test_pipelines_write_outputs(spark, sf001, tmp_path):
 def test_incremental_word_counts(spark, sf001, tmp_path):
     part = str(tmp_path / "part")
     copy_prefix(spark, sf001, part, "line_records", 0.5)
+    read_table(spark, sf001, "consumer_offsets").write.parquet(table_path(part, "consumer_offsets"))
     state = str(tmp_path / "state")
     jobs.resume_word_counts(spark, part, state, 1)
     jobs.resume_word_counts(spark, sf001, state, 2)
@@ -53,6 +54,17 @@ def test_incremental_word_counts(spark, sf001, tmp_path):
     same(counts, words.word_count(spark, sf001))
 
 
+def test_first_resume_starts_from_group_commits(spark, sf001, tmp_path):
+    state = str(tmp_path / "balances")
+    jobs.resume_balances(spark, sf001, state, 1)
+    got, _ = read_state(spark, state, jobs.BALANCES_SCHEMA)
+    same(got, balances.balance_restart(spark, sf001))
+    counts = str(tmp_path / "counts")
+    jobs.resume_word_counts(spark, sf001, counts, 1)
+    got, _ = read_state(spark, counts, jobs.COUNTS_SCHEMA)
+    same(got, words.word_count_restart(spark, sf001))
+
+
 def test_incremental_balances_and_profiles(spark, sf001, tmp_path):
     part = str(tmp_path / "part")
     copy_prefix(spark, sf001, part, "profile_records", 0.4)
@@ -63,6 +75,4 @@ def test_incremental_balances_and_profiles(spark, sf001, tmp_path):
     same(merged, enrichment.profile_table(spark, sf001))
     state = str(tmp_path / "balances")
     jobs.resume_balances(spark, sf001, state, 1)
-    got, _ = read_state(spark, state, jobs.BALANCES_SCHEMA)
-    same(got, balances.bank_balance(spark, sf001))
     assert os.path.isdir(os.path.join(state, "version=1", "positions"))
