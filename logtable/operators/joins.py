@@ -14,28 +14,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtable.operators.scan import last_seen, time_bucket
 
-# Largest table (in rows) shipped whole to every task. Above it the join is a
-# shuffle join, whose skewed partitions adaptive execution splits.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest table (in bytes of data) shipped whole to every executor. Above it
+# the join is a shuffle join, whose skewed partitions adaptive execution splits.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def data_bytes(table: DataFrame) -> int:
+    """Bytes of data in ``table``: string and binary lengths, 8 per other value.
+
+    One aggregation over the table; it bounds what a broadcast would ship.
+    """
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+             for f in table.schema.fields]
+    total = table.agg(F.sum(sum(sizes[1:], sizes[0])).alias("b")).first()["b"]
+    return int(total or 0)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``table`` with a broadcast hint when its measured size is within ``max_bytes``."""
+    return F.broadcast(table) if data_bytes(table) <= max_bytes else table
 
 
 def lookup_join(events: DataFrame, table: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Equi-join events to a table with a unique ``key``.
 
     The table is replicated to every task (no shuffle of the events, so a hot
-    event key costs nothing) when its row count is within
-    ``max_broadcast_rows``; the count is checked first. A larger table is
-    joined by shuffle, and adaptive execution splits the hot event keys.
+    event key costs nothing) when its measured size is within
+    ``max_broadcast_bytes``. A larger table is joined by shuffle, and adaptive
+    execution splits the hot event keys.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    rows = table.count()
-    right = F.broadcast(table) if rows <= max_broadcast_rows else table
-    return events.join(right, key, how)
+    return events.join(broadcast_if_small(table, max_broadcast_bytes), key, how)
 
 
 def asof_lookup(events: DataFrame, table_log: DataFrame, key: str, value: str, name: str,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtable.functions import format_enriched
-from logtable.operators.joins import lookup_join
+from logtable.operators.joins import broadcast_if_small
 from logtable.plans import enrichment as batch
 from logtable.session import checkpoint_root
 from logtable.sources.logs import RECORD_SCHEMA
@@ -108,9 +108,11 @@ def start_replay_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
     checkpoint_root(spark)
     table = batch.profile_table(spark, base_dir).select(
         "key", F.col("value").alias("profile")).checkpoint(eager=True)
+    # The table is fixed for the whole replay: check its size once.
+    lookup = broadcast_if_small(table)
 
     def enrich(purchases: DataFrame, batch_id: int) -> None:
-        joined = lookup_join(purchases, table, "key", "left")
+        joined = purchases.join(lookup, "key", "left")
         out = joined.select("topic_partition", "record_offset", "key",
                             format_enriched(F.col("value"), F.col("profile")).alias("enriched"),
                             F.col("profile").isNotNull().alias("matched"))
