@@ -91,8 +91,10 @@ def hot_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFra
     Counting per (topic, key) combines map-side, so the hot keys being looked
     for never overload a task; the per-topic totals are a handful of rows.
     """
+    # Copies are identical rows, so whole-row de-duplication (a hash aggregate)
+    # keeps one row per record of each topic.
     recs = _all_records(spark, base_dir, ["topic", "topic_partition", "record_offset", "key"]) \
-        .dropDuplicates(["topic", "topic_partition", "record_offset"])
+        .distinct()
     per_key = recs.where(F.col("key").isNotNull()).groupBy("topic", "key") \
         .agg(F.count("*").alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("n"))
