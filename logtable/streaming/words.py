@@ -9,8 +9,14 @@ gives the counts. A stop and restart resumes from the checkpoint.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtable.functions import explode_words
 from logtable.streaming.runtime import (
@@ -59,3 +65,63 @@ def word_count_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
     run_dir = new_run_dir(spark, "word_count_stream", work_dir)
     run_to_end(start_word_count(spark, base_dir, run_dir, max_files_per_trigger))
     return read_word_counts(spark, run_dir)
+
+
+# --- per-record changelog ---------------------------------------------------
+
+# Python state functions travel to the executors by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hash buckets of words; each bucket is one state row holding its words' counts.
+WORD_BUCKETS = 256
+
+CHANGELOG_SCHEMA = "topic_partition int, record_offset long, pos int, word string, count long"
+WORD_STATE_SCHEMA = "words array<string>, counts array<long>"
+_ORDER = ["_ts_ms", "topic_partition", "record_offset", "pos"]
+
+
+def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """For a bucket of words: each occurrence in log order with the word's
+    count after it, continuing from the counts kept in state."""
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(_ORDER)
+    known = dict(zip(*state.get)) if state.exists else {}
+    base = rows["word"].map(known).fillna(0).astype("int64")
+    rows["count"] = base + rows.groupby("word").cumcount() + 1
+    yield rows[["topic_partition", "record_offset", "pos", "word", "count"]]
+    last = rows.groupby("word")["count"].max()
+    known.update({w: int(c) for w, c in last.items()})
+    state.update((list(known.keys()), list(known.values())))
+
+
+def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
+                         max_files_per_trigger: int | None = None, buckets: int = WORD_BUCKETS):
+    """Start (or resume) the per-record changelog: appended to ``run_dir/changelog``.
+
+    Every word occurrence gets the word's running count right after it, the
+    rows a reader replays to rebuild the counts. Log order is restored within
+    each micro-batch; micro-batches follow the log.
+    """
+    lines = stream_table(spark, base_dir, "line_records", max_files_per_trigger) \
+        .dropDuplicates(["topic_partition", "record_offset"]) \
+        .where(F.col("value").isNotNull())
+    occurrences = explode_words(lines, "value", ["topic_partition", "record_offset", "record_ts"])
+    keyed = occurrences.select(
+        "topic_partition", "record_offset", F.col("pos").cast("int").alias("pos"), "word",
+        F.unix_millis("record_ts").alias("_ts_ms"),
+        F.pmod(F.hash("word"), F.lit(buckets)).alias("_bucket"))
+    changelog = keyed.groupBy("_bucket").applyInPandasWithState(
+        _running_counts, CHANGELOG_SCHEMA, WORD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return (changelog.writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", f"{run_dir}/changelog-checkpoint")
+            .option("path", f"{run_dir}/changelog")
+            .trigger(availableNow=True)
+            .start())
+
+
+def word_count_stream_changelog(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the per-record changelog stream over everything available and return it."""
+    run_dir = new_run_dir(spark, "word_count_stream_changelog", work_dir)
+    run_to_end(start_word_changelog(spark, base_dir, run_dir, max_files_per_trigger))
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{run_dir}/changelog")

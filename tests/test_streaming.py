@@ -171,3 +171,14 @@ def test_purchase_enrichment_replay_stream(spark, sliced, sf001):
     got = spur.purchase_enrichment_replay_stream(spark, sliced, max_files_per_trigger=1)
     want = enrichment.enrich_with_final_table(spark, sf001, "left")
     same(got, want)
+
+
+def test_word_changelog_stream_across_restart(spark, sf001, tmp_path):
+    src = str(tmp_path / "src")
+    write_slices(spark, sf001, src, "line_records", 3, upto=1)
+    run = str(tmp_path / "run")
+    run_to_end(swords.start_word_changelog(spark, src, run, max_files_per_trigger=1))
+    write_slices(spark, sf001, src, "line_records", 3)
+    run_to_end(swords.start_word_changelog(spark, src, run, max_files_per_trigger=1))
+    got = spark.read.schema(swords.CHANGELOG_SCHEMA).parquet(f"{run}/changelog")
+    same(got, words.word_count_changelog(spark, sf001))
