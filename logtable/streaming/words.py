@@ -5,6 +5,10 @@ dropped in keyed state, and ``groupBy(word).count()`` keeps the counts in
 checkpointed state. Each micro-batch publishes the words it changed (update
 mode) to its own ``batch_id`` folder; reading the folders back as a table
 gives the counts. A stop and restart resumes from the checkpoint.
+
+The per-record changelog (``word_count_stream_changelog``) emits every word
+occurrence with the word's running count instead, keeping the counts in state
+per bucket of words.
 """
 
 from __future__ import annotations
