@@ -52,13 +52,17 @@ def _delivery_key(df: DataFrame) -> DataFrame:
 
 
 def start_bank_balance(spark: SparkSession, base_dir: str, run_dir: str,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None,
+                       source: DataFrame | None = None):
     """Start (or resume) the balance stream; returns the running query.
 
     A retry carries the same key and value as its first delivery, so keeping
-    whichever arrives first gives the same balances.
+    whichever arrives first gives the same balances. ``source`` replaces the
+    file stream under ``base_dir`` (for example a Kafka topic in the record
+    layout, with producer columns).
     """
-    txns = stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
+    txns = source if source is not None else \
+        stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
         .dropDuplicates(["_delivery"])
     decoded = decode_transactions(clean.select("key", "value")) \
@@ -156,9 +160,11 @@ def _keep_first_deliveries(key: tuple, chunks: Iterator[pd.DataFrame],
 
 
 def start_transaction_dedupe(spark: SparkSession, base_dir: str, run_dir: str,
-                             max_files_per_trigger: int | None = None):
+                             max_files_per_trigger: int | None = None,
+                             source: DataFrame | None = None):
     """Start (or resume) the redelivery filter; survivors are appended to ``run_dir/output``."""
-    txns = stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
+    txns = source if source is not None else \
+        stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     keyed = _delivery_block(_delivery_key(txns.select(*SURVIVOR_COLUMNS))) \
         .withColumn("_ts_ms", F.unix_millis("record_ts")) \
         .withWatermark("record_ts", "10 minutes")
@@ -191,9 +197,11 @@ def _hourly(accepted: DataFrame) -> DataFrame:
 
 
 def start_transaction_windows(spark: SparkSession, base_dir: str, run_dir: str,
-                              max_files_per_trigger: int | None = None):
+                              max_files_per_trigger: int | None = None,
+                              source: DataFrame | None = None):
     """Start (or resume) the hourly stream; closed hours are appended to ``run_dir/output``."""
-    txns = stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
+    txns = source if source is not None else \
+        stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
         .dropDuplicates(["_delivery"])
     accepted = decode_transactions(clean.select("value")) \

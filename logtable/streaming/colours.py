@@ -90,9 +90,15 @@ def _track_user_colours(key: tuple, chunks: Iterator[pd.DataFrame],
 
 def start_stage(spark: SparkSession, base_dir: str, run_dir: str,
                 max_files_per_trigger: int | None = None,
-                colours: tuple[str, ...] = DEFAULT_COLOURS, buckets: int = USER_BUCKETS):
-    """Start (or resume) the staging query: accepted votes with the colour they replace."""
-    votes = stream_table(spark, base_dir, "vote_records", max_files_per_trigger)
+                colours: tuple[str, ...] = DEFAULT_COLOURS, buckets: int = USER_BUCKETS,
+                source: DataFrame | None = None):
+    """Start (or resume) the staging query: accepted votes with the colour they replace.
+
+    ``source`` replaces the file stream under ``base_dir`` (for example a
+    Kafka topic in the record layout).
+    """
+    votes = source if source is not None else \
+        stream_table(spark, base_dir, "vote_records", max_files_per_trigger)
     parsed = votes.select("topic_partition", "record_offset", "record_ts",
                           parse_vote(F.col("value"), colours).alias("v"))
     accepted = parsed.where(F.col("v.reason").isNull()).select(

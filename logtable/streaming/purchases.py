@@ -37,8 +37,10 @@ ENRICHED_SCHEMA = ("topic_partition int, record_offset long, key string, enriche
 OUTPUT_COLUMNS = ["topic_partition", "record_offset", "key", "enriched", "matched"]
 
 
-def _purchase_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None):
-    p = stream_table(spark, base_dir, "purchase_records", max_files_per_trigger) \
+def _purchase_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None,
+                     source: DataFrame | None = None):
+    p = (source if source is not None else
+         stream_table(spark, base_dir, "purchase_records", max_files_per_trigger)) \
         .dropDuplicates(["topic_partition", "record_offset"])
     return p.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "topic_partition", "record_offset", "record_ts", "key", "value")
@@ -56,9 +58,11 @@ def _write_both(enriched: DataFrame, run_dir: str, batch_id: int) -> None:
 
 
 def start_profile_stage(spark: SparkSession, base_dir: str, run_dir: str,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None,
+                        source: DataFrame | None = None):
     """Stage the profile log as it arrives (copies dropped) under ``run_dir/profiles``."""
-    log = stream_table(spark, base_dir, "profile_records", max_files_per_trigger) \
+    log = (source if source is not None else
+           stream_table(spark, base_dir, "profile_records", max_files_per_trigger)) \
         .dropDuplicates(["topic_partition", "record_offset"])
     return (log.writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", f"{run_dir}/profile-checkpoint")
@@ -68,7 +72,8 @@ def start_profile_stage(spark: SparkSession, base_dir: str, run_dir: str,
 
 
 def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None,
+                          source: DataFrame | None = None):
     """Start (or resume) the live enrichment of purchases against the staged profiles."""
     staged = f"{run_dir}/profiles"
 
@@ -80,7 +85,7 @@ def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
         out = batch.enrich_asof(purchases, relevant).select(*OUTPUT_COLUMNS)
         _write_both(out, run_dir, batch_id)
 
-    return (_purchase_stream(spark, base_dir, max_files_per_trigger).writeStream
+    return (_purchase_stream(spark, base_dir, max_files_per_trigger, source).writeStream
             .option("checkpointLocation", f"{run_dir}/purchase-checkpoint")
             .foreachBatch(enrich)
             .trigger(availableNow=True)

@@ -35,14 +35,17 @@ from logtable.streaming.runtime import (
 
 def start_word_count(spark: SparkSession, base_dir: str, run_dir: str,
                      max_files_per_trigger: int | None = None,
-                     dedupe_delay: str | None = None):
+                     dedupe_delay: str | None = None, source: DataFrame | None = None):
     """Start (or resume) the word-count stream; returns the running query.
 
     ``dedupe_delay`` bounds the copy-removal state by a watermark on
     record_ts (copies share their record_ts); without it the state keeps
-    every record id, which is exact for any arrival order.
+    every record id, which is exact for any arrival order. ``source`` replaces
+    the file stream under ``base_dir`` (for example a Kafka topic read with
+    ``logtable.sources.kafka.read_kafka_stream``).
     """
-    lines = stream_table(spark, base_dir, "line_records", max_files_per_trigger)
+    lines = source if source is not None else \
+        stream_table(spark, base_dir, "line_records", max_files_per_trigger)
     if dedupe_delay:
         lines = lines.withWatermark("record_ts", dedupe_delay) \
             .dropDuplicates(["topic_partition", "record_offset", "record_ts"])
@@ -99,14 +102,16 @@ def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
 
 
 def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
-                         max_files_per_trigger: int | None = None, buckets: int = WORD_BUCKETS):
+                         max_files_per_trigger: int | None = None, buckets: int = WORD_BUCKETS,
+                         source: DataFrame | None = None):
     """Start (or resume) the per-record changelog: appended to ``run_dir/changelog``.
 
     Every word occurrence gets the word's running count right after it, the
     rows a reader replays to rebuild the counts. Log order is restored within
     each micro-batch; micro-batches follow the log.
     """
-    lines = stream_table(spark, base_dir, "line_records", max_files_per_trigger) \
+    lines = (source if source is not None else
+             stream_table(spark, base_dir, "line_records", max_files_per_trigger)) \
         .dropDuplicates(["topic_partition", "record_offset"]) \
         .where(F.col("value").isNotNull())
     occurrences = explode_words(lines, "value", ["topic_partition", "record_offset", "record_ts"])
