@@ -182,3 +182,31 @@ def test_word_changelog_stream_across_restart(spark, sf001, tmp_path):
     run_to_end(swords.start_word_changelog(spark, src, run, max_files_per_trigger=1))
     got = spark.read.schema(swords.CHANGELOG_SCHEMA).parquet(f"{run}/changelog")
     same(got, words.word_count_changelog(spark, sf001))
+
+
+def test_colour_updates_per_micro_batch(spark, tmp_path):
+    """Six votes arriving as 0-2 and then 3-5 publish the changed colours per batch."""
+    import datetime as dt
+    votes = ["stephane,blue", "john,green", "dri,blue", "stephane,red", "alice,red", "dri,green"]
+    t0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    src = str(tmp_path / "src")
+    folder = table_path(src, "vote_records")
+    os.makedirs(folder)
+    run = str(tmp_path / "run")
+    for part, rows in enumerate([votes[:3], votes[3:]]):
+        df = spark.createDataFrame(
+            [("colour-votes", 0, part * 3 + i, t0 + dt.timedelta(minutes=part * 3 + i), None, v)
+             for i, v in enumerate(rows)],
+            "topic string, topic_partition int, record_offset long, record_ts timestamp, "
+            "key string, value string").coalesce(1)
+        tmp = str(tmp_path / f"w{part}")
+        df.write.parquet(tmp)
+        name = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.replace(os.path.join(tmp, name), os.path.join(folder, f"part-{part}.parquet"))
+        run_to_end(scol.start_stage(spark, src, run))
+        run_to_end(scol.start_count(spark, run))
+    batches = {}
+    for r in spark.read.parquet(f"{run}/counts").collect():
+        batches.setdefault(r.batch_id, {})[r.colour] = r["count"]
+    assert [batches[b] for b in sorted(batches)] == [
+        {"blue": 2, "green": 1}, {"blue": 0, "green": 2, "red": 2}]
