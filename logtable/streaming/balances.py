@@ -31,6 +31,7 @@ from logtable.streaming.runtime import (
     latest_by_batch,
     new_run_dir,
     read_batches,
+    read_output,
     run_to_end,
     stream_table,
 )
@@ -183,7 +184,7 @@ def transaction_dedupe_stream(spark: SparkSession, base_dir: str, work_dir: str
     """Run the redelivery filter over everything available and return the survivors."""
     run_dir = new_run_dir(spark, "transaction_dedupe_stream", work_dir)
     run_to_end(start_transaction_dedupe(spark, base_dir, run_dir, max_files_per_trigger))
-    return spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{run_dir}/output")
+    return read_output(spark, f"{run_dir}/output", SURVIVOR_SCHEMA)
 
 
 # --- hourly totals by event time ------------------------------------------
@@ -227,7 +228,7 @@ def transaction_windows_stream(spark: SparkSession, base_dir: str, work_dir: str
     """
     run_dir = new_run_dir(spark, "transaction_windows_stream", work_dir)
     query = run_to_end(start_transaction_windows(spark, base_dir, run_dir, max_files_per_trigger))
-    closed = spark.read.schema(WINDOW_SCHEMA).parquet(f"{run_dir}/output")
+    closed = read_output(spark, f"{run_dir}/output", WINDOW_SCHEMA)
     acc = batch.accepted(batch.transactions(spark, base_dir))
     mark = final_watermark(query)
     if mark:

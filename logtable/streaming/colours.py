@@ -34,6 +34,7 @@ from logtable.streaming.runtime import (
     latest_by_batch,
     new_run_dir,
     read_batches,
+    read_output,
     run_to_end,
     stream_table,
 )
@@ -144,7 +145,7 @@ def read_colour_counts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def read_user_colours(spark: SparkSession, run_dir: str) -> DataFrame:
     """The staged user-colour table: user, colour, updated_ts."""
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{run_dir}/user_colours")
+    staged = read_output(spark, f"{run_dir}/user_colours", STAGED_SCHEMA)
     latest = staged.groupBy("user").agg(F.max_by(F.struct("colour", "record_ts"), F.struct(
         "record_ts", "topic_partition", "record_offset")).alias("l"))
     return latest.select("user", F.col("l.colour").alias("colour"),

@@ -28,6 +28,7 @@ from logtable.streaming.runtime import (
     final_watermark,
     new_run_dir,
     read_batches,
+    read_output,
     run_to_end,
     stream_table,
 )
@@ -181,7 +182,7 @@ def purchases_hourly_stream(spark: SparkSession, base_dir: str, work_dir: str |
     """Run the hourly stream, then flush the hours still open at the end of input."""
     run_dir = new_run_dir(spark, "purchases_hourly_stream", work_dir)
     query = run_to_end(start_purchases_hourly(spark, base_dir, run_dir, max_files_per_trigger))
-    closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{run_dir}/output")
+    closed = read_output(spark, f"{run_dir}/output", HOURLY_SCHEMA)
     recent = batch.purchases(spark, base_dir)
     mark = final_watermark(query)
     if mark:

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from logtable.session import checkpoint_root
 from logtable.sources.logs import TABLE_SCHEMAS, table_path
@@ -61,12 +62,21 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch folders written by ``batch_writer``, with a ``batch_id`` column."""
-    reader = spark.read.option("basePath", path)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{path}/batch_id=*")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batch folders written by ``batch_writer``, with a ``batch_id``
+    column (empty when the stream has not written a batch yet)."""
+    try:
+        return spark.read.option("basePath", path).schema(schema).parquet(f"{path}/batch_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The files a streaming file sink appended under ``path`` (empty before the first)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def latest_by_batch(changelog: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -28,6 +28,7 @@ from logtable.streaming.runtime import (
     latest_by_batch,
     new_run_dir,
     read_batches,
+    read_output,
     run_to_end,
     stream_table,
 )
@@ -133,4 +134,4 @@ def word_count_stream_changelog(spark: SparkSession, base_dir: str, work_dir: st
     """Run the per-record changelog stream over everything available and return it."""
     run_dir = new_run_dir(spark, "word_count_stream_changelog", work_dir)
     run_to_end(start_word_changelog(spark, base_dir, run_dir, max_files_per_trigger))
-    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{run_dir}/changelog")
+    return read_output(spark, f"{run_dir}/changelog", CHANGELOG_SCHEMA)
