@@ -27,7 +27,7 @@ def snapshot(spark, base):
 
 
 def test_golden_changelog(spark, tmp_path):
-    base = write_votes(spark, tmp_path, ["stephane,blue", "john,green", "dri,blue", "stephane,red",
+    base = write_votes(spark, tmp_path, ["sam,blue", "john,green", "dri,blue", "sam,red",
                                          "alice,red", "dri,green"], copies=[3])
     got = colours.favourite_colour_changelog(spark, base).orderBy("record_offset", "sub").collect()
     assert [(r.colour, r["count"]) for r in got] == [
@@ -37,7 +37,7 @@ def test_golden_changelog(spark, tmp_path):
 
 
 @pytest.mark.parametrize("values,expected", [
-    (["stephane,blue", "john,green", "stephane,red", "alice,red"], {"blue": 0, "green": 1, "red": 2}),
+    (["sam,blue", "john,green", "sam,red", "alice,red"], {"blue": 0, "green": 1, "red": 2}),
     (["Ann,BLUE", "ANN,Red"], {"blue": 0, "red": 1}),
     (["ann,red", "ann,yellow"], {"red": 1}),
     (["ann,red", "ann,red"], {"red": 1}),

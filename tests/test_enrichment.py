@@ -20,10 +20,10 @@ SCENARIO = [
     ("purchases", "bob", "course"),
     ("profiles", "john", "john-v2"),
     ("purchases", "john", "oranges"),
-    ("purchases", "stephane", "computer"),
-    ("profiles", "stephane", "stephane-v1"),
-    ("purchases", "stephane", "books"),
-    ("profiles", "stephane", None),
+    ("purchases", "sam", "computer"),
+    ("profiles", "sam", "sam-v1"),
+    ("purchases", "sam", "books"),
+    ("profiles", "sam", None),
     ("profiles", "dri", "dri-v1"),
     ("profiles", "dri", None),
     ("purchases", "dri", "series"),
@@ -59,7 +59,7 @@ def test_asof_joins(spark, tmp_path):
     left = enriched(enrichment.purchase_enrichment_asof_left(spark, base))
     assert left == ["Purchase=apples,UserInfo=[john-v1]", "Purchase=course,UserInfo=null",
                     "Purchase=oranges,UserInfo=[john-v2]", "Purchase=computer,UserInfo=null",
-                    "Purchase=books,UserInfo=[stephane-v1]", "Purchase=series,UserInfo=null"]
+                    "Purchase=books,UserInfo=[sam-v1]", "Purchase=series,UserInfo=null"]
     assert len(enriched(enrichment.purchase_enrichment_asof_inner(spark, base))) == 3
 
 
@@ -75,10 +75,10 @@ def test_profile_reports(spark, tmp_path):
     assert {r.key: r.value for r in enrichment.profile_table(spark, base).collect()} == {
         "john": "john-v2"}
     compact = {r.key: r.value for r in enrichment.compact_profile_log(spark, base).collect()}
-    assert compact == {"john": "john-v2", "stephane": None, "dri": None}
+    assert compact == {"john": "john-v2", "sam": None, "dri": None}
     orphans = {r.key: (r.purchases, r.ever_profiled) for r in
                enrichment.orphan_purchases(spark, base).collect()}
-    assert orphans == {"bob": (1, False), "stephane": (2, True), "dri": (1, True)}
+    assert orphans == {"bob": (1, False), "sam": (2, True), "dri": (1, True)}
 
 
 @pytest.mark.parametrize("name,key", [

@@ -187,7 +187,7 @@ def test_word_changelog_stream_across_restart(spark, sf001, tmp_path):
 def test_colour_updates_per_micro_batch(spark, tmp_path):
     """Six votes arriving as 0-2 and then 3-5 publish the changed colours per batch."""
     import datetime as dt
-    votes = ["stephane,blue", "john,green", "dri,blue", "stephane,red", "alice,red", "dri,green"]
+    votes = ["sam,blue", "john,green", "dri,blue", "sam,red", "alice,red", "dri,green"]
     t0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
     src = str(tmp_path / "src")
     folder = table_path(src, "vote_records")

@@ -31,23 +31,23 @@ def write_lines(spark, tmp_path, values, copies=()):
 
 
 def test_changelog_two_lines(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["testing Kafka Streams", "testing Kafka again"])
+    base = write_lines(spark, tmp_path, ["testing Spark Streams", "testing Spark again"])
     got = words.word_count_changelog(spark, base).orderBy("record_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in got] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1)]
+        ("testing", 1), ("spark", 1), ("streams", 1), ("testing", 2), ("spark", 2), ("again", 1)]
 
 
 def test_changelog_lowercase(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["KAFKA kafka kafka"])
+    base = write_lines(spark, tmp_path, ["SPARK spark spark"])
     got = words.word_count_changelog(spark, base).orderBy("record_offset", "pos").collect()
-    assert [(r.word, r["count"]) for r in got] == [("kafka", 1), ("kafka", 2), ("kafka", 3)]
+    assert [(r.word, r["count"]) for r in got] == [("spark", 1), ("spark", 2), ("spark", 3)]
 
 
 def test_snapshot_and_copies(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["kafka streams udemy", "kafka data processing",
-                                         "kafka streams course"], copies=[0, 0, 2])
+    base = write_lines(spark, tmp_path, ["spark streams tutorial", "spark data processing",
+                                         "spark streams course"], copies=[0, 0, 2])
     got = {r.word: r["count"] for r in words.word_count(spark, base).collect()}
-    assert got == {"kafka": 3, "streams": 2, "udemy": 1, "data": 1, "processing": 1, "course": 1}
+    assert got == {"spark": 3, "streams": 2, "tutorial": 1, "data": 1, "processing": 1, "course": 1}
 
 
 def test_empty_word_rule(spark, tmp_path):
