@@ -25,6 +25,7 @@ def write_txns(spark, tmp_path, rows):
     return str(tmp_path)
 
 
+# Transactions made up for the test, including a deliberately truncated payload.
 FOLD_ROWS = [
     ("john", '{"name":"john","amount":40,"time":"2024-01-01T00:00:02Z"}'),
     ("alice", '{"name":"alice","amount":0,"time":"2024-01-01T00:00:00.123999Z"}'),

@@ -13,7 +13,8 @@ T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 SCHEMA = ("topic string, topic_partition int, record_offset long, record_ts timestamp, "
           "key string, value string")
 
-# (log, key, value) in arrival order; short labels stand in for profile text.
+# (log, key, value) in arrival order, made up for the test; short labels stand
+# in for profile text.
 SCENARIO = [
     ("profiles", "john", "john-v1"),
     ("purchases", "john", "apples"),

@@ -135,6 +135,7 @@ def test_decoder_matches_model(spark):
         rng.shuffle(fields)
         text = "{" + ",".join(fields) + "}"
         if rng.random() < 0.05:
+            # Made up for the test: a payload cut short, as a broken export would be.
             text = text[: rng.randrange(len(text))]
         if rng.random() < 0.03:
             text = "[" + text + "]"
