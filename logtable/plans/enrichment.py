@@ -91,6 +91,15 @@ def purchase_enrichment_asof_inner(spark: SparkSession, base_dir: str) -> DataFr
         "topic_partition", "record_offset", "key", "enriched")
 
 
+def profile_table_as_of(spark: SparkSession, base_dir: str,
+                        cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
+    """The profile table as it stood at an arrival cut-off, for point-in-time
+    audits: key, value, updated_ts. The cut-off filter reaches the scan."""
+    log = drop_copies(read_table(spark, base_dir, PROFILES)
+                      .where(F.col("record_ts") < F.lit(cutoff)))
+    return table_snapshot(log)
+
+
 def compact_profile_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each key's last profile record, tombstones kept, all source columns."""
     return compact_log(profiles(spark, base_dir))

@@ -138,3 +138,12 @@ SELECT date_trunc('hour', record_ts) AS window_start, count(*) AS purchases,
        count(DISTINCT key) AS buyers
 FROM purchases GROUP BY 1
 """
+
+PROFILE_TABLE_AS_OF = """
+SELECT key, value, record_ts AS updated_ts
+FROM (SELECT DISTINCT ON (topic_partition, record_offset) * FROM profile_records
+      WHERE record_ts < TIMESTAMPTZ '2026-05-15 00:00:00+00' AND key IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY key
+                           ORDER BY record_ts DESC, topic_partition DESC, record_offset DESC) = 1
+    AND value IS NOT NULL
+"""
