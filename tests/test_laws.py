@@ -49,13 +49,14 @@ BATCH_JOBS = [
              "word_count_restart"]),
     (colours, ["favourite_colour", "vote_parse", "user_colours", "colour_retraction_rows",
                "favourite_colour_changelog", "colour_changelog_hourly", "colour_counts_daily",
-               "colour_switches"]),
+               "colour_switches", "vote_reject_daily"]),
     (balances, ["bank_balance", "transaction_decode", "bank_balance_changelog", "balance_payloads",
                 "balance_restart", "dedupe_retries", "late_transactions", "balance_as_of",
                 "daily_closing_balances", "lowest_running_balance", "balance_quantiles",
                 "daily_transaction_totals", "approx_daily_customers", "customer_activity_summary",
-                "producer_sequence_audit", "transaction_reject_daily"]),
+                "producer_sequence_audit", "transaction_reject_daily", "balance_daily_activity"]),
     (enrichment, ["purchase_enrichment_left", "purchase_enrichment_asof_left", "profile_table",
+                  "profile_table_as_of",
                   "compact_profile_log", "profile_upsert_merge", "profile_history",
                   "profile_churn", "orphan_purchases", "buyer_summary", "purchase_sessions",
                   "enrichment_match_daily"]),
