@@ -12,12 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtable.llm.chat import chain_messages, conversation_digests, format_conversations
 from logtable.llm.decontamination import find_benchmark_items
+from logtable.llm.language_model import score_texts
 from logtable.llm.lines import drop_repeated_lines
 from logtable.llm.packing import pack_pieces, token_pieces
+from logtable.llm.pages import extract_pages
 from logtable.llm.quality import score_quality
 from logtable.llm.simhash import near_duplicates
 from logtable.llm.substrings import remove_repeated_runs
+from logtable.llm.vectors import similar_vectors
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,3 +88,34 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels"), held_out=held_out
     )
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more: vec_id, n_links, component_id, kept."""
+    return similar_vectors(read_corpus(spark, base_dir, "embeddings"), cosine=0.95)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every web page: page_id, url, text, n_chars."""
+    return extract_pages(read_corpus(spark, base_dir, "pages"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of what can be read back from formatted conversations.
+
+    conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars.
+    """
+    return conversation_digests(format_conversations(chain_messages(turns)))
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model and a unigram baseline.
+
+    doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score. A seventh of the documents, by a
+    checksum of the id, is held out of training.
+    """
+    held_out = id_remainder(7) == 2
+    scores = score_texts(read_corpus(spark, base_dir, "documents"), held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
