@@ -81,11 +81,14 @@ def _log_end(records: DataFrame, topic: str) -> DataFrame:
 
 
 def _past(records: DataFrame, positions: DataFrame | None) -> DataFrame:
-    """Records at or past the committed positions (all records without any)."""
+    """Records at or past the committed positions (all records without any).
+
+    Positions are one row per topic partition, so they are sent to the log.
+    """
     if positions is None:
         return records
     pos = positions.select("topic_partition", "next_offset")
-    return records.join(pos, "topic_partition", "left").where(
+    return records.join(F.broadcast(pos), "topic_partition", "left").where(
         F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
     ).drop("next_offset")
 
@@ -103,7 +106,7 @@ def group_positions(spark: SparkSession, base_dir: str, records: DataFrame, grou
 
 def _before(records: DataFrame, positions: DataFrame) -> DataFrame:
     pos = positions.select("topic_partition", "next_offset")
-    return records.join(pos, "topic_partition").where(
+    return records.join(F.broadcast(pos), "topic_partition").where(
         F.col("record_offset") < F.col("next_offset")).drop("next_offset")
 
 

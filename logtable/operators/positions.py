@@ -41,7 +41,7 @@ def split_at_positions(spark: SparkSession, base_dir: str, records: DataFrame,
     commits = latest_commits(read_table(spark, base_dir, "consumer_offsets")
                              .where((F.col("group_id") == group_id) & (F.col("topic") == topic)))
     pos = partition_positions(records, commits).select("topic_partition", "position")
-    tagged = records.join(pos, "topic_partition", "inner")
+    tagged = records.join(F.broadcast(pos), "topic_partition", "inner")  # one row per partition
     before = tagged.where(F.col("record_offset") < F.col("position")).drop("position")
     after = tagged.where(F.col("record_offset") >= F.col("position")).drop("position")
     return before, after

@@ -75,11 +75,16 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         offsets = drop_copies(read_table(spark, base_dir, topic_tables[topic])
                               .select("topic_partition", "record_offset"))
         mine = commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
-        pos = partition_positions(offsets, mine)
-        lag = offsets.join(pos.select("topic_partition", "position"), "topic_partition") \
-            .groupBy("topic_partition").agg(
-                F.count(F.when(F.col("record_offset") >= F.col("position"), 1)).alias("lag"))
-        parts.append(pos.join(lag, "topic_partition").select(
+        # No record lies below the log's start, so "at or past the position" is
+        # "at or past the commit, or no commit". Commits are one row per partition.
+        ahead = F.coalesce(F.col("record_offset") >= F.col("committed_offset"), F.lit(True))
+        ranges = offsets.join(F.broadcast(mine.select("topic_partition", "committed_offset")),
+                              "topic_partition", "left").groupBy("topic_partition").agg(
+            F.max("committed_offset").alias("committed_offset"),
+            F.min("record_offset").alias("log_start"),
+            (F.max("record_offset") + 1).alias("log_end"),
+            F.count_if(ahead).alias("lag"))
+        parts.append(ranges.select(
             F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "topic_partition",
             "committed_offset", "log_start", "log_end", "lag"))
     return reduce(DataFrame.unionByName, parts)
@@ -98,5 +103,5 @@ def hot_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFra
     per_key = recs.where(F.col("key").isNotNull()).groupBy("topic", "key") \
         .agg(F.count("*").alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("n"))
-    return per_key.join(totals, "topic").where(F.col("records") >= F.col("n") * F.lit(share)) \
+    return per_key.join(F.broadcast(totals), "topic").where(F.col("records") >= F.col("n") * F.lit(share)) \
         .select("topic", "key", "records", (F.col("records") / F.col("n")).alias("share"))

@@ -58,7 +58,14 @@ def read_positions(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 def commit_version(root: str, version: int, state: DataFrame,
                    positions: DataFrame | None = None) -> str:
-    """Write ``state`` (and the log ``positions`` it covers) as ``version``."""
+    """Write ``state`` (and the log ``positions`` it covers) as ``version``.
+
+    The state is written last and makes the version count as committed; what a
+    stopped run left before that is replaced. A committed version is never
+    overwritten.
+    """
+    if (latest_version(state.sparkSession, root) or 0) >= version:
+        raise ValueError(f"version {version} is not newer than the last one committed in {root}")
     folder = f"{root}/version={version}"
     if positions is not None:
         positions.select("topic", "topic_partition", "next_offset") \

@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,9 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtable.functions import decode_transactions, epoch
 from logtable.plans import balances as batch
+from logtable.streaming.hours import all_hours, hour_writer, table_partitions
 from logtable.streaming.runtime import (
     batch_writer,
-    final_watermark,
     latest_by_batch,
     new_run_dir,
     read_batches,
@@ -190,52 +190,47 @@ def transaction_dedupe_stream(spark: SparkSession, base_dir: str, work_dir: str
 # --- hourly totals by event time ------------------------------------------
 
 WINDOW_SCHEMA = "window_start timestamp, txn_count long, amount_sum long"
+WINDOW_PARTIALS = f"{WINDOW_SCHEMA}, batch_id long"
 
 
-def _hourly(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.count("*").alias("txn_count"), F.sum("amount").alias("amount_sum"))
+def _transaction_hours(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start").agg(
+        F.sum("txn_count").cast("long").alias("txn_count"), F.sum("amount_sum").cast("long").alias("amount_sum"))
 
 
 def start_transaction_windows(spark: SparkSession, base_dir: str, run_dir: str,
                               max_files_per_trigger: int | None = None,
-                              source: DataFrame | None = None):
-    """Start (or resume) the hourly stream; closed hours are appended to ``run_dir/output``."""
+                              source: DataFrame | None = None,
+                              partitions: Collection[int] | None = None,
+                              trigger: dict | None = None):
+    """Start (or resume) the hourly stream; each closed hour is written once below ``run_dir/output``.
+
+    An hour closes when the event times of all ``partitions`` (by default those
+    the table holds now) are an hour past it; transactions for it that come even
+    later are left out. ``trigger`` replaces the one-time run, for example
+    ``{"processingTime": "1 minute"}``.
+    """
+    if partitions is None:
+        partitions = table_partitions(spark, base_dir, "transaction_records")
     txns = source if source is not None else \
         stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
     clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
         .dropDuplicates(["_delivery"])
-    accepted = decode_transactions(clean.select("value")) \
-        .where(F.col("reject_reason").isNull()).select("amount", "event_time") \
-        .withWatermark("event_time", "1 hour")
-    hourly = _hourly(accepted).select(F.col("w.start").alias("window_start"), "txn_count",
-                                      F.col("amount_sum").cast("long").alias("amount_sum"))
-    return (hourly.writeStream.outputMode("append").format("parquet")
+    accepted = decode_transactions(clean.select("topic_partition", "value")) \
+        .where(F.col("reject_reason").isNull()).select("topic_partition", "amount", "event_time")
+    write = hour_writer(run_dir, "event_time", [],
+                        {"txn_count": F.count("*"), "amount_sum": F.sum("amount").cast("long")},
+                        WINDOW_PARTIALS, _transaction_hours, partitions)
+    return (accepted.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .option("path", f"{run_dir}/output")
-            .trigger(availableNow=True)
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 
 def transaction_windows_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the hourly stream, then flush the hours still open at the end of input.
-
-    A bounded input ends without a later event to close its last hours; the
-    flush computes exactly those hours (end past the final watermark) from
-    the accepted transactions whose event time can fall in them, as closing
-    the stream would. A live deployment never ends, so it needs no flush.
-    """
+    """Run the hourly stream, then add the hours still open at the end of input."""
     run_dir = new_run_dir(spark, "transaction_windows_stream", work_dir)
-    query = run_to_end(start_transaction_windows(spark, base_dir, run_dir, max_files_per_trigger))
-    closed = read_output(spark, f"{run_dir}/output", WINDOW_SCHEMA)
-    acc = batch.accepted(batch.transactions(spark, base_dir))
-    mark = final_watermark(query)
-    if mark:
-        acc = acc.where(F.col("event_time") >= F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR"))
-    open_hours = _hourly(acc).select(F.col("w.start").alias("window_start"), "txn_count",
-                                     F.col("amount_sum").cast("long").alias("amount_sum"),
-                                     F.col("w.end").alias("_end"))
-    if mark:
-        open_hours = open_hours.where(F.col("_end") > F.to_timestamp(F.lit(mark)))
-    return closed.unionByName(open_hours.drop("_end"))
+    partitions = table_partitions(spark, base_dir, "transaction_records")
+    run_to_end(start_transaction_windows(spark, base_dir, run_dir, max_files_per_trigger, partitions=partitions))
+    return all_hours(spark, run_dir, WINDOW_SCHEMA, WINDOW_PARTIALS, _transaction_hours, partitions)

@@ -57,8 +57,9 @@ def _track_user_colours(key: tuple, chunks: Iterator[pd.DataFrame],
     """For a bucket of users: emit each new accepted vote with the user's
     previous colour, in log order, and remember each user's latest vote.
 
-    A vote at or before the user's remembered position (an exported copy, or
-    a replay) changes nothing.
+    A vote at or before the user's remembered position (an older vote that was
+    read late, an exported copy, or a replay) replaces its own colour: it moves
+    no count, but its colour is then known to have been voted.
     """
     rows = pd.concat(list(chunks), ignore_index=True) \
         .drop_duplicates(["topic_partition", "record_offset"]).sort_values(_ORDER)
@@ -75,11 +76,15 @@ def _track_user_colours(key: tuple, chunks: Iterator[pd.DataFrame],
     newer = m["k_ts"].isna() | (m["_ts_ms"] > m["k_ts"]) | (
         (m["_ts_ms"] == m["k_ts"]) & ((m["topic_partition"] > m["k_part"]) | (
             (m["topic_partition"] == m["k_part"]) & (m["record_offset"] > m["k_off"]))))
+    older = m[~newer]
     m = m[newer].sort_values(_ORDER)
     m["old"] = m.groupby("user")["colour"].shift(1)
     first_in_batch = m["old"].isna() & ~m.duplicated("user")
     m.loc[first_in_batch, "old"] = m.loc[first_in_batch, "k_colour"]
-    yield m[["topic_partition", "record_offset", "record_ts", "user", "colour", "old"]]
+    columns = ["topic_partition", "record_offset", "record_ts", "user", "colour", "old"]
+    yield m[columns]
+    if len(older):
+        yield older.assign(old=older["colour"])[columns]
     last = m.drop_duplicates("user", keep="last")[["user", "colour", "_ts_ms", "topic_partition",
                                                   "record_offset"]]
     last.columns = ["user", "k_colour", "k_ts", "k_part", "k_off"]

@@ -8,7 +8,7 @@
 * ``purchase_enrichment_replay_stream``: the final profile table is built and
   checkpointed before the first micro-batch; every purchase sees that table.
 * ``purchases_hourly_stream``: hourly purchases and distinct buyers by arrival
-  time, each hour emitted once after a one-hour watermark passes it.
+  time, each hour emitted once when every partition is an hour past it.
 
 Outputs are written per ``batch_id`` in overwrite mode, so a micro-batch
 replayed after a restart replaces its earlier attempt instead of adding rows.
@@ -16,6 +16,8 @@ replayed after a restart replaces its earlier attempt instead of adding rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,10 @@ from logtable.operators.joins import broadcast_if_small
 from logtable.plans import enrichment as batch
 from logtable.session import checkpoint_root
 from logtable.sources.logs import RECORD_SCHEMA
+from logtable.streaming.hours import all_hours, hour_writer, table_partitions
 from logtable.streaming.runtime import (
-    final_watermark,
     new_run_dir,
     read_batches,
-    read_output,
     run_to_end,
     stream_table,
 )
@@ -144,53 +145,45 @@ def purchase_enrichment_replay_stream(spark: SparkSession, base_dir: str,
 # --- hourly purchases ------------------------------------------------------
 
 HOURLY_SCHEMA = "window_start timestamp, purchases long, buyers long"
+HOURLY_PARTIALS = "window_start timestamp, key string, n long, batch_id long"
 
 
-def start_purchases_hourly(spark: SparkSession, base_dir: str, run_dir: str,
-                           max_files_per_trigger: int | None = None):
-    """Start (or resume) the hourly count; closed hours are appended to ``run_dir/output``.
+def _purchase_hours(partials: DataFrame) -> DataFrame:
+    """window_start, purchases and distinct buyers from totals per hour and buyer."""
+    per_buyer = partials.groupBy("window_start", "key").agg(F.sum("n").alias("n"))
+    return per_buyer.groupBy("window_start").agg(
+        F.sum("n").cast("long").alias("purchases"), F.count("*").alias("buyers"))
 
-    Distinct buyers are counted exactly in two chained window aggregations:
-    first per (hour, buyer), then per hour.
+
+def start_purchases_hourly(spark: SparkSession, base_dir: str, run_dir: str,
+                           max_files_per_trigger: int | None = None,
+                           source: DataFrame | None = None,
+                           partitions: Collection[int] | None = None,
+                           trigger: dict | None = None):
+    """Start (or resume) the hourly count; each closed hour is written once below ``run_dir/output``.
+
+    An hour closes when all ``partitions`` of the topic are an hour past it (by
+    default those the table holds now). ``source`` replaces the file stream and
+    ``trigger`` the one-time run, for example ``{"processingTime": "1 minute"}``.
     """
-    p = stream_table(spark, base_dir, "purchase_records", max_files_per_trigger) \
-        .withWatermark("record_ts", "1 hour") \
-        .dropDuplicates(["topic_partition", "record_offset", "record_ts"]) \
+    if partitions is None:
+        partitions = table_partitions(spark, base_dir, "purchase_records")
+    log = source if source is not None else \
+        stream_table(spark, base_dir, "purchase_records", max_files_per_trigger)
+    p = log.dropDuplicates(["topic_partition", "record_offset"]) \
         .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    per_buyer = p.groupBy(F.window("record_ts", "1 hour").alias("w"), "key") \
-        .agg(F.count("*").alias("n"))
-    hourly = per_buyer.groupBy(F.window(F.window_time("w"), "1 hour").alias("w")).agg(
-        F.sum("n").cast("long").alias("purchases"), F.count("*").alias("buyers"))
-    return (hourly.select(F.col("w.start").alias("window_start"), "purchases", "buyers")
-            .writeStream.outputMode("append").format("parquet")
+    write = hour_writer(run_dir, "record_ts", ["key"], {"n": F.count("*")}, HOURLY_PARTIALS,
+                        _purchase_hours, partitions)
+    return (p.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .option("path", f"{run_dir}/output")
-            .trigger(availableNow=True)
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 
-def hourly_purchases(purchases: DataFrame) -> DataFrame:
-    """window_start, purchases, buyers for a bounded set of purchases."""
-    return purchases.groupBy(F.window("record_ts", "1 hour").alias("w")).agg(
-        F.count("*").alias("purchases"), F.count_distinct("key").alias("buyers")
-    ).select(F.col("w.start").alias("window_start"), "purchases", "buyers",
-             F.col("w.end").alias("_end"))
-
-
 def purchases_hourly_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the hourly stream, then flush the hours still open at the end of input."""
+    """Run the hourly stream, then add the hours still open at the end of input."""
     run_dir = new_run_dir(spark, "purchases_hourly_stream", work_dir)
-    query = run_to_end(start_purchases_hourly(spark, base_dir, run_dir, max_files_per_trigger))
-    closed = read_output(spark, f"{run_dir}/output", HOURLY_SCHEMA)
-    recent = batch.purchases(spark, base_dir)
-    mark = final_watermark(query)
-    if mark:
-        # Only purchases of hours ending after the watermark; the filter on
-        # arrival time reaches the Parquet scan.
-        start = F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR")
-        recent = recent.where(F.col("record_ts") >= start)
-    open_hours = hourly_purchases(recent)
-    if mark:
-        open_hours = open_hours.where(F.col("_end") > F.to_timestamp(F.lit(mark)))
-    return closed.unionByName(open_hours.drop("_end"))
+    partitions = table_partitions(spark, base_dir, "purchase_records")
+    run_to_end(start_purchases_hourly(spark, base_dir, run_dir, max_files_per_trigger, partitions=partitions))
+    return all_hours(spark, run_dir, HOURLY_SCHEMA, HOURLY_PARTIALS, _purchase_hours, partitions)

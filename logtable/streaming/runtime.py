@@ -92,12 +92,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
-
-
-def final_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark the query ended with (ISO text), if it had one."""
-    for progress in reversed(query.recentProgress):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return mark
-    return None

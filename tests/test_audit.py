@@ -18,6 +18,7 @@ def test_oracles(spark, sf001, name, key):
     assert_same(got, run_sql(sf001, getattr(audit_sql, name.upper())), key)
 
 
-def test_flagged(spark, sf001):
-    flagged = audit.flagged_partitions(audit.offset_audit(spark, sf001)).collect()
-    assert all(r.copies > 0 or r.gaps > 0 or r.ts_regressions > 0 for r in flagged)
+def test_flagged(spark):
+    rows = spark.createDataFrame([("a", 0, 0, 0), ("b", 2, 0, 0), ("c", 0, 1, 0), ("d", 0, 0, 3)],
+                                 "topic string, copies long, gaps long, ts_regressions long")
+    assert {r.topic for r in audit.flagged_partitions(rows).collect()} == {"b", "c", "d"}

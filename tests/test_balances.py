@@ -27,10 +27,10 @@ def write_txns(spark, tmp_path, rows):
 
 # Transactions made up for the test, including a deliberately truncated payload.
 FOLD_ROWS = [
-    ("john", '{"name":"john","amount":40,"time":"2024-01-01T00:00:02Z"}'),
-    ("alice", '{"name":"alice","amount":0,"time":"2024-01-01T00:00:00.123999Z"}'),
-    ("john", '{"name":"john","amount":"12","time":"2024-01-01T00:00:01Z"}'),
-    ("john", '{"name":"JOHN","amount":-2.9,"time":"2024-01-01T00:00:03.100Z"}'),
+    ("mara", '{"name":"mara","amount":40,"time":"2024-01-01T00:00:02Z"}'),
+    ("ove", '{"name":"ove","amount":0,"time":"2024-01-01T00:00:00.123999Z"}'),
+    ("mara", '{"name":"mara","amount":"12","time":"2024-01-01T00:00:01Z"}'),
+    ("mara", '{"name":"MARA","amount":-2.9,"time":"2024-01-01T00:00:03.100Z"}'),
     ("bob", '{"name":"bob","amount":null,"time":"1969-12-31T00:00:00Z"}'),
     ("bob", '{"name":"bob","amount":'),
     ("bob", '{"name":"bob","time":"2024-01-01T00:00:00Z"}'),
@@ -46,12 +46,12 @@ def test_fold(spark, tmp_path):
     got = {r.key: (r.txn_count, r.balance, r.last_time) for r in
            balances.bank_balance(spark, base).collect()}
     assert got == {
-        "john": (3, 50, dt.datetime(2024, 1, 1, 0, 0, 3, 100000)),
-        "alice": (1, 0, dt.datetime(2024, 1, 1, 0, 0, 0, 123000)),
+        "mara": (3, 50, dt.datetime(2024, 1, 1, 0, 0, 3, 100000)),
+        "ove": (1, 0, dt.datetime(2024, 1, 1, 0, 0, 0, 123000)),
         "bob": (1, 0, dt.datetime(1970, 1, 1)),
     }
     payload = {r.key: r.value for r in balances.balance_payloads(spark, base).collect()}
-    assert payload["john"] == '{"count":3,"balance":50,"time":"2024-01-01T00:00:03.100Z"}'
+    assert payload["mara"] == '{"count":3,"balance":50,"time":"2024-01-01T00:00:03.100Z"}'
     assert payload["bob"] == '{"count":1,"balance":0,"time":"1970-01-01T00:00:00Z"}'
     reasons = [r.reject_reason for r in
                balances.transaction_decode(spark, base).orderBy("record_offset").collect()]
@@ -62,7 +62,7 @@ def test_changelog_and_late(spark, tmp_path):
     base = write_txns(spark, tmp_path, FOLD_ROWS[:5])
     rows = balances.bank_balance_changelog(spark, base).orderBy("record_offset").collect()
     assert [(r.key, r.txn_count, r.balance) for r in rows] == [
-        ("john", 1, 40), ("alice", 1, 0), ("john", 2, 52), ("john", 3, 50), ("bob", 1, 0)]
+        ("mara", 1, 40), ("ove", 1, 0), ("mara", 2, 52), ("mara", 3, 50), ("bob", 1, 0)]
     late = balances.late_transactions(spark, base).collect()
     assert [(r.record_offset, r.lateness_ms) for r in late] == [(2, 1000)]
 

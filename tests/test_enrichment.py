@@ -13,21 +13,18 @@ T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 SCHEMA = ("topic string, topic_partition int, record_offset long, record_ts timestamp, "
           "key string, value string")
 
-# (log, key, value) in arrival order, made up for the test; short labels stand
-# in for profile text.
+# (log, key, value) in arrival order, made up for the test: a buyer known only
+# later, one deleted between two purchases, and one never known.
 SCENARIO = [
-    ("profiles", "john", "john-v1"),
-    ("purchases", "john", "apples"),
-    ("purchases", "bob", "course"),
-    ("profiles", "john", "john-v2"),
-    ("purchases", "john", "oranges"),
-    ("purchases", "sam", "computer"),
-    ("profiles", "sam", "sam-v1"),
-    ("purchases", "sam", "books"),
-    ("profiles", "sam", None),
-    ("profiles", "dri", "dri-v1"),
-    ("profiles", "dri", None),
-    ("purchases", "dri", "series"),
+    ("purchases", "mo", "lamp"),
+    ("profiles", "mo", "mo-a"),
+    ("profiles", "pia", "pia-a"),
+    ("purchases", "pia", "rug"),
+    ("profiles", "mo", "mo-b"),
+    ("profiles", "pia", None),
+    ("purchases", "pia", "vase"),
+    ("purchases", "mo", "chair"),
+    ("purchases", "zed", "desk"),
 ]
 
 
@@ -49,19 +46,19 @@ def enriched(df):
 def test_final_table_joins(spark, tmp_path):
     base = write_scenario(spark, tmp_path)
     left = enriched(enrichment.purchase_enrichment_left(spark, base))
-    assert left == ["Purchase=apples,UserInfo=[john-v2]", "Purchase=course,UserInfo=null",
-                    "Purchase=oranges,UserInfo=[john-v2]", "Purchase=computer,UserInfo=null",
-                    "Purchase=books,UserInfo=null", "Purchase=series,UserInfo=null"]
+    assert left == ["Purchase=lamp,UserInfo=[mo-b]", "Purchase=rug,UserInfo=null",
+                    "Purchase=vase,UserInfo=null", "Purchase=chair,UserInfo=[mo-b]",
+                    "Purchase=desk,UserInfo=null"]
     assert len(enriched(enrichment.purchase_enrichment_inner(spark, base))) == 2
 
 
 def test_asof_joins(spark, tmp_path):
     base = write_scenario(spark, tmp_path)
     left = enriched(enrichment.purchase_enrichment_asof_left(spark, base))
-    assert left == ["Purchase=apples,UserInfo=[john-v1]", "Purchase=course,UserInfo=null",
-                    "Purchase=oranges,UserInfo=[john-v2]", "Purchase=computer,UserInfo=null",
-                    "Purchase=books,UserInfo=[sam-v1]", "Purchase=series,UserInfo=null"]
-    assert len(enriched(enrichment.purchase_enrichment_asof_inner(spark, base))) == 3
+    assert left == ["Purchase=lamp,UserInfo=null", "Purchase=rug,UserInfo=[pia-a]",
+                    "Purchase=vase,UserInfo=null", "Purchase=chair,UserInfo=[mo-b]",
+                    "Purchase=desk,UserInfo=null"]
+    assert len(enriched(enrichment.purchase_enrichment_asof_inner(spark, base))) == 2
 
 
 def test_asof_tie_profile_first(spark, tmp_path):
@@ -74,12 +71,12 @@ def test_asof_tie_profile_first(spark, tmp_path):
 def test_profile_reports(spark, tmp_path):
     base = write_scenario(spark, tmp_path)
     assert {r.key: r.value for r in enrichment.profile_table(spark, base).collect()} == {
-        "john": "john-v2"}
+        "mo": "mo-b"}
     compact = {r.key: r.value for r in enrichment.compact_profile_log(spark, base).collect()}
-    assert compact == {"john": "john-v2", "sam": None, "dri": None}
+    assert compact == {"mo": "mo-b", "pia": None}
     orphans = {r.key: (r.purchases, r.ever_profiled) for r in
                enrichment.orphan_purchases(spark, base).collect()}
-    assert orphans == {"bob": (1, False), "sam": (2, True), "dri": (1, True)}
+    assert orphans == {"pia": (2, True), "zed": (1, False)}
 
 
 @pytest.mark.parametrize("name,key", [

@@ -3,6 +3,7 @@ cut into micro-batches, across stops, restarts and replayed batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -19,6 +20,7 @@ from logtable.streaming import purchases as spur
 from logtable.streaming import words as swords
 from logtable.streaming.runtime import run_to_end
 
+T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 TABLES = ["line_records", "vote_records", "transaction_records", "profile_records",
           "purchase_records"]
 
@@ -157,7 +159,8 @@ def test_transaction_windows_stream(spark, sliced, sf001):
 
 def test_purchases_hourly_stream(spark, sliced, sf001):
     got = spur.purchases_hourly_stream(spark, sliced, max_files_per_trigger=1)
-    want = spur.hourly_purchases(enrichment.purchases(spark, sf001)).drop("_end")
+    want = enrichment.purchases(spark, sf001).groupBy(F.date_trunc("hour", "record_ts").alias("window_start")).agg(
+        F.count("*").alias("purchases"), F.count_distinct("key").alias("buyers"))
     same(got, want)
 
 
@@ -184,29 +187,42 @@ def test_word_changelog_stream_across_restart(spark, sf001, tmp_path):
     same(got, words.word_count_changelog(spark, sf001))
 
 
-def test_colour_updates_per_micro_batch(spark, tmp_path):
-    """Six votes arriving as 0-2 and then 3-5 publish the changed colours per batch."""
-    import datetime as dt
-    votes = ["sam,blue", "john,green", "dri,blue", "sam,red", "alice,red", "dri,green"]
-    t0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
-    src = str(tmp_path / "src")
-    folder = table_path(src, "vote_records")
-    os.makedirs(folder)
-    run = str(tmp_path / "run")
-    for part, rows in enumerate([votes[:3], votes[3:]]):
-        df = spark.createDataFrame(
-            [("colour-votes", 0, part * 3 + i, t0 + dt.timedelta(minutes=part * 3 + i), None, v)
-             for i, v in enumerate(rows)],
-            "topic string, topic_partition int, record_offset long, record_ts timestamp, "
-            "key string, value string").coalesce(1)
-        tmp = str(tmp_path / f"w{part}")
-        df.write.parquet(tmp)
-        name = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-        os.replace(os.path.join(tmp, name), os.path.join(folder, f"part-{part}.parquet"))
-        run_to_end(scol.start_stage(spark, src, run))
-        run_to_end(scol.start_count(spark, run))
-    batches = {}
-    for r in spark.read.parquet(f"{run}/counts").collect():
-        batches.setdefault(r.batch_id, {})[r.colour] = r["count"]
-    assert [batches[b] for b in sorted(batches)] == [
-        {"blue": 2, "green": 1}, {"blue": 0, "green": 2, "red": 2}]
+def write_arrivals(spark, base, table, files, columns=""):
+    """One file per list of rows, in the order in which a stream will read them."""
+    folder = table_path(base, table)
+    os.makedirs(folder, exist_ok=True)
+    schema = ("topic string, topic_partition int, record_offset long, record_ts timestamp, "
+              "key string, value string" + columns)
+    for i, rows in enumerate(files):
+        made = tempfile.mkdtemp()
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(made)
+        name = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+        path = os.path.join(folder, f"part-{i}.parquet")
+        os.replace(os.path.join(made, name), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_older_vote_read_late_keeps_its_colour(spark, tmp_path):
+    """A vote file read after a newer one moves no count, but its colour is listed."""
+    votes = [("colour-votes", 0, i, T0 + dt.timedelta(minutes=i), None, v)
+             for i, v in enumerate(["kai,blue", "lou,green", "kai,red"])]
+    write_arrivals(spark, str(tmp_path / "log"), "vote_records", [votes[2:], votes[:2]])
+    got = scol.favourite_colour_stream(spark, str(tmp_path / "log"), max_files_per_trigger=1)
+    assert {r.colour: r["count"] for r in got.collect()} == {"blue": 0, "green": 1, "red": 1}
+
+
+def test_hours_wait_for_the_slowest_partition(spark, tmp_path):
+    """One file per partition and trigger: every record counts, and each hour comes once."""
+    base = str(tmp_path / "log")
+    hours = [T0 + dt.timedelta(hours=h, minutes=5) for h in range(8)]
+    write_arrivals(spark, base, "purchase_records", [
+        [("purchase-events", p, i, t, f"b{i % 2}{p}", "x") for i, t in enumerate(hours)] for p in range(3)])
+    got = spur.purchases_hourly_stream(spark, base, max_files_per_trigger=1).collect()
+    assert sorted((r.purchases, r.buyers) for r in got) == [(3, 3)] * 8
+
+    paid = '{"name": "c", "amount": %d, "time": "%s"}'
+    write_arrivals(spark, base, "transaction_records", [
+        [("txn-inbound", p, i, t, "c", paid % (p + 1, t.strftime("%Y-%m-%dT%H:%M:%SZ")), 5, 100 * p + i)
+         for i, t in enumerate(hours)] for p in range(3)], ", producer_id long, producer_seq int")
+    got = sbal.transaction_windows_stream(spark, base, max_files_per_trigger=1).collect()
+    assert sorted((r.txn_count, r.amount_sum) for r in got) == [(3, 6)] * 8

@@ -30,24 +30,24 @@ def write_lines(spark, tmp_path, values, copies=()):
     return base
 
 
-def test_changelog_two_lines(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["testing Spark Streams", "testing Spark again"])
+def test_changelog_counts_each_occurrence(spark, tmp_path):
+    base = write_lines(spark, tmp_path, ["rain", "wind rain wind", "snow"])
     got = words.word_count_changelog(spark, base).orderBy("record_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in got] == [
-        ("testing", 1), ("spark", 1), ("streams", 1), ("testing", 2), ("spark", 2), ("again", 1)]
+        ("rain", 1), ("wind", 1), ("rain", 2), ("wind", 2), ("snow", 1)]
 
 
-def test_changelog_lowercase(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["SPARK spark spark"])
+def test_changelog_folds_case_across_lines(spark, tmp_path):
+    base = write_lines(spark, tmp_path, ["Oak", "elm oAK", "OAK ELM"])
     got = words.word_count_changelog(spark, base).orderBy("record_offset", "pos").collect()
-    assert [(r.word, r["count"]) for r in got] == [("spark", 1), ("spark", 2), ("spark", 3)]
+    assert [(r.word, r["count"]) for r in got] == [
+        ("oak", 1), ("elm", 1), ("oak", 2), ("oak", 3), ("elm", 2)]
 
 
-def test_snapshot_and_copies(spark, tmp_path):
-    base = write_lines(spark, tmp_path, ["spark streams tutorial", "spark data processing",
-                                         "spark streams course"], copies=[0, 0, 2])
+def test_copies_count_once(spark, tmp_path):
+    base = write_lines(spark, tmp_path, ["tin tin", "lead", "tin zinc", "lead"], copies=[1, 0, 1])
     got = {r.word: r["count"] for r in words.word_count(spark, base).collect()}
-    assert got == {"spark": 3, "streams": 2, "tutorial": 1, "data": 1, "processing": 1, "course": 1}
+    assert got == {"tin": 3, "lead": 2, "zinc": 1}
 
 
 def test_empty_word_rule(spark, tmp_path):
