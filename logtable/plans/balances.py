@@ -24,6 +24,7 @@ from logtable.functions import (
     parse_instant_millis,
     utc_day,
 )
+from logtable.functions.transactions import BAD_TIME, MISSING_TIME, lenient_amount
 from logtable.operators.positions import split_at_positions
 from logtable.operators.records import drop_copies, first_deliveries, mark_retries, with_keys
 from logtable.operators.scan import running_aggregates, time_bucket
@@ -270,3 +271,26 @@ def transaction_reject_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     rej = decode(recs).where(F.col("reject_reason").isNotNull())
     return rej.groupBy(utc_day(F.col("record_ts")).alias("day"), "reject_reason") \
         .agg(F.count("*").alias("records"))
+
+
+def transaction_quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances corrected by the transactions whose only fault is their time.
+
+    Such a transaction is dated by its arrival. Per key with one: key, repaired,
+    amount_added, and txn_count, balance and last_time over its accepted and
+    repaired transactions. Computed from the log each time, so a repeated run
+    adds nothing twice; records with other faults stay rejected.
+    """
+    keyed = with_keys(transactions(spark, base_dir), need_value=True).select(
+        "topic_partition", "record_offset", "record_ts", "key", "value", "producer_id", "producer_seq")
+    late = F.col("reject_reason").isin(MISSING_TIME, BAD_TIME)
+    amount = lenient_amount(F.variant_get(F.try_parse_json("value"), "$.amount", "variant"))
+    rows = decode(first_deliveries(keyed)).where(F.col("reject_reason").isNull() | late).select(
+        "key", F.when(late, amount).otherwise(F.col("amount")).alias("amount"),
+        F.when(late, F.date_trunc("millisecond", "record_ts")).otherwise(F.col("event_time")).alias("event_time"),
+        F.coalesce(late, F.lit(False)).alias("late"))
+    return rows.groupBy("key").agg(
+        F.count_if("late").alias("repaired"),
+        F.sum(F.when(F.col("late"), F.col("amount"))).cast("long").alias("amount_added"),
+        F.count("*").alias("txn_count"), F.sum("amount").cast("long").alias("balance"),
+        F.greatest(epoch(), F.max("event_time")).alias("last_time")).where("repaired > 0")

@@ -245,3 +245,15 @@ BALANCE_DAILY_ACTIVITY = ACCEPTED + """
 SELECT key, CAST(record_ts AS DATE) AS day, count(*) AS txn_count, CAST(sum(amount) AS BIGINT) AS net_amount
 FROM acc GROUP BY 1, 2
 """
+
+TRANSACTION_QUARANTINE_REPLAY = ACCEPTED + """
+, usable AS (
+    SELECT key, amount0 AS amount, reject_reason IS NOT NULL AS late,
+           CASE WHEN reject_reason IS NULL THEN time0 ELSE date_trunc('milliseconds', record_ts) END AS event_time
+    FROM decoded WHERE reject_reason IS NULL OR reject_reason IN ('missing_time', 'bad_time')
+)
+SELECT key, count(*) FILTER (late) AS repaired, CAST(sum(amount) FILTER (late) AS BIGINT) AS amount_added,
+       count(*) AS txn_count, CAST(sum(amount) AS BIGINT) AS balance,
+       greatest(max(event_time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_time
+FROM usable GROUP BY key HAVING count(*) FILTER (late) > 0
+"""

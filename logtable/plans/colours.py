@@ -161,3 +161,40 @@ def colour_switches(spark: SparkSession, base_dir: str, bucket_seconds: int = 60
         F.count(F.when(F.col("old").isNotNull() & (F.col("old") != F.col("colour")), 1))
          .alias("switches"),
         F.max_by("colour", F.struct(*LOG_ORDER)).alias("colour"))
+
+
+def colour_vote_latency(spark: SparkSession, base_dir: str, block: int = 4096) -> DataFrame:
+    """How fresh the published colour counts are, per UTC hour of vote arrival.
+
+    A vote is published with the earliest update that covers its offset.
+    Returns window_start, votes, pending (in no update yet), avg_delay_ms and
+    max_delay_ms. Votes meet the updates of their own block of ``block`` offsets
+    only, so the join spreads over the log and not over the few partitions.
+    """
+    votes = drop_copies(read_table(spark, base_dir, "vote_records").select(
+        "topic_partition", "record_offset", "record_ts", "value"))
+    votes = votes.where(parse_vote(F.col("value"))["reason"].isNull()).select(
+        "topic_partition", "record_offset", "record_ts", F.floor(F.col("record_offset") / block).alias("block"))
+
+    # An update covers the offsets from the next lower position to its own; a
+    # later one may have published them earlier (positions may be published again).
+    positions = read_table(spark, base_dir, "colour_updates").groupBy("topic_partition", "next_offset") \
+        .agg(F.min("published_ts").alias("published_ts"))
+    order = Window.partitionBy("topic_partition").orderBy("next_offset")
+    covers = positions.select(
+        "topic_partition", F.lag("next_offset").over(order).alias("low"), F.col("next_offset").alias("high"),
+        F.min("published_ts").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("published_ts"))
+    first = votes.groupBy("topic_partition").agg(F.min("record_offset").alias("start"))
+    covers = covers.join(F.broadcast(first), "topic_partition") \
+        .withColumn("low", F.greatest(F.coalesce("low", "start"), "start")).where("low < high") \
+        .withColumn("block", F.explode(F.sequence(F.floor(F.col("low") / block), F.floor((F.col("high") - 1) / block))))
+    found = votes.join(covers.drop("start"), ["topic_partition", "block"], "left").where(
+        F.col("high").isNull() | (F.col("record_offset") >= F.col("low")) & (F.col("record_offset") < F.col("high")))
+
+    delay = (F.unix_micros("published_ts") - F.unix_micros("record_ts")) / 1000
+    published = found.groupBy(utc_hour_start(F.col("record_ts")).alias("window_start")).agg(
+        F.count("published_ts").alias("published"), F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms"))
+    arrived = votes.groupBy(utc_hour_start(F.col("record_ts")).alias("window_start")).agg(F.count("*").alias("votes"))
+    return arrived.join(published, "window_start", "left").select(
+        "window_start", "votes", (F.col("votes") - F.coalesce("published", F.lit(0))).alias("pending"),
+        "avg_delay_ms", "max_delay_ms")

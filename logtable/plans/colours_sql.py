@@ -97,3 +97,15 @@ VOTE_REJECT_DAILY = PARSED_VOTES + """
 SELECT CAST(record_ts AS DATE) AS day, reason, count(*) AS records
 FROM parsed WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+COLOUR_VOTE_LATENCY = PARSED_VOTES + """
+, delays AS (
+    SELECT v.record_ts, (SELECT min(published_ts) FROM colour_updates u
+                         WHERE u.topic_partition = v.topic_partition AND u.next_offset > v.record_offset) AS published
+    FROM acc v
+)
+SELECT date_trunc('hour', record_ts) AS window_start, count(*) AS votes, count(*) - count(published) AS pending,
+       avg((epoch_us(published) - epoch_us(record_ts)) / 1000) AS avg_delay_ms,
+       max((epoch_us(published) - epoch_us(record_ts)) / 1000) AS max_delay_ms
+FROM delays GROUP BY 1
+"""

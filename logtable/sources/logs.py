@@ -46,6 +46,13 @@ CONSUMER_OFFSETS_SCHEMA = T.StructType([
     T.StructField("commit_metadata", T.StringType()),
 ])
 
+COLOUR_UPDATES_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("published_ts", T.TimestampType()),
+])
+
 # Table name -> declared schema, for the tables a base folder holds.
 TABLE_SCHEMAS = {
     "line_records": RECORD_SCHEMA,
@@ -55,6 +62,7 @@ TABLE_SCHEMAS = {
     "transaction_records": TRANSACTION_SCHEMA,
     "balance_state": BALANCE_STATE_SCHEMA,
     "consumer_offsets": CONSUMER_OFFSETS_SCHEMA,
+    "colour_updates": COLOUR_UPDATES_SCHEMA,
 }
 
 # Topic each record table was exported from.

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtable.functions import utc_hour_start
 from logtable.sources.logs import read_table
 from logtable.streaming.runtime import read_batches
 
@@ -49,7 +50,7 @@ def hour_writer(run_dir: str, time: str, keys: Sequence[str], sums: dict[str, Co
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        hour = F.date_trunc("hour", time).alias("window_start")
+        hour = utc_hour_start(F.col(time)).alias("window_start")
         totals = batch.groupBy(hour, *keys).agg(*[c.alias(n) for n, c in sums.items()])
         totals.write.mode("overwrite").parquet(f"{run_dir}/partials/batch_id={batch_id}")
         batch.groupBy("topic_partition").agg(F.max(time).alias("latest")) \

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["line_records", "vote_records", "transaction_records", "balance_state",
-          "profile_records", "purchase_records", "consumer_offsets"]
+          "profile_records", "purchase_records", "consumer_offsets", "colour_updates"]
 
 
 def run_sql(base_dir: str, sql: str) -> pd.DataFrame:

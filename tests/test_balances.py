@@ -86,6 +86,7 @@ def test_retries(spark, tmp_path):
 
 @pytest.mark.parametrize("name,key", [
     ("bank_balance", ["key"]),
+    ("transaction_quarantine_replay", ["key"]),
     ("transaction_decode", ["topic_partition", "record_offset"]),
     ("bank_balance_changelog", ["topic_partition", "record_offset"]),
     ("dedupe_retries", ["topic_partition", "record_offset"]),

@@ -73,6 +73,7 @@ def test_same_colour_row(spark, tmp_path):
     ("colour_counts_daily", ["day", "colour"]),
     ("colour_switches", ["user"]),
     ("vote_reject_daily", ["day", "reason"]),
+    ("colour_vote_latency", ["window_start"]),
 ])
 def test_oracles(spark, sf001, name, key):
     got = getattr(colours, name)(spark, sf001)
