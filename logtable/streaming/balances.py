@@ -7,39 +7,31 @@
   ``batch_id`` folder (overwrite), so a batch replayed after a crash replaces
   its output; offsets, state and output move together with the checkpoint.
 * ``transaction_dedupe_stream``: drops redelivered transactions within ten
-  minutes of the first delivery, with state that expires by watermark.
+  minutes of the first delivery (see ``redeliveries``).
 * ``transaction_windows_stream``: hourly totals by payload time, each hour
   emitted once after a one-hour watermark passes it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtable.functions import decode_transactions, epoch
 from logtable.plans import balances as batch
 from logtable.streaming.hours import all_hours, hour_writer, table_partitions
+from logtable.streaming.redeliveries import SURVIVOR_SCHEMA, all_survivors, survivor_writer
 from logtable.streaming.runtime import (
     batch_writer,
     latest_by_batch,
     new_run_dir,
     read_batches,
-    read_output,
     run_to_end,
     stream_table,
 )
 
-# Python state functions travel to the executors by value, so the executors
-# need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BALANCE_COLUMNS = "key string, txn_count long, balance long, last_time timestamp, batch_id long"
 
 
@@ -96,86 +88,24 @@ def bank_balance_stream(spark: SparkSession, base_dir: str, work_dir: str | None
 
 # --- redelivery removal with bounded state --------------------------------
 
-# Records of one producer sequence this close to the first are redeliveries.
-WINDOW_MS = 10 * 60 * 1000
-# Sequence numbers (or offsets) per state group: each call of the state
-# function handles a block of transactions at once, and a busy producer's
-# sequence spreads over many blocks.
-BLOCK = 4096
-SURVIVOR_COLUMNS = ["topic_partition", "record_offset", "record_ts", "key", "value",
-                    "producer_id", "producer_seq"]
-SURVIVOR_SCHEMA = ("topic_partition int, record_offset long, record_ts timestamp, key string, "
-                   "value string, producer_id long, producer_seq int")
-FIRST_SEEN_SCHEMA = ("ids array<string>, first_ms array<long>, first_part array<int>, "
-                     "first_off array<long>")
-_FIRST = ["_delivery", "first_ms", "first_part", "first_off"]
-
-
-def _delivery_block(df: DataFrame) -> DataFrame:
-    """Add ``_block``: the producer's sequence block, or the partition's offset block."""
-    has_producer = F.col("producer_id") >= 0
-    return df.withColumn("_block", F.when(
-        has_producer, F.concat_ws(":", F.lit("p"), F.col("producer_id"),
-                                  F.floor(F.col("producer_seq") / BLOCK)))
-        .otherwise(F.concat_ws(":", F.lit("r"), F.col("topic_partition"),
-                               F.floor(F.col("record_offset") / BLOCK))))
-
-
-def _keep_first_deliveries(key: tuple, chunks: Iterator[pd.DataFrame],
-                           state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per block of deliveries: pass each delivery's first record in log order,
-    drop its copies and the records within ten minutes after it, and forget a
-    delivery once the watermark has passed its window."""
-    watermark = state.getCurrentWatermarkMs()
-    if state.exists:
-        ids, first_ms, first_part, first_off = state.get
-        known = pd.DataFrame({"_delivery": ids, "first_ms": first_ms,
-                              "first_part": first_part, "first_off": first_off})
-    else:
-        known = pd.DataFrame({c: pd.Series(dtype="object" if c == "_delivery" else "int64")
-                              for c in _FIRST})
-    frames = [] if state.hasTimedOut else list(chunks)
-    if frames:
-        rows = pd.concat(frames, ignore_index=True) \
-            .drop_duplicates(["topic_partition", "record_offset"]) \
-            .sort_values(["_ts_ms", "topic_partition", "record_offset"])
-        firsts = rows.drop_duplicates("_delivery")[["_delivery", "_ts_ms", "topic_partition",
-                                                    "record_offset"]]
-        firsts.columns = _FIRST
-        fresh = firsts[~firsts["_delivery"].isin(known["_delivery"])]
-        known = pd.concat([known, fresh], ignore_index=True)
-        m = rows.merge(known, on="_delivery", how="left")
-        is_first = (m["topic_partition"] == m["first_part"]) & (m["record_offset"] == m["first_off"])
-        keep = (is_first & m["_delivery"].isin(fresh["_delivery"])) | \
-            (~is_first & (m["_ts_ms"] - m["first_ms"] > WINDOW_MS))
-        yield m.loc[keep, SURVIVOR_COLUMNS]
-    live = known[known["first_ms"] + WINDOW_MS >= watermark]
-    if live.empty:
-        if state.exists:
-            state.remove()
-        return
-    state.update((live["_delivery"].tolist(), live["first_ms"].astype("int64").tolist(),
-                  live["first_part"].astype("int32").tolist(),
-                  live["first_off"].astype("int64").tolist()))
-    state.setTimeoutTimestamp(max(int(live["first_ms"].max()) + WINDOW_MS + 1, watermark + 1))
-
-
 def start_transaction_dedupe(spark: SparkSession, base_dir: str, run_dir: str,
                              max_files_per_trigger: int | None = None,
-                             source: DataFrame | None = None):
-    """Start (or resume) the redelivery filter; survivors are appended to ``run_dir/output``."""
+                             source: DataFrame | None = None,
+                             partitions: Collection[int] | None = None,
+                             trigger: dict | None = None):
+    """Start (or resume) the redelivery filter; survivors are appended to ``run_dir/output``.
+
+    A record is decided once all ``partitions`` (by default those the table
+    holds now) have passed its time. ``trigger`` replaces the one-time run.
+    """
+    if partitions is None:
+        partitions = table_partitions(spark, base_dir, "transaction_records")
     txns = source if source is not None else \
         stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
-    keyed = _delivery_block(_delivery_key(txns.select(*SURVIVOR_COLUMNS))) \
-        .withColumn("_ts_ms", F.unix_millis("record_ts")) \
-        .withWatermark("record_ts", "10 minutes")
-    survivors = keyed.groupBy("_block").applyInPandasWithState(
-        _keep_first_deliveries, SURVIVOR_SCHEMA, FIRST_SEEN_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return (survivors.writeStream.outputMode("append").format("parquet")
+    columns = [c.split()[0] for c in SURVIVOR_SCHEMA.split(", ")]
+    return (txns.select(*columns).writeStream.foreachBatch(survivor_writer(run_dir, partitions))
             .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .option("path", f"{run_dir}/output")
-            .trigger(availableNow=True)
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 
@@ -183,8 +113,9 @@ def transaction_dedupe_stream(spark: SparkSession, base_dir: str, work_dir: str
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the redelivery filter over everything available and return the survivors."""
     run_dir = new_run_dir(spark, "transaction_dedupe_stream", work_dir)
-    run_to_end(start_transaction_dedupe(spark, base_dir, run_dir, max_files_per_trigger))
-    return read_output(spark, f"{run_dir}/output", SURVIVOR_SCHEMA)
+    partitions = table_partitions(spark, base_dir, "transaction_records")
+    run_to_end(start_transaction_dedupe(spark, base_dir, run_dir, max_files_per_trigger, partitions=partitions))
+    return all_survivors(spark, run_dir, partitions)
 
 
 # --- hourly totals by event time ------------------------------------------

@@ -226,3 +226,21 @@ def test_hours_wait_for_the_slowest_partition(spark, tmp_path):
          for i, t in enumerate(hours)] for p in range(3)], ", producer_id long, producer_seq int")
     got = sbal.transaction_windows_stream(spark, base, max_files_per_trigger=1).collect()
     assert sorted((r.txn_count, r.amount_sum) for r in got) == [(3, 6)] * 8
+
+
+def test_redeliveries_across_distant_partitions(spark, tmp_path):
+    """One file per partition and trigger: only deliveries within ten minutes of the first are dropped."""
+    base = str(tmp_path / "log")
+
+    def row(part, offset, minute, producer, seq):
+        return ("txn-inbound", part, offset, T0 + dt.timedelta(minutes=minute), "c", "{}", producer, seq)
+
+    retried = [row(0, 10, 0, 5, 1), row(0, 11, 4, 5, 1), row(0, 12, 62, 5, 1), row(0, 13, 64, 5, 1)]
+    crossing = [row(1, 7, 1, 8, 3), row(1, 8, 300, -1, -1), row(1, 8, 300, -1, -1)]
+    behind = [row(2, 0, 3, 8, 3), row(2, 1, 90, 8, 3), row(2, 2, 301, 9, 1)]
+    after = [row(0, 14, 400, 5, 1), row(0, 13, 64, 5, 1), row(1, 9, 401, 8, 3), row(2, 3, 402, 9, 1)]
+    write_arrivals(spark, base, "transaction_records", [behind, crossing, retried, after],
+                   ", producer_id long, producer_seq int")
+    got = sbal.transaction_dedupe_stream(spark, base, max_files_per_trigger=1).collect()
+    assert sorted((r.topic_partition, r.record_offset) for r in got) == [
+        (0, 10), (0, 12), (0, 13), (0, 14), (1, 7), (1, 8), (1, 9), (2, 1), (2, 2), (2, 3)]
