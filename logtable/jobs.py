@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtable.operators.positions import latest_commits, partition_positions
-from logtable.operators.records import drop_copies
+from logtable.operators.records import with_keys
+from logtable.operators.seen import SEEN_SCHEMA, flag_seen, merge_seen, seen_numbers
 from logtable.operators.tables import merge_upserts, table_snapshot
 from logtable.plans import balances, colours, enrichment, words
 from logtable.sources.logs import TABLE_TOPICS, read_table
@@ -120,7 +121,10 @@ def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, versi
     them are the saved counts.
     """
     saved, last = read_state(spark, state_dir, COUNTS_SCHEMA)
-    log = words.lines(spark, base_dir)
+    # Counts and positions come from one listing of the files, so a file that
+    # arrives meanwhile is left to the next run.
+    raw = read_table(spark, base_dir, "line_records")
+    log = words.clean_lines(raw)
     if last is not None:
         positions = read_positions(spark, state_dir, last)
     else:
@@ -129,8 +133,7 @@ def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, versi
     new = words.count_words(_past(log, positions))
     merged = new if saved is None else saved.unionByName(new)
     merged = merged.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
-    ends = _log_end(drop_copies(read_table(spark, base_dir, "line_records")
-                                .select("topic_partition", "record_offset")), TABLE_TOPICS["line_records"])
+    ends = _log_end(raw, TABLE_TOPICS["line_records"])
     return commit_version(state_dir, version, merged, ends)
 
 
@@ -140,7 +143,9 @@ def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version:
     commit the merged balances with the new positions as ``version``.
 
     Without a committed version, the run starts from the saved balance state
-    table and the consumer group's committed offsets.
+    table and the consumer group's committed offsets. The producer sequences
+    read so far are committed too, so a retry that arrives in a later run is
+    not added again.
     """
     saved, last = read_state(spark, state_dir, BALANCES_SCHEMA)
     raw = balances.transactions(spark, base_dir)
@@ -150,7 +155,14 @@ def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version:
         positions = group_positions(spark, base_dir, raw, group_id,
                                     TABLE_TOPICS["transaction_records"])
         saved = balances.saved_balances(spark, base_dir)
-    new = balances.fold_balances(balances.accepted(_past(raw, positions)))
+    fresh = _past(raw, positions)
+    # As for the balances, a record without a key or value is no delivery.
+    seen = seen_numbers(with_keys(raw if last is None else fresh, need_value=True), "producer_id", "producer_seq")
+    if last is not None:
+        earlier = spark.read.schema(SEEN_SCHEMA).parquet(f"{state_dir}/version={last}/seen")
+        fresh = flag_seen(fresh, earlier, "producer_id", "producer_seq", "_seen").where(~F.col("_seen"))
+        seen = merge_seen(earlier.unionByName(seen))
+    new = balances.fold_balances(balances.accepted(fresh))
     merged = new if saved is None else saved.unionByName(new)
     merged = merged.groupBy("key").agg(
         F.sum(F.coalesce("txn_count", F.lit(0))).cast("long").alias("txn_count"),
@@ -158,7 +170,7 @@ def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version:
         F.greatest(balances.epoch(), F.max("last_time")).alias("last_time"))
     ends = _log_end(raw.select("topic_partition", "record_offset"),
                     TABLE_TOPICS["transaction_records"])
-    return commit_version(state_dir, version, merged, ends)
+    return commit_version(state_dir, version, merged, ends, seen)
 
 
 def merge_profiles(spark: SparkSession, base_dir: str, table_dir: str, version: int) -> str:

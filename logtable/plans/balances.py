@@ -53,11 +53,15 @@ def decode(records: DataFrame) -> DataFrame:
 
 def accepted(records: DataFrame) -> DataFrame:
     """Accepted transactions of a raw log: copies and retries dropped, nulls
-    skipped, decoded, rejects removed."""
-    keyed = with_keys(records, need_value=True).select(
-        "topic_partition", "record_offset", "record_ts", "key", "value", "producer_id", "producer_seq")
-    firsts = first_deliveries(keyed)
-    return decode(firsts).where(F.col("reject_reason").isNull()).select(
+    skipped, decoded, rejects removed.
+
+    Payloads are decoded first, so the shuffle that finds the retries carries
+    an amount and a time instead of the payload text.
+    """
+    columns = ["topic_partition", "record_offset", "record_ts", "key", "producer_id", "producer_seq"]
+    decoded = decode(with_keys(records, need_value=True).select(*columns, "value")).select(
+        *columns, "amount", "event_time", F.col("reject_reason").isNull().alias("_accepted"))
+    return first_deliveries(decoded).where("_accepted").select(
         "topic_partition", "record_offset", "record_ts", "key", "amount", "event_time")
 
 

@@ -21,10 +21,15 @@ from logtable.sources.logs import read_table
 LINES = "line_records"
 
 
+def clean_lines(records: DataFrame) -> DataFrame:
+    """The records with a value, without exported copies."""
+    return drop_copies(records.select(
+        "topic_partition", "record_offset", "record_ts", "value")).where(F.col("value").isNotNull())
+
+
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """De-duplicated text lines with a value."""
-    return drop_copies(read_table(spark, base_dir, LINES).select(
-        "topic_partition", "record_offset", "record_ts", "value")).where(F.col("value").isNotNull())
+    return clean_lines(read_table(spark, base_dir, LINES))
 
 
 def words_of(line_df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A *versioned state* folder holds one sub-folder per committed version,
 ``version=N``, each with the state table and, when the state follows a log,
-the log positions it covers (``state/`` and ``positions/``). The positions are
+the log positions it covers (``state/`` and ``positions/``), and where retries
+matter the producer sequences seen so far (``seen/``). The positions are
 written first and the state last, so a version whose state folder exists is
 complete; readers take the highest such version. Older versions stay, so a
 failed run never damages the last good state.
@@ -57,8 +58,9 @@ def read_positions(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 
 def commit_version(root: str, version: int, state: DataFrame,
-                   positions: DataFrame | None = None) -> str:
-    """Write ``state`` (and the log ``positions`` it covers) as ``version``.
+                   positions: DataFrame | None = None, seen: DataFrame | None = None) -> str:
+    """Write ``state`` (with the log ``positions`` it covers and the producer
+    sequences ``seen`` in them) as ``version``.
 
     The state is written last and makes the version count as committed; what a
     stopped run left before that is replaced. A committed version is never
@@ -70,5 +72,7 @@ def commit_version(root: str, version: int, state: DataFrame,
     if positions is not None:
         positions.select("topic", "topic_partition", "next_offset") \
             .write.mode("overwrite").parquet(f"{folder}/positions")
+    if seen is not None:
+        seen.write.mode("overwrite").parquet(f"{folder}/seen")
     state.write.mode("overwrite").parquet(f"{folder}/state")
     return folder

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtable import jobs
 from logtable.plans import balances, enrichment, words
-from logtable.sources.logs import LOG_ORDER, read_table, table_path
+from logtable.sources.logs import LOG_ORDER, TABLE_SCHEMAS, read_table, table_path
 from logtable.sources.sinks import latest_version, read_state
 
 
@@ -65,7 +66,7 @@ def test_first_resume_starts_from_group_commits(spark, sf001, tmp_path):
     same(got, words.word_count_restart(spark, sf001))
 
 
-def test_incremental_balances_and_profiles(spark, sf001, tmp_path):
+def test_incremental_profiles(spark, sf001, tmp_path):
     part = str(tmp_path / "part")
     copy_prefix(spark, sf001, part, "profile_records", 0.4)
     table = str(tmp_path / "profiles")
@@ -73,6 +74,30 @@ def test_incremental_balances_and_profiles(spark, sf001, tmp_path):
     jobs.merge_profiles(spark, sf001, table, 2)
     merged, _ = read_state(spark, table, jobs.PROFILES_SCHEMA)
     same(merged, enrichment.profile_table(spark, sf001))
-    state = str(tmp_path / "balances")
-    jobs.resume_balances(spark, sf001, state, 1)
-    assert os.path.isdir(os.path.join(state, "version=1", "positions"))
+
+
+def test_retry_after_the_first_run_counts_once(spark, tmp_path):
+    """A retry read by a later run adds nothing; a new transaction does."""
+    base, state = str(tmp_path / "log"), str(tmp_path / "state")
+    for table in ("balance_state", "consumer_offsets"):
+        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(table_path(base, table))
+
+    def arrive(*rows):
+        paid = '{"name": "ida", "amount": %d, "time": "2026-05-01T00:00:00Z"}'
+        at = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+        spark.createDataFrame(
+            [("txn-inbound", 0, offset, at + dt.timedelta(minutes=offset), "ida", paid % amount, producer, seq)
+             for offset, amount, producer, seq in rows],
+            TABLE_SCHEMAS["transaction_records"]).write.mode("append").parquet(table_path(base, "transaction_records"))
+
+    arrive((3, 5, 1, 40), (4, 7, -1, -1))
+    jobs.resume_balances(spark, base, state, 1)
+    arrive((5, 5, 1, 40), (6, 7, -1, -1), (7, 20, 1, 41))
+    jobs.resume_balances(spark, base, state, 2)
+    arrive((8, 20, 1, 41), (9, 5, 1, 40), (10, 1, 2, 40))
+    with pytest.raises(ValueError):
+        jobs.resume_balances(spark, base, state, 2)
+    jobs.resume_balances(spark, base, state, 3)
+    got, _ = read_state(spark, state, jobs.BALANCES_SCHEMA)
+    assert [(r.txn_count, r.balance) for r in got.collect()] == [(5, 40)]
+    same(got, balances.bank_balance(spark, base))
