@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from logtable.llm.words import split_words, text_buffers, text_chunks
 
 TERMS = 2048
+# Bytes of text counted at a time: Python workers keep the memory of their largest chunk between stages.
+CHUNK_BYTES = 1 << 19
 _LETTER_PAIRS = TERMS - 16
 _PAIR_TERM = np.random.default_rng(7).integers(0, _LETTER_PAIRS, 1 << 16)
 
@@ -111,7 +113,7 @@ def score_quality(
     ids = docs.sparkSession.createDataFrame([(x,) for x in picked], "doc_id long")
 
     def count(batches):
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             counts = term_counts(chunk.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array([x.tobytes() for x in counts], pa.binary())], ["doc_id", "counts"]
@@ -127,7 +129,7 @@ def score_quality(
         model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def score(batches):
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             n = chunk.num_rows
             scores = model.value.score(term_counts(chunk.column("text")), k) if model else np.full(n, 0.5)
             yield pa.RecordBatch.from_arrays(
