@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtable.llm.words import HashSet, run_hashes, run_starts, split_words, text_chunks
+from logtable.llm.words import HashSet, run_hashes, run_starts, split_words, text_chunks, tidy
 
 MATCHES = "doc_id long, item_id long, similarity double, start_word long, n_words long"
 ITEM_BYTES = 8 << 20
@@ -130,7 +130,7 @@ def find_benchmark_items(
                 names = ("doc_id", "item_id", "similarity", "start_word", "n_words")
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-        return rows.mapInArrow(find, MATCHES)
+        return rows.mapInArrow(tidy(find), MATCHES)
 
     return reduce(DataFrame.unionAll, [search(i) for i in range(portions)])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logtable.llm.staging import Staging
-from logtable.llm.words import LOWER, Words, split_words, text_chunks
+from logtable.llm.words import LOWER, Words, split_words, text_chunks, tidy
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 END_ID = 1
@@ -132,7 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, PIECES)
+    return rows.mapInArrow(tidy(cut), PIECES)
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtable.llm.words import split_words, text_buffers, text_chunks
+from logtable.llm.words import split_words, text_buffers, text_chunks, tidy
 
 TERMS = 2048
 # Bytes of text counted at a time: Python workers keep the memory of their largest chunk between stages.
@@ -121,7 +121,7 @@ def score_quality(
 
     model = None
     if picked:
-        sample = rows.join(F.broadcast(ids), "doc_id").mapInArrow(count, "doc_id long, counts binary")
+        sample = rows.join(F.broadcast(ids), "doc_id").mapInArrow(tidy(count), "doc_id long, counts binary")
         learned = {x.doc_id: bytes(x.counts) for x in sample.collect()}
         order = sorted(learned)
         matrix = np.frombuffer(b"".join(learned[x] for x in order), np.float32).reshape(-1, TERMS)
@@ -137,7 +137,7 @@ def score_quality(
                 ["doc_id", "score", "predicted"],
             )
 
-    return rows.mapInArrow(score, "doc_id long, score double, predicted int")
+    return rows.mapInArrow(tidy(score), "doc_id long, score double, predicted int")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logtable.llm.components import connected_components
 from logtable.llm.forest import roots
 from logtable.llm.staging import Staging
-from logtable.llm.words import Words, split_words, text_chunks
+from logtable.llm.words import Words, split_words, text_chunks, tidy
 
 BITS = 64
 GROUP_ROWS = 50_000
@@ -110,7 +110,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id long, bits long")
+    return rows.mapInArrow(tidy(hashed), "doc_id long, bits long")
 
 
 def trie_links(values: np.ndarray, depth: int, budget: int) -> tuple[np.ndarray, np.ndarray]:

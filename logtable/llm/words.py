@@ -8,7 +8,9 @@ arithmetic operations whatever the length of the run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -149,3 +151,30 @@ def text_chunks(
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
+
+
+BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(step: BatchStep) -> BatchStep:
+    """A ``mapInArrow`` function that gives its memory back to the system at the end of a task.
+
+    Python workers stay alive between stages. What they keep of their last task
+    is missing to the JVM stage that runs next on the same executor.
+    """
+
+    @wraps(step)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, the tables of powers included."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
