@@ -2,7 +2,7 @@
 
 JOB is one of the pipelines (word_count, favourite_colour, bank_balance,
 purchase_enrichment), an incremental run (resume_word_counts,
-resume_balances, merge_profiles; these take VERSION), or any batch job as
+resume_balances, merge_profiles; these may take a VERSION), or any batch job as
 ``<module>.<function>`` under ``logtable.plans`` (for example
 ``words.top_words``), whose result is written to OUT.
 """
@@ -37,7 +37,7 @@ def main(argv: list[str]) -> int:
     if job in PIPELINES:
         print(PIPELINES[job](spark, base_dir, out))
     elif job in INCREMENTAL:
-        print(INCREMENTAL[job](spark, base_dir, out, int(argv[3])))
+        print(INCREMENTAL[job](spark, base_dir, out, int(argv[3]) if len(argv) > 3 else None))
     else:
         module, _, name = job.rpartition(".")
         fn = getattr(importlib.import_module(f"logtable.plans.{module}"), name)

@@ -12,7 +12,8 @@ write what a production run needs beside the result:
 * ``resume_word_counts`` / ``resume_balances``: incremental runs over
   versioned state. Each run reads the last committed state and the log
   positions it covers, processes only records past them, and commits the
-  merged state together with the new positions as the next version.
+  merged state together with the new positions as the next version. A version
+  number may be given, so that a scheduler cannot run the same step twice.
 * ``merge_profiles``: applies new profile records to the saved profile table
   and commits the result as the next version.
 """
@@ -111,7 +112,7 @@ def _before(records: DataFrame, positions: DataFrame) -> DataFrame:
         F.col("record_offset") < F.col("next_offset")).drop("next_offset")
 
 
-def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, version: int,
+def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, version: int | None = None,
                        group_id: str = "word-agg") -> str:
     """Add the lines past the committed positions to the saved counts; commit
     the merged counts with the new positions as ``version``.
@@ -137,7 +138,7 @@ def resume_word_counts(spark: SparkSession, base_dir: str, state_dir: str, versi
     return commit_version(state_dir, version, merged, ends)
 
 
-def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version: int,
+def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version: int | None = None,
                     group_id: str = "balance-agg") -> str:
     """Add the transactions past the committed positions to the saved balances;
     commit the merged balances with the new positions as ``version``.
@@ -173,7 +174,7 @@ def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version:
     return commit_version(state_dir, version, merged, ends, seen)
 
 
-def merge_profiles(spark: SparkSession, base_dir: str, table_dir: str, version: int) -> str:
+def merge_profiles(spark: SparkSession, base_dir: str, table_dir: str, version: int | None = None) -> str:
     """Apply the profile records past the committed positions to the saved
     profile table (upserts and deletes) and commit it as ``version``."""
     saved, last = read_state(spark, table_dir, PROFILES_SCHEMA)

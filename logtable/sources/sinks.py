@@ -57,16 +57,19 @@ def read_positions(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(POSITIONS_SCHEMA).parquet(f"{root}/version={version}/positions")
 
 
-def commit_version(root: str, version: int, state: DataFrame,
+def commit_version(root: str, version: int | None, state: DataFrame,
                    positions: DataFrame | None = None, seen: DataFrame | None = None) -> str:
     """Write ``state`` (with the log ``positions`` it covers and the producer
-    sequences ``seen`` in them) as ``version``.
+    sequences ``seen`` in them) as ``version``, by default the next one.
 
     The state is written last and makes the version count as committed; what a
     stopped run left before that is replaced. A committed version is never
     overwritten.
     """
-    if (latest_version(state.sparkSession, root) or 0) >= version:
+    last = latest_version(state.sparkSession, root) or 0
+    if version is None:
+        version = last + 1
+    if last >= version:
         raise ValueError(f"version {version} is not newer than the last one committed in {root}")
     folder = f"{root}/version={version}"
     if positions is not None:

@@ -82,10 +82,15 @@ def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
     def enrich(purchases: DataFrame, batch_id: int) -> None:
         session = purchases.sparkSession
         profiles = session.read.schema(RECORD_SCHEMA).parquet(staged)
-        keys = purchases.select("key").distinct()
-        relevant = profiles.join(keys, "key", "left_semi")
-        out = batch.enrich_asof(purchases, relevant).select(*OUTPUT_COLUMNS)
-        _write_both(out, run_dir, batch_id)
+        # Needed for its keys and for its rows, but read from the log once.
+        purchases.persist()
+        try:
+            keys = purchases.select("key").distinct()
+            relevant = profiles.join(keys, "key", "left_semi")
+            out = batch.enrich_asof(purchases, relevant).select(*OUTPUT_COLUMNS)
+            _write_both(out, run_dir, batch_id)
+        finally:
+            purchases.unpersist()
 
     return (_purchase_stream(spark, base_dir, max_files_per_trigger, source).writeStream
             .option("checkpointLocation", f"{run_dir}/purchase-checkpoint")

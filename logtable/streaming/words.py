@@ -7,28 +7,22 @@ mode) to its own ``batch_id`` folder; reading the folders back as a table
 gives the counts. A stop and restart resumes from the checkpoint.
 
 The per-record changelog (``word_count_stream_changelog``) emits every word
-occurrence with the word's running count instead, keeping the counts in state
-per bucket of words.
+occurrence with the word's running count instead. Each micro-batch runs the same
+two-level scan as the batch job, started from the counts of the batches before.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtable.functions import explode_words
+from logtable.operators.scan import running_aggregates, time_bucket
 from logtable.streaming.runtime import (
     batch_writer,
     latest_by_batch,
     new_run_dir,
     read_batches,
-    read_output,
     run_to_end,
     stream_table,
 )
@@ -77,61 +71,84 @@ def word_count_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
 
 # --- per-record changelog ---------------------------------------------------
 
-# Python state functions travel to the executors by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+CHANGELOG_SCHEMA = "topic_partition int, record_offset long, pos int, word string, count long"
+TOTALS_SCHEMA = "word string, count long, batch_id long"
 
-# Hash buckets of words; each bucket is one state row holding its words' counts.
-WORD_BUCKETS = 256
+# Every so many micro-batches the totals of all words are written, else only
+# those that changed, so a batch reads at most this many folders of totals.
+FULL_TOTALS_EVERY = 20
 
-CHANGELOG_SCHEMA = "topic_partition int, record_offset long, pos int, word string, count long"
-WORD_STATE_SCHEMA = "words array<string>, counts array<long>"
-_ORDER = ["_ts_ms", "topic_partition", "record_offset", "pos"]
+# A time bucket before any record's.
+_BEFORE_ALL = -(1 << 62)
 
 
-def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """For a bucket of words: each occurrence in log order with the word's
-    count after it, continuing from the counts kept in state."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(_ORDER)
-    known = dict(zip(*state.get)) if state.exists else {}
-    base = rows["word"].map(known).fillna(0).astype("int64")
-    rows["count"] = base + rows.groupby("word").cumcount() + 1
-    yield rows[["topic_partition", "record_offset", "pos", "word", "count"]]
-    last = rows.groupby("word")["count"].max()
-    known.update({w: int(c) for w, c in last.items()})
-    state.update((list(known.keys()), list(known.values())))
+def _totals_before(spark: SparkSession, run_dir: str, batch_id: int) -> DataFrame:
+    """word, count after all micro-batches before ``batch_id`` (counts only grow)."""
+    full = (batch_id - 1) // FULL_TOTALS_EVERY * FULL_TOTALS_EVERY
+    totals = read_batches(spark, f"{run_dir}/totals", TOTALS_SCHEMA) \
+        .where(F.col("batch_id").between(full, batch_id - 1))
+    return totals.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
-                         max_files_per_trigger: int | None = None, buckets: int = WORD_BUCKETS,
-                         source: DataFrame | None = None):
-    """Start (or resume) the per-record changelog: appended to ``run_dir/changelog``.
+                         max_files_per_trigger: int | None = None,
+                         source: DataFrame | None = None, trigger: dict | None = None):
+    """Start (or resume) the per-record changelog, written per batch below ``run_dir/changelog``.
 
     Every word occurrence gets the word's running count right after it, the
     rows a reader replays to rebuild the counts. Log order is restored within
-    each micro-batch; micro-batches follow the log.
+    each micro-batch; micro-batches follow the log. ``source`` replaces the
+    file stream and ``trigger`` the one-time run, for example
+    ``{"processingTime": "1 minute"}``.
     """
     lines = (source if source is not None else
              stream_table(spark, base_dir, "line_records", max_files_per_trigger)) \
         .dropDuplicates(["topic_partition", "record_offset"]) \
         .where(F.col("value").isNotNull())
-    occurrences = explode_words(lines, "value", ["topic_partition", "record_offset", "record_ts"])
-    keyed = occurrences.select(
-        "topic_partition", "record_offset", F.col("pos").cast("int").alias("pos"), "word",
-        F.unix_millis("record_ts").alias("_ts_ms"),
-        F.pmod(F.hash("word"), F.lit(buckets)).alias("_bucket"))
-    changelog = keyed.groupBy("_bucket").applyInPandasWithState(
-        _running_counts, CHANGELOG_SCHEMA, WORD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (changelog.writeStream.outputMode("append").format("parquet")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        occurrences = explode_words(batch, "value", ["topic_partition", "record_offset", "record_ts"]) \
+            .select("topic_partition", "record_offset", "record_ts", F.col("pos").cast("int").alias("pos"),
+                    "word", F.lit(1).cast("long").alias("n"), F.lit(True).alias("fresh"))
+        # A word's earlier count is the first row of its scan.
+        known = _totals_before(session, run_dir, batch_id)
+        rows = occurrences.unionByName(
+            known.select("word", F.col("count").alias("n"), F.lit(False).alias("fresh")), allowMissingColumns=True)
+        bucket = F.when(F.col("fresh"), time_bucket("record_ts")).otherwise(F.lit(_BEFORE_ALL))
+        counted = running_aggregates(
+            rows, ["word"], ["fresh", "record_ts", "topic_partition", "record_offset", "pos"], bucket,
+            {"count": ("sum", F.col("n"))})
+        batch_writer(f"{run_dir}/changelog")(
+            counted.where("fresh").select("topic_partition", "record_offset", "pos", "word", "count"), batch_id)
+
+        written = session.read.schema(CHANGELOG_SCHEMA).parquet(f"{run_dir}/changelog/batch_id={batch_id}")
+        totals = written.select("word", "count")
+        if batch_id % FULL_TOTALS_EVERY == 0:
+            totals = totals.unionByName(known)
+        batch_writer(f"{run_dir}/totals")(totals.groupBy("word").agg(F.max("count").alias("count")), batch_id)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{run_dir}/changelog-checkpoint")
-            .option("path", f"{run_dir}/changelog")
-            .trigger(availableNow=True)
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 
+def read_word_changelog(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The published changelog: topic_partition, record_offset, pos, word, count."""
+    return read_batches(spark, f"{run_dir}/changelog", f"{CHANGELOG_SCHEMA}, batch_id long").drop("batch_id")
+
+
 def word_count_stream_changelog(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-record changelog stream over everything available and return it."""
     run_dir = new_run_dir(spark, "word_count_stream_changelog", work_dir)
     run_to_end(start_word_changelog(spark, base_dir, run_dir, max_files_per_trigger))
-    return read_output(spark, f"{run_dir}/changelog", CHANGELOG_SCHEMA)
+    return read_word_changelog(spark, run_dir)

@@ -70,9 +70,11 @@ def test_incremental_profiles(spark, sf001, tmp_path):
     part = str(tmp_path / "part")
     copy_prefix(spark, sf001, part, "profile_records", 0.4)
     table = str(tmp_path / "profiles")
-    jobs.merge_profiles(spark, part, table, 1)
-    jobs.merge_profiles(spark, sf001, table, 2)
-    merged, _ = read_state(spark, table, jobs.PROFILES_SCHEMA)
+    jobs.merge_profiles(spark, part, table)
+    jobs.merge_profiles(spark, sf001, table)
+    jobs.merge_profiles(spark, sf001, table)
+    merged, version = read_state(spark, table, jobs.PROFILES_SCHEMA)
+    assert version == 3
     same(merged, enrichment.profile_table(spark, sf001))
 
 

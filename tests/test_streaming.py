@@ -176,15 +176,17 @@ def test_purchase_enrichment_replay_stream(spark, sliced, sf001):
     same(got, want)
 
 
-def test_word_changelog_stream_across_restart(spark, sf001, tmp_path):
+def test_word_changelog_stream_across_restart(spark, sf001, tmp_path, monkeypatch):
+    """Counts go on over restarts, a replayed batch, and full and partial totals."""
+    monkeypatch.setattr(swords, "FULL_TOTALS_EVERY", 2)
     src = str(tmp_path / "src")
-    write_slices(spark, sf001, src, "line_records", 3, upto=1)
+    write_slices(spark, sf001, src, "line_records", 5, upto=2)
     run = str(tmp_path / "run")
     run_to_end(swords.start_word_changelog(spark, src, run, max_files_per_trigger=1))
-    write_slices(spark, sf001, src, "line_records", 3)
+    drop_last_commit(run, "changelog-checkpoint")
+    write_slices(spark, sf001, src, "line_records", 5)
     run_to_end(swords.start_word_changelog(spark, src, run, max_files_per_trigger=1))
-    got = spark.read.schema(swords.CHANGELOG_SCHEMA).parquet(f"{run}/changelog")
-    same(got, words.word_count_changelog(spark, sf001))
+    same(swords.read_word_changelog(spark, run), words.word_count_changelog(spark, sf001))
 
 
 def write_arrivals(spark, base, table, files, columns=""):
