@@ -1,166 +1,104 @@
 """Favourite-colour counts kept current as votes stream in.
 
-Two chained streaming queries, joined by a staged output:
-
-1. ``stage``: votes are parsed and accepted, and keyed state per user keeps
-   each user's colour. Every accepted vote is appended to the staged
-   user-colour changelog with the colour it replaces (``old``). Reading the
-   staged log as a table gives the user-colour table.
-2. ``count``: the staged changelog is read as a stream and turned into signed
-   rows (leave ``old``: -1, enter ``colour``: +1, same colour: 0);
-   ``groupBy(colour).sum(weight)`` keeps the counts, and each micro-batch
-   publishes the colours it changed to its own ``batch_id`` folder.
-
-Spark cannot retract from an aggregation chained after another aggregation
-in update mode, hence the keyed state and the staged log between the two.
-The user state is grouped into hash buckets of users so that one call of the
-state function handles many users with pandas.
+Each micro-batch publishes two outputs in its own ``batch_id`` folder:
+
+1. ``user_colours``: the users who voted, with their latest colour, the colour
+   it replaces (``old``) and the colours they voted in the batch (``voted``).
+   Read as a table, this is the staged user-colour table.
+2. ``counts``: the colours touched, with their counts. A user who changed
+   leaves ``old`` (-1) and enters the new colour (+1); a colour that was only
+   voted in passing is listed without moving a count.
+
+A batch needs a user's latest vote and set of colours only, which exported
+copies do not change, and which combine before the shuffle, so busy users and
+colours never pile up in one task.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtable.functions import DEFAULT_COLOURS, parse_vote
+from logtable.sources.logs import LOG_ORDER
 from logtable.streaming.runtime import (
     batch_writer,
+    is_full_batch,
     latest_by_batch,
     new_run_dir,
     read_batches,
-    read_output,
     run_to_end,
     stream_table,
+    table_before,
 )
 
-# Python state functions travel to the executors by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+USERS_SCHEMA = ("user string, record_ts timestamp, topic_partition int, record_offset long, "
+                "colour string, old string, voted array<string>")
+COUNTS_SCHEMA = "colour string, count long, batch_id long"
 
-# Hash buckets of users; each bucket is one state row.
-USER_BUCKETS = 256
 
-STAGED_SCHEMA = ("topic_partition int, record_offset long, record_ts timestamp, user string, "
-                 "colour string, old string")
-USER_STATE_SCHEMA = ("users array<string>, colours array<string>, ts_ms array<long>, "
-                     "parts array<int>, offs array<long>")
-_ORDER = ["_ts_ms", "topic_partition", "record_offset"]
+def _latest_vote() -> Column:
+    """A group's latest vote: its place in the log, then its colour."""
+    return F.max(F.struct(*LOG_ORDER, "colour"))
 
 
-def _track_user_colours(key: tuple, chunks: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """For a bucket of users: emit each new accepted vote with the user's
-    previous colour, in log order, and remember each user's latest vote.
+def start_colour_counts(spark: SparkSession, base_dir: str, run_dir: str,
+                        max_files_per_trigger: int | None = None,
+                        colours: tuple[str, ...] = DEFAULT_COLOURS,
+                        source: DataFrame | None = None, trigger: dict | None = None):
+    """Start (or resume) the colour counts; outputs are written below ``run_dir``.
 
-    A vote at or before the user's remembered position (an older vote that was
-    read late, an exported copy, or a replay) replaces its own colour: it moves
-    no count, but its colour is then known to have been voted.
-    """
-    rows = pd.concat(list(chunks), ignore_index=True) \
-        .drop_duplicates(["topic_partition", "record_offset"]).sort_values(_ORDER)
-    if state.exists:
-        users, colours, ts_ms, parts, offs = state.get
-        known = pd.DataFrame({"user": users, "k_colour": colours, "k_ts": ts_ms,
-                              "k_part": parts, "k_off": offs})
-    else:
-        known = pd.DataFrame({"user": pd.Series(dtype="object"),
-                              "k_colour": pd.Series(dtype="object"),
-                              "k_ts": pd.Series(dtype="int64"), "k_part": pd.Series(dtype="int64"),
-                              "k_off": pd.Series(dtype="int64")})
-    m = rows.merge(known, on="user", how="left")
-    newer = m["k_ts"].isna() | (m["_ts_ms"] > m["k_ts"]) | (
-        (m["_ts_ms"] == m["k_ts"]) & ((m["topic_partition"] > m["k_part"]) | (
-            (m["topic_partition"] == m["k_part"]) & (m["record_offset"] > m["k_off"]))))
-    older = m[~newer]
-    m = m[newer].sort_values(_ORDER)
-    m["old"] = m.groupby("user")["colour"].shift(1)
-    first_in_batch = m["old"].isna() & ~m.duplicated("user")
-    m.loc[first_in_batch, "old"] = m.loc[first_in_batch, "k_colour"]
-    columns = ["topic_partition", "record_offset", "record_ts", "user", "colour", "old"]
-    yield m[columns]
-    if len(older):
-        yield older.assign(old=older["colour"])[columns]
-    last = m.drop_duplicates("user", keep="last")[["user", "colour", "_ts_ms", "topic_partition",
-                                                  "record_offset"]]
-    last.columns = ["user", "k_colour", "k_ts", "k_part", "k_off"]
-    merged = pd.concat([known[~known["user"].isin(last["user"])], last], ignore_index=True)
-    state.update((merged["user"].tolist(), merged["k_colour"].tolist(),
-                  merged["k_ts"].astype("int64").tolist(), merged["k_part"].astype("int32").tolist(),
-                  merged["k_off"].astype("int64").tolist()))
-
-
-def start_stage(spark: SparkSession, base_dir: str, run_dir: str,
-                max_files_per_trigger: int | None = None,
-                colours: tuple[str, ...] = DEFAULT_COLOURS, buckets: int = USER_BUCKETS,
-                source: DataFrame | None = None):
-    """Start (or resume) the staging query: accepted votes with the colour they replace.
-
-    ``source`` replaces the file stream under ``base_dir`` (for example a
-    Kafka topic in the record layout).
+    ``source`` replaces the file stream under ``base_dir`` (for example a Kafka
+    topic in the record layout) and ``trigger`` the one-time run, for example
+    ``{"processingTime": "10 seconds"}``.
     """
-    votes = source if source is not None else \
+    log = source if source is not None else \
         stream_table(spark, base_dir, "vote_records", max_files_per_trigger)
-    parsed = votes.select("topic_partition", "record_offset", "record_ts",
-                          parse_vote(F.col("value"), colours).alias("v"))
-    accepted = parsed.where(F.col("v.reason").isNull()).select(
-        "topic_partition", "record_offset", "record_ts", F.col("v.user").alias("user"),
-        F.col("v.colour").alias("colour"), F.unix_millis("record_ts").alias("_ts_ms"),
-        F.pmod(F.hash("v.user"), F.lit(buckets)).alias("_bucket"))
-    staged = accepted.groupBy("_bucket").applyInPandasWithState(
-        _track_user_colours, STAGED_SCHEMA, USER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (staged.writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", f"{run_dir}/stage-checkpoint")
-            .option("path", f"{run_dir}/user_colours")
-            .trigger(availableNow=True)
-            .start())
-
-
-def start_count(spark: SparkSession, run_dir: str, max_files_per_trigger: int | None = None):
-    """Start (or resume) the counting query over the staged changelog."""
-    reader = spark.readStream.schema(STAGED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    staged = reader.parquet(f"{run_dir}/user_colours")
-    old, new = F.col("old"), F.col("colour")
-    signed = F.filter(F.array(
-        F.when(old.isNotNull() & (old != new),
-               F.struct(old.alias("colour"), F.lit(-1).alias("weight"))),
-        F.struct(new.alias("colour"),
-                 F.when(old == new, F.lit(0)).otherwise(F.lit(1)).alias("weight"))),
-        lambda r: r.isNotNull())
-    counts = staged.select(F.inline(signed)).groupBy("colour").agg(
-        F.sum("weight").cast("long").alias("count"))
-    return (counts.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run_dir}/count-checkpoint")
-            .foreachBatch(batch_writer(f"{run_dir}/counts"))
-            .trigger(availableNow=True)
+    votes = log.select(*LOG_ORDER, parse_vote(F.col("value"), colours).alias("v")) \
+        .where(F.col("v.reason").isNull()).select(*LOG_ORDER, "v.user", "v.colour")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = table_before(session, f"{run_dir}/user_colours", USERS_SCHEMA, batch_id) \
+            .groupBy("user").agg(_latest_vote().alias("before"))
+        voted = batch.groupBy("user").agg(_latest_vote().alias("latest"), F.collect_set("colour").alias("voted"))
+        users = voted.join(known, "user", "full" if is_full_batch(batch_id) else "left").select(
+            "user", F.greatest("latest", "before").alias("now"), F.col("before.colour").alias("old"), "voted")
+        batch_writer(f"{run_dir}/user_colours")(users.select("user", "now.*", "old", "voted"), batch_id)
+
+        staged = session.read.schema(USERS_SCHEMA).parquet(f"{run_dir}/user_colours/batch_id={batch_id}")
+        touched = staged.select(F.col("colour").alias("now"), "old",
+                                F.explode(F.array_union("voted", F.array("old"))).alias("colour"))
+        weight = F.col("colour").eqNullSafe(F.col("now")).cast("long") \
+            - F.col("colour").eqNullSafe(F.col("old")).cast("long")
+        moved = touched.where(F.col("colour").isNotNull()).groupBy("colour").agg(F.sum(weight).alias("moved"))
+        before = latest_by_batch(read_batches(session, f"{run_dir}/counts", COUNTS_SCHEMA)
+                                 .where(F.col("batch_id") < batch_id), ["colour"], ["count"])
+        counts = moved.join(before, "colour", "left").select(
+            "colour", (F.coalesce("count", F.lit(0)) + F.col("moved")).alias("count"))
+        batch_writer(f"{run_dir}/counts")(counts, batch_id)
+
+    return (votes.writeStream.foreachBatch(publish)
+            .option("checkpointLocation", f"{run_dir}/checkpoint")
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 
 def read_colour_counts(spark: SparkSession, run_dir: str) -> DataFrame:
     """The published colour counts: colour, count."""
-    changelog = read_batches(spark, f"{run_dir}/counts", "colour string, count long, batch_id long")
-    return latest_by_batch(changelog, ["colour"], ["count"])
+    return latest_by_batch(read_batches(spark, f"{run_dir}/counts", COUNTS_SCHEMA), ["colour"], ["count"])
 
 
 def read_user_colours(spark: SparkSession, run_dir: str) -> DataFrame:
     """The staged user-colour table: user, colour, updated_ts."""
-    staged = read_output(spark, f"{run_dir}/user_colours", STAGED_SCHEMA)
-    latest = staged.groupBy("user").agg(F.max_by(F.struct("colour", "record_ts"), F.struct(
-        "record_ts", "topic_partition", "record_offset")).alias("l"))
-    return latest.select("user", F.col("l.colour").alias("colour"),
-                         F.col("l.record_ts").alias("updated_ts"))
+    staged = read_batches(spark, f"{run_dir}/user_colours", f"{USERS_SCHEMA}, batch_id long")
+    latest = staged.groupBy("user").agg(_latest_vote().alias("l"))
+    return latest.select("user", F.col("l.colour").alias("colour"), F.col("l.record_ts").alias("updated_ts"))
 
 
 def favourite_colour_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run both queries over everything available and return the colour counts."""
+    """Run the stream over everything available and return the colour counts."""
     run_dir = new_run_dir(spark, "favourite_colour_stream", work_dir)
-    run_to_end(start_stage(spark, base_dir, run_dir, max_files_per_trigger))
-    run_to_end(start_count(spark, run_dir))
+    run_to_end(start_colour_counts(spark, base_dir, run_dir, max_files_per_trigger))
     return read_colour_counts(spark, run_dir)

@@ -26,6 +26,11 @@ from logtable.session import checkpoint_root
 from logtable.sources.logs import TABLE_SCHEMAS, table_path
 
 
+# Tables kept by micro-batches are written in full every so many batches, so that
+# a batch reads at most this many folders to know the table before it.
+FULL_TABLE_EVERY = 20
+
+
 def new_run_dir(spark: SparkSession, job: str, work_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job`` (below ``work_dir`` or the checkpoint root)."""
     root = work_dir or checkpoint_root(spark)
@@ -71,12 +76,16 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The files a streaming file sink appended under ``path`` (empty before the first)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def is_full_batch(batch_id: int) -> bool:
+    """Whether a micro-batch writes the whole of its table, not only the rows it changed."""
+    return batch_id % FULL_TABLE_EVERY == 0
+
+
+def table_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that make up a table before ``batch_id``: its last full batch and those after it."""
+    full = (batch_id - 1) // FULL_TABLE_EVERY * FULL_TABLE_EVERY
+    return read_batches(spark, path, f"{schema}, batch_id long") \
+        .where(F.col("batch_id").between(full, batch_id - 1)).drop("batch_id")
 
 
 def latest_by_batch(changelog: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -20,11 +20,13 @@ from logtable.functions import explode_words
 from logtable.operators.scan import running_aggregates, time_bucket
 from logtable.streaming.runtime import (
     batch_writer,
+    is_full_batch,
     latest_by_batch,
     new_run_dir,
     read_batches,
     run_to_end,
     stream_table,
+    table_before,
 )
 
 
@@ -72,24 +74,12 @@ def word_count_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
 # --- per-record changelog ---------------------------------------------------
 
 CHANGELOG_SCHEMA = "topic_partition int, record_offset long, pos int, word string, count long"
-TOTALS_SCHEMA = "word string, count long, batch_id long"
-
-# Every so many micro-batches the totals of all words are written, else only
-# those that changed, so a batch reads at most this many folders of totals.
-FULL_TOTALS_EVERY = 20
+TOTALS_SCHEMA = "word string, count long"
 
 # A time bucket before any record's.
 _BEFORE_ALL = -(1 << 62)
 
 
-def _totals_before(spark: SparkSession, run_dir: str, batch_id: int) -> DataFrame:
-    """word, count after all micro-batches before ``batch_id`` (counts only grow)."""
-    full = (batch_id - 1) // FULL_TOTALS_EVERY * FULL_TOTALS_EVERY
-    totals = read_batches(spark, f"{run_dir}/totals", TOTALS_SCHEMA) \
-        .where(F.col("batch_id").between(full, batch_id - 1))
-    return totals.groupBy("word").agg(F.max("count").alias("count"))
-
-
 def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
                          max_files_per_trigger: int | None = None,
                          source: DataFrame | None = None, trigger: dict | None = None):
@@ -112,7 +102,8 @@ def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
             .select("topic_partition", "record_offset", "record_ts", F.col("pos").cast("int").alias("pos"),
                     "word", F.lit(1).cast("long").alias("n"), F.lit(True).alias("fresh"))
         # A word's earlier count is the first row of its scan.
-        known = _totals_before(session, run_dir, batch_id)
+        known = table_before(session, f"{run_dir}/totals", TOTALS_SCHEMA, batch_id) \
+            .groupBy("word").agg(F.max("count").alias("count"))
         rows = occurrences.unionByName(
             known.select("word", F.col("count").alias("n"), F.lit(False).alias("fresh")), allowMissingColumns=True)
         bucket = F.when(F.col("fresh"), time_bucket("record_ts")).otherwise(F.lit(_BEFORE_ALL))
@@ -124,7 +115,7 @@ def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
 
         written = session.read.schema(CHANGELOG_SCHEMA).parquet(f"{run_dir}/changelog/batch_id={batch_id}")
         totals = written.select("word", "count")
-        if batch_id % FULL_TOTALS_EVERY == 0:
+        if is_full_batch(batch_id):
             totals = totals.unionByName(known)
         batch_writer(f"{run_dir}/totals")(totals.groupBy("word").agg(F.max("count").alias("count")), batch_id)
 

@@ -17,6 +17,7 @@ from logtable.sources.logs import LOG_ORDER, read_table, table_path
 from logtable.streaming import balances as sbal
 from logtable.streaming import colours as scol
 from logtable.streaming import purchases as spur
+from logtable.streaming import runtime
 from logtable.streaming import words as swords
 from logtable.streaming.runtime import run_to_end
 
@@ -88,15 +89,15 @@ def test_word_count_stream(spark, sliced, sf001):
          words.word_count(spark, sf001))
 
 
-def test_favourite_colour_restart(spark, sf001, tmp_path):
+def test_favourite_colour_restart_and_replay(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "FULL_TABLE_EVERY", 2)
     src = str(tmp_path / "src")
-    write_slices(spark, sf001, src, "vote_records", 3, upto=1)
+    write_slices(spark, sf001, src, "vote_records", 5, upto=2)
     run = str(tmp_path / "run")
-    run_to_end(scol.start_stage(spark, src, run, max_files_per_trigger=1))
-    run_to_end(scol.start_count(spark, run))
-    write_slices(spark, sf001, src, "vote_records", 3)
-    run_to_end(scol.start_stage(spark, src, run, max_files_per_trigger=1))
-    run_to_end(scol.start_count(spark, run))
+    run_to_end(scol.start_colour_counts(spark, src, run, max_files_per_trigger=1))
+    drop_last_commit(run)
+    write_slices(spark, sf001, src, "vote_records", 5)
+    run_to_end(scol.start_colour_counts(spark, src, run, max_files_per_trigger=1))
     same(scol.read_colour_counts(spark, run), colours.favourite_colour(spark, sf001))
     same(scol.read_user_colours(spark, run), colours.user_colours(spark, sf001))
 
@@ -178,7 +179,7 @@ def test_purchase_enrichment_replay_stream(spark, sliced, sf001):
 
 def test_word_changelog_stream_across_restart(spark, sf001, tmp_path, monkeypatch):
     """Counts go on over restarts, a replayed batch, and full and partial totals."""
-    monkeypatch.setattr(swords, "FULL_TOTALS_EVERY", 2)
+    monkeypatch.setattr(runtime, "FULL_TABLE_EVERY", 2)
     src = str(tmp_path / "src")
     write_slices(spark, sf001, src, "line_records", 5, upto=2)
     run = str(tmp_path / "run")
