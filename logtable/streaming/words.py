@@ -32,7 +32,8 @@ from logtable.streaming.runtime import (
 
 def start_word_count(spark: SparkSession, base_dir: str, run_dir: str,
                      max_files_per_trigger: int | None = None,
-                     dedupe_delay: str | None = None, source: DataFrame | None = None):
+                     dedupe_delay: str | None = None, source: DataFrame | None = None,
+                     trigger: dict | None = None):
     """Start (or resume) the word-count stream; returns the running query.
 
     ``dedupe_delay`` bounds the copy-removal state by a watermark on
@@ -53,7 +54,7 @@ def start_word_count(spark: SparkSession, base_dir: str, run_dir: str,
     return (counts.writeStream.outputMode("update")
             .option("checkpointLocation", f"{run_dir}/checkpoint")
             .foreachBatch(batch_writer(f"{run_dir}/changelog"))
-            .trigger(availableNow=True)
+            .trigger(**trigger or {"availableNow": True})
             .start())
 
 

@@ -247,3 +247,19 @@ def test_redeliveries_across_distant_partitions(spark, tmp_path):
     got = sbal.transaction_dedupe_stream(spark, base, max_files_per_trigger=1).collect()
     assert sorted((r.topic_partition, r.record_offset) for r in got) == [
         (0, 10), (0, 12), (0, 13), (0, 14), (1, 7), (1, 8), (1, 9), (2, 1), (2, 2), (2, 3)]
+
+
+def test_stream_keeps_running_between_arrivals(spark, tmp_path):
+    """One started query counts a file that is there and one that arrives later."""
+    base, run = str(tmp_path / "log"), str(tmp_path / "run")
+    first, second = ([("text-lines", 0, i, T0, None, line)] for i, line in enumerate(["sun moon", "moon"]))
+    write_arrivals(spark, base, "line_records", [first])
+    query = swords.start_word_count(spark, base, run, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert {r.word: r["count"] for r in swords.read_word_counts(spark, run).collect()} == {"sun": 1, "moon": 1}
+        write_arrivals(spark, base, "line_records", [[], second])
+        query.processAllAvailable()
+        assert {r.word: r["count"] for r in swords.read_word_counts(spark, run).collect()} == {"sun": 1, "moon": 2}
+    finally:
+        query.stop()
