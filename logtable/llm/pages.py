@@ -1,10 +1,12 @@
 """Main text of web pages, from parser events and text-to-tag ratios.
 
 The page is read as a stream of events into lines: the text between two block
-tags. Parts that say what they are (menus, footers, forms, adverts, comments)
-are left out as they come. For the other lines the ratio of text to tags is
-smoothed with a Gaussian; lines above the threshold form the content clusters,
-and the element that holds them is the article.
+tags. Elements that never hold an article (menus, footers, forms) are left out
+as they come. For the other lines the ratio of text to tags is smoothed with a
+Gaussian; lines above the threshold form the content clusters, and the element
+that holds them is the article. A class or id such as "sidebar" or "ad" rules an
+element out only if the page's content lies elsewhere, as layout classes
+("has-sidebar", "overflow-hidden") use the same words.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,27 +40,51 @@ MARKS = frozenset(
     " newsletter notice notification pager pagination popup promo promoted promotion related replies reply respond"
     " search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Of these, parts that are often longer than the article they follow.
+FOLLOWING = frozenset("comment comments disqus related replies reply respond".split())
 HOLDERS = frozenset("article main section div td body".split())
 #: An opening tag of the left set closes an open paragraph or item of the same kind.
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option p".split())
 
 
+class Line(NamedTuple):
+    """Text between two block tags, the tags before it, and the holders and marked classes or ids around it.
+
+    For a line of the page's title, ``title`` is the article or main element around it, or -1.
+    """
+
+    text: str
+    tags: int
+    holders: tuple[int, ...]
+    marks: frozenset[str]
+    title: int | None
+
+
+def words_of(name: str) -> set[str]:
+    """The lower-case words of a class, id or role."""
+    return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
 class PageLines(HTMLParser):
-    """Collects (text, number of tags, holders) for every line of a page outside of the parts left out."""
+    """Collects the lines of a page outside of the elements that never hold article text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.lines: list[Line] = []
+        self.open: list[tuple[str, bool, frozenset[str]]] = []
         self.holders: list[int] = []
         self.names: list[str] = []
         self.text: list[str] = []
-        self.tags = self.dropped = 0
+        self.tags = self.dropped = self.titles = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(self.holders)))
+            marks = self.open[-1][2] if self.open else frozenset()
+            title = None
+            if self.titles:
+                title = max((h for h in self.holders if self.names[h] in ("article", "main")), default=-1)
+            self.lines.append(Line(text, self.tags, tuple(self.holders), marks, title))
             self.tags = 0
         self.text.clear()
 
@@ -69,16 +96,19 @@ class PageLines(HTMLParser):
             return
         if tag in CLOSED_BY_SAME and self.open and self.open[-1][0] == tag:
             self._close()
-        drop = tag in DROPPED or tag not in ("html", "body", "article", "main") and any(
-            name in ("hidden", "aria-hidden")
-            and value != "false"
-            or name in ("class", "id", "role")
-            and not MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value or "").lower()))
-            for name, value in attrs
-        )
-        drop |= tag == "article" and any(n == "class" and "comment" in (v or "").lower() for n, v in attrs)
-        self.open.append((tag, drop))
+        marks = self.open[-1][2] if self.open else frozenset()
+        drop = tag in DROPPED
+        if tag not in ("html", "body", "main"):
+            known = FOLLOWING if tag == "article" else MARKS
+            for name, value in attrs:
+                if name in ("class", "id"):
+                    marks |= {x for x in (value or "").split() if not known.isdisjoint(words_of(x))}
+                elif tag != "article":
+                    drop |= name in ("hidden", "aria-hidden") and value != "false"
+                    drop |= name == "role" and not MARKS.isdisjoint(words_of(value or ""))
+        self.open.append((tag, drop, marks))
         self.dropped += drop
+        self.titles += tag == "h1"
         if tag in HOLDERS:
             self.holders.append(len(self.names))
             self.names.append(tag)
@@ -89,14 +119,15 @@ class PageLines(HTMLParser):
             self.end_line()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         # An inline end tag does not reach out of the block it stands in.
-        if at is None or tag in INLINE and any(t not in INLINE for t, _ in self.open[at + 1 :]):
+        if at is None or tag in INLINE and any(t not in INLINE for t, _, _ in self.open[at + 1 :]):
             return
         while len(self.open) > at:
             self._close()
 
     def _close(self) -> None:
-        tag, drop = self.open.pop()
+        tag, drop, _ = self.open.pop()
         self.dropped -= drop
+        self.titles -= tag == "h1"
         if tag in HOLDERS:
             self.holders.pop()
 
@@ -113,6 +144,45 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return (full[0] / full[1])[reach : reach + len(values)]
 
 
+def content_sizes(lines: list[Line]) -> list[int]:
+    """The length of every line in a content cluster, and 0 for the others."""
+    sizes = np.array([len(x.text) for x in lines], float)
+    ratios = smooth(sizes / np.maximum(1, [x.tags for x in lines]))
+    return np.where(ratios >= min(ratios.std(), ratios.mean()), sizes, 0).astype(int).tolist()
+
+
+def without_marked(lines: list[Line]) -> list[Line]:
+    """Leave out marked elements, except where those of one class or id hold half of the content or more.
+
+    They never hold it if the page's title stands in an article beside them.
+    Comments and the like can be longer than the article: they must also hold the
+    title or, on a page without one, nine tenths of the content.
+    """
+    marks = {m: FOLLOWING.isdisjoint(words_of(m)) for x in lines for m in x.marks}
+    if not marks:
+        return lines
+    titles = [x for x in lines if x.title is not None]
+    around = {m: {h for x in lines if m in x.marks for h in x.holders} for m in marks}
+    beside = {
+        m
+        for m, layout in marks.items()
+        if titles and not any(m in x.marks or layout and (x.title == -1 or x.title in around[m]) for x in titles)
+    }
+    # A page made of marked parts only has its content in them.
+    lines = [x for x in lines if x.marks.isdisjoint(beside)] or lines
+    for layout in (False, True):
+        if not any(marks[m] == layout for x in lines for m in x.marks):
+            continue
+        sizes = content_sizes(lines)
+        weight: Counter[str] = Counter()
+        for line, size in zip(lines, sizes, strict=True):
+            weight.update(dict.fromkeys(line.marks, size))
+        least = (0.5 if layout or titles else 0.9) * sum(sizes)
+        small = {m for m in marks if marks[m] == layout and weight[m] < least}
+        lines = [x for x in lines if x.marks.isdisjoint(small)] or lines
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page: its lines in page order, joined by one space."""
     parser = PageLines()
@@ -121,20 +191,20 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in parser.lines], float)
-    ratios = smooth(sizes / np.maximum(1, [tags for _, tags, _ in parser.lines]))
-    content = ratios >= min(ratios.std(), ratios.mean())
+    lines = without_marked(parser.lines)
+    sizes = np.array(content_sizes(lines))
+    content = sizes > 0
     weight: Counter[int] = Counter()
-    for (_, _, holders), size, chosen in zip(parser.lines, sizes, content, strict=True):
+    for line, size, chosen in zip(lines, sizes, content, strict=True):
         if chosen:
-            weight.update(dict.fromkeys(holders, size))
+            weight.update(dict.fromkeys(line.holders, size))
     total = sizes[content].sum()
     named = [h for h in weight if parser.names[h] in ("article", "main") and 2 * weight[h] > total]
     within = named or [h for h in weight if weight[h] >= 0.9 * total]
     if within:
         article = max(within)  # the innermost, as holders are numbered in page order
-        return " ".join(text for text, _, holders in parser.lines if article in holders)
-    return " ".join(text for (text, _, _), chosen in zip(parser.lines, content, strict=True) if chosen)
+        return " ".join(x.text for x in lines if article in x.holders)
+    return " ".join(x.text for x, chosen in zip(lines, content, strict=True) if chosen)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -142,7 +212,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out, character references decoded, and white
-    space turned into single spaces; nothing is dropped by length. A null, empty
+    space turned into single spaces; nothing is dropped by length. An element that
+    only its class or id marks as such a part stays if it holds the page's content. A null, empty
     or textless page has an empty text. Other columns are ignored.
     """
 

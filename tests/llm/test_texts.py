@@ -15,7 +15,7 @@ from logtable.llm.chat import format_conversations, learned_text, read_turns
 from logtable.llm.decontamination import find_benchmark_items
 from logtable.llm.language_model import score_texts
 from logtable.llm.packing import pack_histogram, pack_pieces, token_pieces
-from logtable.llm.pages import extract_pages
+from logtable.llm.pages import extract_pages, main_text
 from logtable.llm.quality import score_quality
 from tests.llm.corpus import ODD, documents, prose
 
@@ -33,6 +33,15 @@ def test_page_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("only", 4), 5: ("", 0)}
 
 
+@pytest.mark.parametrize("wrapper", ["class='overflow-hidden'", "class='content has-sidebar'", "id=no-sidebar",
+                                     "class=comments-open"])
+def test_layout_class_around_the_article(wrapper):
+    story = f"Title {prose(1, 90)} {prose(2, 70)}"
+    page = (f"<body><div class=ad>{prose(3, 9)}</div><div {wrapper}><h1>Title</h1><p>{prose(1, 90)}<p>{prose(2, 70)}"
+            f"<div class=sidebar><p>{prose(4, 20)}</div></div><div id=comments><p>{prose(5, 400)}</div>")
+    assert main_text(page) == story
+
+
 def test_benchmark_items_in_documents(spark):
     items = [prose(100 + i, 20 + i) for i in range(12)]
     edited = items[5].split()
