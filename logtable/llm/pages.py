@@ -3,8 +3,8 @@
 The page is read as a stream of events into lines: the text between two block
 tags. Elements that never hold an article (menus, footers, forms) are left out
 as they come. For the other lines the ratio of text to tags is smoothed with a
-Gaussian; lines above the threshold form the content clusters, and the element
-that holds them is the article. A class or id such as "sidebar" or "ad" rules an
+Gaussian; lines above the threshold form the content clusters. All of them are
+kept, and so are the short lines in the elements that hold most of them. A class or id such as "sidebar" or "ad" rules an
 element out only if the page's content lies elsewhere, as layout classes
 ("has-sidebar", "overflow-hidden") use the same words.
 """
@@ -199,12 +199,18 @@ def main_text(html: str | None) -> str:
         if chosen:
             weight.update(dict.fromkeys(line.holders, size))
     total = sizes[content].sum()
-    named = [h for h in weight if parser.names[h] in ("article", "main") and 2 * weight[h] > total]
-    within = named or [h for h in weight if weight[h] >= 0.9 * total]
-    if within:
-        article = max(within)  # the innermost, as holders are numbered in page order
-        return " ".join(x.text for x in lines if article in x.holders)
-    return " ".join(x.text for x, chosen in zip(lines, content, strict=True) if chosen)
+    article: set[int] = set()
+    for name in ("article", "main"):
+        named = {h for h in weight if parser.names[h] == name}
+        held = sum(x for line, x in zip(lines, sizes, strict=True) if not named.isdisjoint(line.holders))
+        if not article and 2 * held > total:
+            article = named
+    # Holders are numbered in page order, so the last one is the innermost.
+    article = article or {max((h for h in weight if weight[h] >= 0.9 * total), default=-1)}
+    # Short lines count within the article only, content wherever it stands.
+    return " ".join(
+        x.text for x, chosen in zip(lines, content, strict=True) if chosen or not article.isdisjoint(x.holders)
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

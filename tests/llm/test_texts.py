@@ -42,6 +42,13 @@ def test_layout_class_around_the_article(wrapper):
     assert main_text(page) == story
 
 
+def test_content_in_several_elements():
+    intro, first, second = prose(1, 14), prose(2, 300), prose(3, 200)
+    assert main_text(f"<body><div><div>{intro}</div><div>{first}</div></div>") == f"{intro} {first}"
+    parts = f"<article><p>{first}<p>One.</article><article><p>{second}<p>Two.</article>"
+    assert main_text(f"<body><main>{parts}</main>") == f"{first} One. {second} Two."
+
+
 def test_benchmark_items_in_documents(spark):
     items = [prose(100 + i, 20 + i) for i in range(12)]
     edited = items[5].split()
