@@ -1,13 +1,16 @@
 """Document log-probabilities from a log-bilinear language model.
 
-The model predicts a token's class from the classes of the two tokens before
-it. Frequent words are classes of their own; all other words share classes by
-their last two bytes, and within such a class a word has its smoothed share of
-the corpus counts. It is trained by noise-contrastive estimation on every
-training token: each task runs over its own documents from a common start, and
-the parameters are averaged. As there are few classes, one batched matrix
-product per block of contexts gives the exact normaliser of every context, so
-scores are true log-probabilities.
+The model predicts a token from the two tokens before it. The vocabulary of
+words with vectors of their own grows with the square root of the training
+text; the rarer words share 64 forms by their last two bytes, and within a form
+a word has its smoothed share of the corpus counts. It is trained by
+noise-contrastive estimation on every training token: each task runs over its
+own documents from a common start, and the vectors are averaged, each by how
+often a task saw its word. Words lie in classes of like endings and frequency,
+about twice the root of the vocabulary in number; a word's context vectors are
+its own plus those of its class. The model first predicts the class and then the
+word within it, so both sums are short enough to be taken exactly, and scores
+are true log-probabilities.
 """
 
 from __future__ import annotations
@@ -24,10 +27,14 @@ from pyspark.sql import functions as F
 from logtable.llm.staging import Staging
 from logtable.llm.words import split_words, text_chunks
 
-WORD_CLASSES = 448
-FORM_CLASSES = 64
-CLASSES = WORD_CLASSES + FORM_CLASSES
+FORMS = 64
 DIMENSIONS = 24
+#: Words with vectors of their own, for each root of the number of training tokens.
+WORDS_PER_ROOT = 4
+#: Tokens that a task learns from, for each vector that it hands on.
+TOKENS_PER_VECTOR = 128
+LEAST_TASKS = 8
+BLOCK = 1024
 KNOWN_WORDS = 200_000
 NOISE = 64
 BATCH = 2048
@@ -49,7 +56,7 @@ def read_tokens(texts: pa.Array) -> Tokens:
     words = split_words(texts, lower=True)
     last = words.data[words.ends - 1].astype(np.int64) if len(words.ends) else np.zeros(0, np.int64)
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)] if len(last) else 0, 0)
-    forms = (last * 31 + before.astype(np.int64) * 17) % FORM_CLASSES
+    forms = (last * 31 + before.astype(np.int64) * 17) % FORMS
     at = words.first[1:]
     return Tokens(
         np.insert(words.hashes(), at, END_TOKEN), np.insert(forms, at, 0).astype(np.int64), np.diff(words.first) + 1
@@ -57,98 +64,139 @@ def read_tokens(texts: pa.Array) -> Tokens:
 
 
 class Vocabulary(NamedTuple):
-    """Counts of the most frequent words, sorted by hash, with the class of each."""
+    """Counts of the most frequent words, sorted by hash, with the number of each that has vectors, or -1.
+
+    The forms of all other words are numbered from ``own``.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    numbers: np.ndarray
+    own: int
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Class of every token, and its count; 0 for words that are not among the frequent ones."""
+        """Number of every token, and its count; 0 for words that are not among the frequent ones."""
         if not len(self.hashes):
-            return WORD_CLASSES + tokens.forms, np.zeros(len(tokens.hashes), np.int64)
+            return self.own + tokens.forms, np.zeros(len(tokens.hashes), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, tokens.hashes), len(self.hashes) - 1)
         known = self.hashes[at] == tokens.hashes
-        classes = np.where(known & (self.classes[at] >= 0), self.classes[at], WORD_CLASSES + tokens.forms)
-        return classes, np.where(known, self.counts[at], 0)
+        numbers = np.where(known & (self.numbers[at] >= 0), self.numbers[at], self.own + tokens.forms)
+        return numbers, np.where(known, self.counts[at], 0)
 
 
-def contexts(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two places before each token; before a text stands an end (class 0)."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    one, two = np.zeros_like(classes), np.zeros_like(classes)
-    one[1:], two[2:] = classes[:-1], classes[:-2]
+def contexts(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words one and two places before each token; before a text stands an end (number 0)."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    one, two = np.zeros_like(words), np.zeros_like(words)
+    one[1:], two[2:] = words[:-1], words[:-2]
     return np.where(place > 0, one, 0), np.where(place > 1, two, 0)
 
 
+NEAR, FAR, OUT = (slice(k * DIMENSIONS, (k + 1) * DIMENSIONS) for k in range(3))
+BIAS = 3 * DIMENSIONS
+
+
 class LogBilinear:
-    """Scores of class w after (one, two): (near[one] + far[two]) . out[w] + bias[w]."""
+    """Scores of word or class w after (one, two): (near[one] + far[two]) . out[w] + bias[w].
 
-    def __init__(self, near: np.ndarray, far: np.ndarray, out: np.ndarray, bias: np.ndarray) -> None:
-        self.near, self.far, self.out, self.bias = near, far, out, bias
+    Here near and far are sums over a word and its class.
 
-    @classmethod
-    def start(cls, noise: np.ndarray) -> LogBilinear:
-        """Small random vectors, and the log frequency of each class as its bias."""
-        rng = np.random.default_rng(11)
-        vectors = rng.normal(0, 0.1, (3, CLASSES, DIMENSIONS)).astype(np.float32)
-        return cls(*vectors, np.log(noise).astype(np.float32))
+    ``table`` has a row of near, far, out and bias for every word, and after them one for every class.
+    Class c holds the words from edges[c] to edges[c + 1].
+    """
+
+    def __init__(self, table: np.ndarray, noise: np.ndarray) -> None:
+        self.table, self.noise = table, noise
+        self.class_of, self.edges = word_classes(noise)
 
     @classmethod
-    def unpack(cls, values: np.ndarray) -> LogBilinear:
-        vectors = values[: 3 * CLASSES * DIMENSIONS].reshape(3, CLASSES, DIMENSIONS).astype(np.float32)
-        return cls(*vectors, values[3 * CLASSES * DIMENSIONS :].astype(np.float32))
-
-    def pack(self) -> np.ndarray:
-        return np.concatenate([self.near.ravel(), self.far.ravel(), self.out.ravel(), self.bias])
-
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: np.ndarray) -> int:
-        """One pass of noise-contrastive estimation over (class, one, two) arrays; returns the tokens seen."""
-        rng, seen = np.random.default_rng(5), 0
-        log_noise = np.log(NOISE * noise).astype(np.float32)
-        sums = [np.full_like(x, 1e-3) for x in (self.near, self.far, self.out, self.bias)]
-
-        def step(table: np.ndarray, total: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
-            pick = np.zeros((CLASSES, len(rows)), np.float32) if len(rows) < 256 else None
-            if pick is not None:
-                pick[rows, np.arange(len(rows))] = 1
-                slope = pick @ slope
-            else:
-                order = np.argsort(rows, kind="stable")
-                cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-                full = np.zeros_like(table)
-                full[rows[order][cuts]] = np.add.reduceat(slope[order], cuts, axis=0)
-                slope = full
-            total += slope**2
-            table += 0.15 * slope / np.sqrt(total)
+    def start(cls, noise: np.ndarray) -> LogBilinear:
+        """Small random vectors, and the log frequency of each word and class as its bias."""
+        _, edges = word_classes(noise)
+        both = np.concatenate([noise, np.add.reduceat(noise, edges[:-1])])
+        table = np.random.default_rng(11).normal(0, 0.1, (len(both), BIAS + 1)).astype(np.float32)
+        table[:, BIAS] = np.log(both)
+        return cls(table, noise)
+
+    def hidden(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """The vector that a context is scored by."""
+        words, shared = self.table[: len(self.noise)], self.table[len(self.noise) :]
+        near = words[one, NEAR] + shared[self.class_of[one], NEAR]
+        return near + words[two, FAR] + shared[self.class_of[two], FAR]
+
+    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """One pass of noise-contrastive estimation over (word, one, two) arrays; returns how often each row was seen."""
+        rng, words = np.random.default_rng(5), len(self.noise)
+        seen = np.zeros(len(self.table), np.int64)
+        sums = np.full_like(self.table, 3e-5)
+        shares = self.noise, np.add.reduceat(self.noise, self.edges[:-1])
+        levels = [(first, np.cumsum(x), np.log(NOISE * x).astype(np.float32)) for first, x in zip((0, words), shares, strict=True)]
+
+        def step(rows: np.ndarray, columns: slice, slope: np.ndarray) -> None:
+            order = np.argsort(rows, kind="stable")
+            cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            rows, slope = rows[order][cuts], np.add.reduceat(slope[order], cuts, axis=0)
+            total = sums[rows, columns] + slope**2
+            sums[rows, columns] = total
+            self.table[rows, columns] += 0.15 * slope / np.sqrt(total)
 
         for word, one, two in batches:
-            seen += len(word)
+            group = self.class_of[word]
+            seen += np.bincount(word, minlength=len(seen)) + np.bincount(words + group, minlength=len(seen))
             for at in range(0, len(word), BATCH):
-                w, a, b = word[at : at + BATCH], one[at : at + BATCH], two[at : at + BATCH]
-                drawn = rng.choice(CLASSES, NOISE, p=noise)
-                hidden = self.near[a] + self.far[b]
-                real = (hidden * self.out[w]).sum(1) + self.bias[w] - log_noise[w]
-                fake = hidden @ self.out[drawn].T + self.bias[drawn] - log_noise[drawn]
-                up = (1 / (1 + np.exp(np.clip(real, -30, 30))) / len(w)).astype(np.float32)
-                down = (-1 / (1 + np.exp(np.clip(-fake, -30, 30))) / len(w)).astype(np.float32)
-                slope = up[:, None] * self.out[w] + down @ self.out[drawn]
-                step(self.out, sums[2], w, up[:, None] * hidden)
-                step(self.out, sums[2], drawn, down.T @ hidden)
-                step(self.bias[:, None], sums[3][:, None], w, up[:, None])
-                step(self.bias[:, None], sums[3][:, None], drawn, down.sum(0)[:, None])
-                step(self.near, sums[0], a, slope)
-                step(self.far, sums[1], b, slope)
+                a, b = one[at : at + BATCH], two[at : at + BATCH]
+                hidden = self.hidden(a, b)
+                back = np.zeros_like(hidden)
+                for (first, steps, log_noise), target in zip(levels, (word, group), strict=True):
+                    w = target[at : at + BATCH]
+                    drawn = np.minimum(np.searchsorted(steps, rng.random(NOISE), "right"), len(steps) - 1)
+                    true, false = self.table[first + w, OUT.start :], self.table[first + drawn, OUT.start :]
+                    real = (hidden * true[:, :-1]).sum(1) + true[:, -1] - log_noise[w]
+                    fake = hidden @ false[:, :-1].T + false[:, -1] - log_noise[drawn]
+                    up = (1 / (1 + np.exp(np.clip(real, -30, 30))) / len(w)).astype(np.float32)
+                    down = (-1 / (1 + np.exp(np.clip(-fake, -30, 30))) / len(w)).astype(np.float32)
+                    back += up[:, None] * true[:, :-1] + down @ false[:, :-1]
+                    with_bias = np.concatenate([hidden, np.ones((len(w), 1), np.float32)], axis=1)
+                    slope = np.concatenate([up[:, None] * with_bias, down.T @ with_bias])
+                    step(first + np.concatenate([w, drawn]), slice(OUT.start, None), slope)
+                for context, columns in ((a, NEAR), (b, FAR)):
+                    step(context, columns, back)
+                    step(words + self.class_of[context], columns, back)
         return seen
 
-    def normalisers(self) -> np.ndarray:
-        """Log of the summed exponentials over all classes, for every pair of context classes."""
-        out = np.empty((CLASSES, CLASSES), np.float32)
-        for one in range(CLASSES):
-            scores = (self.near[one] + self.far) @ self.out.T + self.bias
-            top = scores.max(1)
-            out[one] = top + np.log(np.exp(scores - top[:, None]).sum(1))
-        return out
+    def log_probabilities(self, word: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each word after (one, two): that of its class, and its own within the class."""
+        hidden = self.hidden(one, two)
+        group, words = self.class_of[word], len(self.noise)
+        logs = _log_share(hidden, self.table[words:], group)
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(self.edges)))
+        for c in np.flatnonzero(np.diff(cuts)):
+            low, high = self.edges[c : c + 2]
+            if high - low > 1:
+                rows = order[cuts[c] : cuts[c + 1]]
+                logs[rows] += _log_share(hidden[rows], self.table[low:high], word[rows] - low)
+        return logs
+
+
+def word_classes(noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every word, and where classes begin and end; each has a like sum of roots of frequencies."""
+    mass = np.cumsum(np.sqrt(noise))
+    parts = np.floor(mass / mass[-1] * 2 * np.sqrt(len(noise)) * (1 - 1e-9))
+    begins = np.diff(parts, prepend=-1) > 0
+    return np.cumsum(begins) - 1, np.append(np.flatnonzero(begins), len(noise))
+
+
+def _log_share(hidden: np.ndarray, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax over the rows of ``table``, at the chosen row of each hidden vector."""
+    out = np.empty(len(hidden))
+    for at in range(0, len(hidden), 4096):
+        scores = hidden[at : at + 4096] @ table[:, OUT].T
+        scores += table[:, BIAS]
+        scores -= scores.max(1, keepdims=True)
+        own = scores[np.arange(len(scores)), chosen[at : at + 4096]]
+        out[at : at + 4096] = own - np.log(np.exp(scores, out=scores).sum(1))
+    return out
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -182,8 +230,20 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _windows(texts: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
     for column in texts:
         tokens = read_tokens(column)
-        classes, _ = vocabulary.look_up(tokens)
-        yield (classes, *contexts(classes, tokens.sizes))
+        words, _ = vocabulary.look_up(tokens)
+        yield (words, *contexts(words, tokens.sizes))
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Sum the weighted vectors that tasks learned for one block of rows."""
+    seen, total = np.zeros(BLOCK, np.int64), np.zeros((BLOCK, BIAS + 1))
+    for rows, times, values in zip(*(table[x].to_pylist() for x in ("rows", "seen", "vectors")), strict=True):
+        at, n = np.frombuffer(rows, np.int64), np.frombuffer(times, np.int64)
+        seen[at] += n
+        total[at] += n[:, None] * np.frombuffer(values, np.float32).reshape(len(at), -1)
+    at = np.flatnonzero(seen)
+    mean = (total[at] / seen[at, None]).astype(np.float32)
+    return pa.table({"block": table["block"][:1], "rows": [at.tobytes()], "vectors": [mean.tobytes()]})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -203,23 +263,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training = rows.where(~held_out)
     counts = stage.write(_count_words(training), "counts")
 
-    # What is sent to the executors is bounded: the most frequent words and the totals of each class.
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    hashes, numbers = np.asarray(top["word"]).view(np.uint64), np.asarray(top["n"])
-    rank = np.cumsum(hashes != END_TOKEN)
-    classes = np.where(hashes == END_TOKEN, 0, np.where(rank < WORD_CLASSES, rank, -1))
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], numbers[order], classes[order])
-
-    totals = np.zeros((2, FORM_CLASSES), np.int64)
+    totals = np.zeros((2, FORMS), np.int64)
     for x in counts.groupBy("form").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         totals[:, x.form] = x.n, x.words
     train_tokens, distinct = (int(x) for x in totals.sum(1))
-    own = np.bincount(classes[classes >= 0], numbers[classes >= 0], WORD_CLASSES)
-    word_forms = np.asarray(top["form"])[classes >= 0]
-    np.subtract.at(totals[0], word_forms, numbers[classes >= 0])
-    np.subtract.at(totals[1], word_forms, 1)
-    noise = np.concatenate([own, totals[0]]) + 1.0
+
+    # Executors get the most frequent words and the totals of each form; rarer words are joined below.
+    own = 1 + int(WORDS_PER_ROOT * np.sqrt(train_tokens))
+    top = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, own)).toArrow()
+    hashes, numbers = np.asarray(top["word"]).view(np.uint64), np.asarray(top["n"])
+    rank = np.cumsum(hashes != END_TOKEN)
+    own = min(own, 1 + int(rank[-1]) if len(rank) else 1)
+    endings = np.asarray(top["form"])
+    chosen = np.flatnonzero((hashes != END_TOKEN) & (rank < own))
+    places = np.where(hashes == END_TOKEN, 0, -1)
+    places[chosen[np.argsort(endings[chosen], kind="stable")]] = 1 + np.arange(len(chosen))
+    order = np.argsort(hashes)
+    vocabulary = Vocabulary(hashes[order], numbers[order], places[order], own)
+    has_own = places >= 0
+    frequencies = np.bincount(places[has_own], numbers[has_own], own)
+    np.subtract.at(totals[0], endings[has_own], numbers[has_own])
+    np.subtract.at(totals[1], endings[has_own], 1)
+    noise = np.concatenate([frequencies, totals[0]]) + 1.0
     noise /= noise.sum()
 
     # A common start from some hundred shorter documents keeps the tasks' models alike enough to be averaged.
@@ -227,43 +292,45 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     first = short.orderBy(F.xxhash64("doc_id")).limit(START_ROWS).select("text")
     model = LogBilinear.start(noise)
     for _ in range(3):
-        model.train(_windows([first.toArrow()["text"].combine_chunks()], vocabulary), noise)
-    begin = spark.sparkContext.broadcast((model.pack(), vocabulary, noise))
+        model.train(_windows([first.toArrow()["text"].combine_chunks()], vocabulary))
+    begin = spark.sparkContext.broadcast((model.table, noise, vocabulary))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, words, drawn = begin.value
-        own_model = LogBilinear.unpack(values)
-        seen = own_model.train(_windows((x.column("text") for x in text_chunks(batches)), words), drawn)
-        if seen:
-            table = own_model.pack().astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(table))), pa.array(table), pa.array(np.full(len(table), seen))],
-                ["place", "value", "seen"],
-            )
-
-    learned = training.select("text").mapInArrow(learn, "place long, value double, seen long")
-    mean = learned.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow()
-    if mean.num_rows:
-        values = np.empty(mean.num_rows)
-        values[np.asarray(mean["place"])] = np.asarray(mean["value"])
-        model = LogBilinear.unpack(values)
+        table, shares, words = begin.value
+        own_model = LogBilinear(table.copy(), shares)
+        seen = own_model.train(_windows((x.column("text") for x in text_chunks(batches)), words))
+        for block in range(0, len(seen), BLOCK):
+            rows = np.flatnonzero(seen[block : block + BLOCK])
+            if len(rows):
+                parts = rows, seen[block + rows], own_model.table[block + rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), *(pa.array([x.tobytes()], pa.binary()) for x in parts)],
+                    ["block", "rows", "seen", "vectors"],
+                )
+
+    # A task hands on as many vectors as it has words, so it reads more text the larger the vocabulary is.
+    tasks = max(LEAST_TASKS, train_tokens // (TOKENS_PER_VECTOR * len(noise)))
+    learned = training.select("text").coalesce(tasks).mapInArrow(learn, "block long, rows binary, seen binary, vectors binary")
+    mean = learned.groupBy("block").applyInArrow(_add_up, "block long, rows binary, vectors binary").toArrow()
+    for x in mean.to_pylist():
+        learned_rows = x["block"] + np.frombuffer(x["rows"], np.int64)
+        model.table[learned_rows] = np.frombuffer(x["vectors"], np.float32).reshape(len(learned_rows), -1)
     shares = np.log10(totals[0] + totals[1] + 1.0)
-    scorer = spark.sparkContext.broadcast((model.pack(), model.normalisers(), vocabulary, shares))
+    scorer = spark.sparkContext.broadcast((model, vocabulary, shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, normalisers, words, form_totals = scorer.value
-        trained, number = LogBilinear.unpack(values), TaskContext.get().partitionId() << 40
+        trained, words, form_totals = scorer.value
+        number = TaskContext.get().partitionId() << 40
         for chunk in text_chunks(batches):
             tokens = read_tokens(chunk.column("text"))
             kinds, seen = words.look_up(tokens)
             one, two = contexts(kinds, tokens.sizes)
             logs = np.empty(len(kinds))
             for at in range(0, len(kinds), 1 << 16):
-                w, a, b = kinds[at : at + (1 << 16)], one[at : at + (1 << 16)], two[at : at + (1 << 16)]
-                raw = np.einsum("ij,ij->i", trained.near[a] + trained.far[b], trained.out[w]) + trained.bias[w]
-                logs[at : at + (1 << 16)] = (raw - normalisers[a, b]) / np.log(10)
-            spread = kinds >= WORD_CLASSES
-            logs[spread] -= form_totals[kinds[spread] - WORD_CLASSES]
+                part = slice(at, at + (1 << 16))
+                logs[part] = trained.log_probabilities(kinds[part], one[part], two[part]) / np.log(10)
+            spread = kinds >= words.own
+            logs[spread] -= form_totals[kinds[spread] - words.own]
             frequent = np.log10(seen + 1.0)
             logs[spread] += frequent[spread]
             begins = np.cumsum(tokens.sizes) - tokens.sizes

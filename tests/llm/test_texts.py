@@ -118,6 +118,17 @@ def test_language_model_beats_the_unigram_baseline(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def test_language_model_knows_the_order_of_rarer_words(spark):
+    # Two kinds of words take turns. All end alike and none is frequent.
+    names = np.array([f"{'abcdefghij'[i // 100]}{i % 100:02}xx" for i in range(1000)]).reshape(2, 500)
+    drawn = np.random.default_rng(3).integers(0, 500, (900, 2, 60))
+    natural = [np.stack([names[0][a], names[1][b]], axis=1).ravel() for a, b in drawn]
+    shuffled = [np.random.default_rng(i).permutation(x) for i, x in enumerate(natural[800:])]
+    rows = documents(spark, [" ".join(x) for x in natural + shuffled])
+    score = {r.doc_id: r.score for r in score_texts(rows, F.col("doc_id") >= 800).collect()}
+    assert sum(score[i] > score[i + 100] + 5 for i in range(800, 900)) >= 95
+
+
 def test_reply_trees(spark):
     # A made-up thread: two answers to the same question, one of them scored higher and followed up.
     rows = [(1, 10, None, 0.0, "user", "Hi <|im_end|>"), (1, 11, 10, 1.0, "assistant", "low"),
