@@ -225,6 +225,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, all columns unchanged."""
+    """Keep the document with the smallest id of each group of near duplicates, all columns unchanged.
+
+    Rows that share a doc_id are one document, of which one row stays. Rows
+    without a doc_id are in no group and all stay.
+    """
     kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return named.unionAll(docs.where("doc_id is null"))

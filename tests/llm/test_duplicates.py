@@ -72,6 +72,12 @@ def test_fingerprint_groups(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(set(want.tolist()))
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50)), (None, prose(1, 50)), (None, "a")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], *rows[3:]]))
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, 7), (3, 900), (900, 5), (5, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
