@@ -16,9 +16,11 @@ from logtable.llm.chat import chain_messages, conversation_digests, format_conve
 from logtable.llm.decontamination import find_benchmark_items
 from logtable.llm.language_model import score_texts
 from logtable.llm.lines import drop_repeated_lines
+from logtable.llm.neighbours import nearest_vectors
 from logtable.llm.packing import pack_pieces, token_pieces
 from logtable.llm.pages import extract_pages
 from logtable.llm.quality import score_quality
+from logtable.llm.ranking import rank_documents
 from logtable.llm.simhash import near_duplicates
 from logtable.llm.substrings import remove_repeated_runs
 from logtable.llm.vectors import similar_vectors
@@ -95,6 +97,16 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_vectors(read_corpus(spark, base_dir, "embeddings"), cosine=0.95)
 
 
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one: query_id, rank, vec_id, score."""
+    return nearest_vectors(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best: item_id, rank, doc_id, score."""
+    return rank_documents(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"), k=20)
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every web page: page_id, url, text, n_chars."""
     return extract_pages(read_corpus(spark, base_dir, "pages"))
