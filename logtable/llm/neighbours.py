@@ -21,7 +21,9 @@ from logtable.llm.staging import Staging
 
 SAMPLE_ROWS = 12_000
 SAMPLE_VALUES = 4_000_000
+LEAST_PARTS = 16
 PART_ROWS = 2048
+PART_SAMPLE = 40
 SLICE_ROWS = 8192
 GRAPH_LINKS = 10
 _BLOCK = 256
@@ -104,6 +106,21 @@ class Router(NamedTuple):
         return self.features(rows) @ self.weights
 
 
+def fit_router(sample: np.ndarray, many: int, recall: float) -> Router:
+    """A router for ``many`` vectors, with as many parts as pay.
+
+    More parts are tried as long as queries skip half of those there are. Vectors
+    without any structure have no parts to skip, and more of them would only send
+    each query to more places.
+    """
+    parts = min(LEAST_PARTS, max(len(sample) // PART_SAMPLE, 1))
+    router = Router.fit(sample, parts, recall)
+    while 2 * router.visits <= parts and 4 * parts * PART_ROWS <= many and 4 * parts * PART_SAMPLE <= len(sample):
+        parts *= 4
+        router = Router.fit(sample, parts, recall)
+    return router
+
+
 def _learn(rows: np.ndarray, wanted: np.ndarray, rng: np.random.Generator, rounds: int = 40) -> np.ndarray:
     """Softmax regression by Adam on small batches."""
     weights, mean, spread = (np.zeros((rows.shape[1], wanted.shape[1])) for _ in range(3))
@@ -170,10 +187,9 @@ def _search(rows: DataFrame, length: int, many: int, k: int, recall: float) -> D
     stage = Staging(rows.sparkSession)
     kind = np.float32 if "float" in rows.schema["embedding"].dataType.simpleString() else np.float64
     taken = min(SAMPLE_ROWS, max(SAMPLE_VALUES // length, 100))
-    sample = rows.select("embedding").orderBy(F.xxhash64("embedding"), F.xxhash64("vec_id")).limit(taken).toArrow()["embedding"]
-    learned = np.unique(np.array(sample.to_pylist(), np.float64), axis=0)
-    parts = int(np.clip(many // PART_ROWS, 1, max(len(learned) // 64, 1)))
-    router = Router.fit(learned, parts, recall)
+    sample = rows.select("embedding").orderBy(F.xxhash64("embedding"), F.xxhash64("vec_id")).limit(taken).toArrow()["embedding"].combine_chunks()
+    learned = np.unique(np.asarray(sample.flatten()).reshape(-1, length).astype(np.float64), axis=0)
+    router = fit_router(learned, many, recall)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
