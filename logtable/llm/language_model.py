@@ -7,7 +7,7 @@ a word has its smoothed share of the corpus counts. It is trained by
 noise-contrastive estimation on every training token: each task runs over its
 own documents from a common start, and the vectors are averaged, each by how
 often a task saw its word. Words lie in classes of like endings and frequency,
-about twice the root of the vocabulary in number; a word's context vectors are
+about the root of the vocabulary in number; a word's context vectors are
 its own plus those of its class. The model first predicts the class and then the
 word within it, so both sums are short enough to be taken exactly, and scores
 are true log-probabilities.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtable.llm.staging import Staging
-from logtable.llm.words import split_words, text_chunks
+from logtable.llm.words import split_words, text_chunks, tidy
 
 FORMS = 64
 DIMENSIONS = 24
@@ -36,10 +36,11 @@ TOKENS_PER_VECTOR = 128
 LEAST_TASKS = 8
 BLOCK = 1024
 KNOWN_WORDS = 200_000
-NOISE = 64
+NOISE = 48
 BATCH = 2048
 START_ROWS = 400
 START_BYTES = 20_000
+CHUNK_BYTES = 1 << 19
 END_TOKEN = np.uint64(1)
 
 
@@ -128,40 +129,62 @@ class LogBilinear:
         """One pass of noise-contrastive estimation over (word, one, two) arrays; returns how often each row was seen."""
         rng, words = np.random.default_rng(5), len(self.noise)
         seen = np.zeros(len(self.table), np.int64)
-        sums = np.full_like(self.table, 3e-5)
+        # Each kind of vector has a table of its own while it is learned, with the squared slopes so far.
+        tables = [np.ascontiguousarray(self.table[:, columns]) for columns in (NEAR, FAR, slice(OUT.start, None))]
+        near, far, out = ((x, np.full_like(x, 3e-5)) for x in tables)
         shares = self.noise, np.add.reduceat(self.noise, self.edges[:-1])
         levels = [(first, np.cumsum(x), np.log(NOISE * x).astype(np.float32)) for first, x in zip((0, words), shares, strict=True)]
 
-        def step(rows: np.ndarray, columns: slice, slope: np.ndarray) -> None:
-            order = np.argsort(rows, kind="stable")
-            cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            rows, slope = rows[order][cuts], np.add.reduceat(slope[order], cuts, axis=0)
-            total = sums[rows, columns] + slope**2
-            sums[rows, columns] = total
-            self.table[rows, columns] += 0.15 * slope / np.sqrt(total)
+        small = np.min_scalar_type(len(self.table))
+
+        def added_up(rows: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(rows.astype(small), kind="stable")
+            rows = rows[order]
+            cuts = np.flatnonzero(np.diff(rows, prepend=-1))
+            return rows[cuts], np.add.reduceat(slope[order], cuts, axis=0)
+
+        def step(kind: tuple[np.ndarray, np.ndarray], rows: np.ndarray, slope: np.ndarray) -> None:
+            table, sums = kind
+            total = sums.take(rows, axis=0)
+            total += slope * slope
+            sums[rows] = total
+            np.divide(slope, np.sqrt(total, out=total), out=total)
+            total *= np.float32(0.15)
+            total += table.take(rows, axis=0)
+            table[rows] = total
 
         for word, one, two in batches:
             group = self.class_of[word]
             seen += np.bincount(word, minlength=len(seen)) + np.bincount(words + group, minlength=len(seen))
             for at in range(0, len(word), BATCH):
                 a, b = one[at : at + BATCH], two[at : at + BATCH]
-                hidden = self.hidden(a, b)
+                hidden = near[0].take(a, axis=0)
+                for vectors, rows in ((near, words + self.class_of[a]), (far, b), (far, words + self.class_of[b])):
+                    hidden += vectors[0].take(rows, axis=0)
                 back = np.zeros_like(hidden)
                 for (first, steps, log_noise), target in zip(levels, (word, group), strict=True):
                     w = target[at : at + BATCH]
                     drawn = np.minimum(np.searchsorted(steps, rng.random(NOISE), "right"), len(steps) - 1)
-                    true, false = self.table[first + w, OUT.start :], self.table[first + drawn, OUT.start :]
-                    real = (hidden * true[:, :-1]).sum(1) + true[:, -1] - log_noise[w]
+                    true, false = out[0].take(first + w, axis=0), out[0].take(first + drawn, axis=0)
+                    real = np.einsum("ij,ij->i", hidden, true[:, :-1]) + true[:, -1] - log_noise[w]
                     fake = hidden @ false[:, :-1].T + false[:, -1] - log_noise[drawn]
                     up = (1 / (1 + np.exp(np.clip(real, -30, 30))) / len(w)).astype(np.float32)
-                    down = (-1 / (1 + np.exp(np.clip(-fake, -30, 30))) / len(w)).astype(np.float32)
+                    np.clip(fake, -30, 30, out=fake)
+                    np.exp(np.negative(fake, out=fake), out=fake)
+                    down = np.divide(np.float32(-1 / len(w)), np.add(fake, 1, out=fake), out=fake)
                     back += up[:, None] * true[:, :-1] + down @ false[:, :-1]
                     with_bias = np.concatenate([hidden, np.ones((len(w), 1), np.float32)], axis=1)
                     slope = np.concatenate([up[:, None] * with_bias, down.T @ with_bias])
-                    step(first + np.concatenate([w, drawn]), slice(OUT.start, None), slope)
-                for context, columns in ((a, NEAR), (b, FAR)):
-                    step(context, columns, back)
-                    step(words + self.class_of[context], columns, back)
+                    rows, slope = added_up(first + np.concatenate([w, drawn]), slope)
+                    step(out, rows, slope)
+                for context, kind in ((a, near), (b, far)):
+                    rows, slope = added_up(context, back)
+                    step(kind, rows, slope)
+                    # Words of a class stand together, so the classes' slopes are sums of neighbouring rows.
+                    classes = self.class_of[rows]
+                    cuts = np.flatnonzero(np.diff(classes, prepend=-1))
+                    step(kind, words + classes[cuts], np.add.reduceat(slope, cuts, axis=0))
+        self.table[:] = np.concatenate(tables, axis=1)
         return seen
 
     def log_probabilities(self, word: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -182,7 +205,7 @@ class LogBilinear:
 def word_classes(noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of every word, and where classes begin and end; each has a like sum of roots of frequencies."""
     mass = np.cumsum(np.sqrt(noise))
-    parts = np.floor(mass / mass[-1] * 2 * np.sqrt(len(noise)) * (1 - 1e-9))
+    parts = np.floor(mass / mass[-1] * np.sqrt(len(noise)) * (1 - 1e-9))
     begins = np.diff(parts, prepend=-1) > 0
     return np.cumsum(begins) - 1, np.append(np.flatnonzero(begins), len(noise))
 
@@ -190,12 +213,15 @@ def word_classes(noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _log_share(hidden: np.ndarray, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log of the softmax over the rows of ``table``, at the chosen row of each hidden vector."""
     out = np.empty(len(hidden))
-    for at in range(0, len(hidden), 4096):
-        scores = hidden[at : at + 4096] @ table[:, OUT].T
-        scores += table[:, BIAS]
-        scores -= scores.max(1, keepdims=True)
-        own = scores[np.arange(len(scores)), chosen[at : at + 4096]]
-        out[at : at + 4096] = own - np.log(np.exp(scores, out=scores).sum(1))
+    hidden = np.concatenate([hidden, np.ones((len(hidden), 1), hidden.dtype)], axis=1)
+    weights = np.ascontiguousarray(table[:, OUT.start :].T)
+    for at in range(0, len(hidden), 2048):
+        scores = hidden[at : at + 2048] @ weights
+        top = scores.max(1)
+        if np.abs(top).max() > 40:
+            scores -= top[:, None]
+        own = scores[np.arange(len(scores)), chosen[at : at + 2048]]
+        out[at : at + 2048] = own - np.log(np.exp(scores, out=scores).sum(1))
     return out
 
 
@@ -213,7 +239,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
                 [pa.array(words.view(np.int64)), pa.array(numbers), pa.array(forms[first])], ["word", "n", "form"]
             )
 
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             tokens = read_tokens(chunk.column("text"))
             words, first, numbers = np.unique(tokens.hashes, return_index=True, return_counts=True)
             held.append((words, numbers, tokens.forms[first]))
@@ -223,7 +249,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         if held:
             yield merged()
 
-    rows = texts.select("text").mapInArrow(count, "word long, n long, form long")
+    rows = texts.select("text").mapInArrow(tidy(count), "word long, n long, form long")
     return rows.groupBy("word").agg(F.sum("n").alias("n"), F.min("form").alias("form"))
 
 
@@ -254,7 +280,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     and one end), n_known (tokens seen in training), train_tokens, base_score (a
     unigram model with add-one smoothing and one unseen word) and score (the
     log-bilinear model). Null texts are empty, which leaves the end token;
-    repeated rows are scored each; an empty training set gives uniform scores.
+    repeated rows are scored each; an empty training set gives uniform scores. Texts of
+    up to 20,000 bytes give the tasks a common start; all training text is learned from.
     Words are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
@@ -298,7 +325,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, shares, words = begin.value
         own_model = LogBilinear(table.copy(), shares)
-        seen = own_model.train(_windows((x.column("text") for x in text_chunks(batches)), words))
+        seen = own_model.train(_windows((x.column("text") for x in text_chunks(batches, limit=CHUNK_BYTES)), words))
         for block in range(0, len(seen), BLOCK):
             rows = np.flatnonzero(seen[block : block + BLOCK])
             if len(rows):
@@ -310,7 +337,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     # A task hands on as many vectors as it has words, so it reads more text the larger the vocabulary is.
     tasks = max(LEAST_TASKS, train_tokens // (TOKENS_PER_VECTOR * len(noise)))
-    learned = training.select("text").coalesce(tasks).mapInArrow(learn, "block long, rows binary, seen binary, vectors binary")
+    learned = training.select("text").coalesce(tasks).mapInArrow(tidy(learn), "block long, rows binary, seen binary, vectors binary")
     mean = learned.groupBy("block").applyInArrow(_add_up, "block long, rows binary, vectors binary").toArrow()
     for x in mean.to_pylist():
         learned_rows = x["block"] + np.frombuffer(x["rows"], np.int64)
@@ -321,7 +348,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, words, form_totals = scorer.value
         number = TaskContext.get().partitionId() << 40
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             tokens = read_tokens(chunk.column("text"))
             kinds, seen = words.look_up(tokens)
             one, two = contexts(kinds, tokens.sizes)
@@ -351,7 +378,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             number += chunk.num_rows
 
     schema = "row long, doc_id long, n_tokens long, n_known long, seen double, score double, rare array<long>"
-    scored = stage.write(rows.mapInArrow(score, schema), "scored")
+    scored = stage.write(rows.mapInArrow(tidy(score), schema), "scored")
     # Words beyond the frequent ones get their counts by a join.
     rest = (
         scored.select("row", F.explode("rare").alias("word"))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from logtable.llm.chat import format_conversations, learned_text, read_turns
 from logtable.llm.decontamination import find_benchmark_items
-from logtable.llm.language_model import score_texts
+from logtable.llm.language_model import LogBilinear, score_texts
 from logtable.llm.packing import pack_histogram, pack_pieces, token_pieces
 from logtable.llm.pages import extract_pages, main_text
 from logtable.llm.quality import score_quality
@@ -147,3 +147,21 @@ def test_reply_trees(spark):
         (2, 1): ([("odd\n<|role", "alone")], ""),
     }
     assert format_conversations(table.limit(0)).isEmpty()
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    noise = np.random.default_rng(1).zipf(1.5, 700) + 1.0
+    model = LogBilinear.start(noise / noise.sum())
+    words = np.random.default_rng(2).integers(0, 700, (3, 5000))
+    model.train([tuple(words)])
+    everything = np.arange(700)
+    for one, two in ((0, 0), (3, 650), (699, 12)):
+        logs = model.log_probabilities(everything, np.full(700, one), np.full(700, two))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_language_model_without_training_text(spark):
+    assert score_texts(documents(spark, []), F.col("doc_id") > 0).isEmpty()
+    rows = score_texts(documents(spark, ["a b", None]), F.lit(True)).collect()
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(3, 0, 0), (1, 0, 0)}
+    assert all(math.isfinite(r.score) for r in rows)
