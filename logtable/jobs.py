@@ -14,6 +14,7 @@ write what a production run needs beside the result:
   positions it covers, processes only records past them, and commits the
   merged state together with the new positions as the next version. A version
   number may be given, so that a scheduler cannot run the same step twice.
+* ``repair_enrichment``: completes purchases whose buyer got a profile later.
 * ``merge_profiles``: applies new profile records to the saved profile table
   and commits the result as the next version.
 """
@@ -28,11 +29,12 @@ from logtable.operators.records import with_keys
 from logtable.operators.seen import SEEN_SCHEMA, flag_seen, merge_seen, seen_numbers
 from logtable.operators.tables import merge_upserts, table_snapshot
 from logtable.plans import balances, colours, enrichment, words
-from logtable.sources.logs import TABLE_TOPICS, read_table
+from logtable.sources.logs import RECORD_ID, TABLE_TOPICS, read_table
 from logtable.sources.sinks import commit_version, read_positions, read_state, write_table
 
 COUNTS_SCHEMA = "word string, count long"
 BALANCES_SCHEMA = "key string, txn_count long, balance long, last_time timestamp"
+ENRICHED_SCHEMA = "topic_partition int, record_offset long, key string, enriched string, matched boolean"
 PROFILES_SCHEMA = "key string, value string, updated_ts timestamp"
 
 
@@ -76,6 +78,33 @@ def run_purchase_enrichment(spark: SparkSession, base_dir: str, out_dir: str) ->
     return {"left": left, "inner": write_table(inner, f"{out_dir}/enriched_inner")}
 
 
+def repair_enrichment(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Give purchases made before their buyer had a profile the first one that came later.
+
+    The first run starts from the purchases as enriched on arrival. The repaired rows
+    replace theirs in ``left`` and join ``inner``; each run commits both as the next
+    version, and a repeated run changes nothing.
+    """
+    saved, _ = read_state(spark, f"{out_dir}/left", ENRICHED_SCHEMA)
+    if saved is None:
+        saved = enrichment.enrich_with_live_profiles(spark, base_dir)
+    repaired = enrichment.purchase_enrichment_backfill(spark, base_dir).select(*RECORD_ID, F.col("enriched").alias("repaired"))
+    left = saved.join(repaired, list(RECORD_ID), "left").select(
+        *RECORD_ID, "key", F.coalesce("repaired", "enriched").alias("enriched"),
+        (F.col("matched") | F.col("repaired").isNotNull()).alias("matched"))
+    folder = commit_version(f"{out_dir}/left", None, left)
+    inner = spark.read.schema(ENRICHED_SCHEMA).parquet(f"{folder}/state").where("matched").drop("matched")
+    return {"left": folder, "inner": commit_version(f"{out_dir}/inner", None, inner)}
+
+
+def repartition_transactions(spark: SparkSession, base_dir: str, out_dir: str, factor: int = 2) -> str:
+    """Write the transaction log over ``factor`` times as many partitions, one folder each, in offset order."""
+    log = balances.transaction_repartition(spark, base_dir, factor)
+    # Ranges of offsets, so that a large partition is written by several tasks.
+    ordered = log.repartitionByRange("new_partition", "new_offset").sortWithinPartitions("new_partition", "new_offset")
+    return write_table(ordered, f"{out_dir}/{balances.TXNS}", partition_by=["new_partition"])
+
+
 def _log_end(records: DataFrame, topic: str) -> DataFrame:
     """Next offset to read per partition: one past the last record."""
     return records.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("next_offset")) \

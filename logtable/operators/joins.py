@@ -56,25 +56,27 @@ def lookup_join(events: DataFrame, table: DataFrame, key: str, how: str = "left"
 
 def asof_lookup(events: DataFrame, table_log: DataFrame, key: str, value: str, name: str,
                 order: Sequence[str] = ("record_ts", "topic_partition", "record_offset"),
-                bucket_seconds: int = 60) -> DataFrame:
-    """Add ``name`` = struct(value) of the table record live at each event.
+                bucket_seconds: int = 60, later: bool = False) -> DataFrame:
+    """Add ``name`` = struct(value, time) of the table record live at each event.
 
     Both logs are merged in one order: ``order[0]`` (the time), table records
     before events on a tie, then the remaining order columns. The struct is
     null when the key has no table record yet; it holds a null value when the
-    last record was a tombstone. Implemented as a last-seen scan over the
-    merged log, split into (key, time bucket) slices so a hot key spreads over
-    many tasks. Events must have a non-null key; table records with a null
-    key are ignored.
+    last record was a tombstone. With ``later`` the first table record after the
+    event is taken instead. Implemented as a last-seen scan over the merged log
+    (backwards for later records), split into (key, time bucket) slices so a hot
+    key spreads over many tasks. Events must have a non-null key; table records
+    with a null key are ignored.
     """
     time_col, rest = order[0], list(order[1:])
     ev = events.select(*events.columns, F.lit(1).alias("_side"),
-                       F.lit(None).cast(f"struct<{value}: string>").alias("_tv"))
+                       F.lit(None).cast(f"struct<{value}: string, {time_col}: timestamp>").alias("_tv"))
     tb = table_log.where(F.col(key).isNotNull()).select(
         *[F.col(c) if c in table_log.columns and c in (key, time_col, *rest)
           else F.lit(None).cast(events.schema[c].dataType).alias(c) for c in events.columns],
-        F.lit(0).alias("_side"), F.struct(F.col(value).alias(value)).alias("_tv"))
-    merged = ev.unionByName(tb)
-    seen = last_seen(merged, [key], [time_col, "_side", *rest],
-                     time_bucket(time_col, bucket_seconds), F.col("_tv"), name)
+        F.lit(0).alias("_side"), F.struct(F.col(value).alias(value), F.col(time_col).alias(time_col)).alias("_tv"))
+    merged_order, bucket = [F.col(c) for c in (time_col, "_side", *rest)], time_bucket(time_col, bucket_seconds)
+    if later:
+        merged_order, bucket = [c.desc() for c in merged_order], -bucket
+    seen = last_seen(ev.unionByName(tb), [key], merged_order, bucket, F.col("_tv"), name)
     return seen.where(F.col("_side") == 1).drop("_side", "_tv")

@@ -30,6 +30,9 @@ BUCKET = "_bucket"
 # a single task sorts quickly.
 DEFAULT_BUCKET_SECONDS = 60
 
+# A time bucket before any record's.
+BEFORE_ALL = -(1 << 62)
+
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
@@ -90,6 +93,22 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     return out.select(*[c for c in out.columns if c not in helper and c not in specs], *results)
 
 
+def continued_aggregates(df: DataFrame, saved: DataFrame, keys: Sequence[str], order: Sequence[str],
+                         bucket: Column, specs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """``running_aggregates`` that go on from ``saved`` values.
+
+    ``saved`` has at most one row per key, with a column for each of ``specs``
+    (``sum``, ``max`` or ``min``); a key without one starts anew. The saved values
+    enter the scan as the key's first row, so a busy key stays spread over many tasks.
+    """
+    rows = df.select("*", *[c.alias(f"_in_{n}") for n, (_, c) in specs.items()], F.lit(True).alias("_fresh"))
+    first = saved.select(*keys, *[F.col(n).alias(f"_in_{n}") for n in specs], F.lit(False).alias("_fresh"))
+    out = running_aggregates(rows.unionByName(first, allowMissingColumns=True), keys, ["_fresh", *order],
+                             F.when(F.col("_fresh"), bucket).otherwise(F.lit(BEFORE_ALL)),
+                             {n: (kind, F.col(f"_in_{n}")) for n, (kind, _) in specs.items()})
+    return out.where("_fresh").drop("_fresh", *[f"_in_{n}" for n in specs])
+
+
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                     bucket: Column, value: Column, name: str,
                     direction: str = "previous") -> DataFrame:
@@ -129,7 +148,8 @@ def last_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     The as-of building block: rows of a table log carry a (struct) value and
     rows of an event log carry null; each event then sees the table row live
     at its position. Wrap the value in a struct so that a tombstone (a struct
-    holding a null) is still "seen".
+    holding a null) is still "seen". With a falling order and bucket it finds the
+    next value instead.
     """
     d = df.withColumn(BUCKET, bucket).withColumn("_sv", value)
     order_cols = _cols(order)

@@ -51,17 +51,22 @@ def decode(records: DataFrame) -> DataFrame:
     return decode_transactions(records)
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """Accepted transactions of a raw log: copies and retries dropped, nulls
-    skipped, decoded, rejects removed.
+def deliveries(records: DataFrame) -> DataFrame:
+    """First deliveries of a raw log, decoded: copies and retries dropped, nulls skipped.
 
     Payloads are decoded first, so the shuffle that finds the retries carries
-    an amount and a time instead of the payload text.
+    an amount and a time instead of the payload text. Rejected ones have
+    ``accepted`` false.
     """
     columns = ["topic_partition", "record_offset", "record_ts", "key", "producer_id", "producer_seq"]
-    decoded = decode(with_keys(records, need_value=True).select(*columns, "value")).select(
-        *columns, "amount", "event_time", F.col("reject_reason").isNull().alias("_accepted"))
-    return first_deliveries(decoded).where("_accepted").select(
+    return first_deliveries(decode(with_keys(records, need_value=True).select(*columns, "value")).select(
+        *columns, "amount", "event_time", F.col("reject_reason").isNull().alias("accepted")))
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """Accepted transactions of a raw log: copies and retries dropped, nulls
+    skipped, decoded, rejects removed."""
+    return deliveries(records).where("accepted").select(
         "topic_partition", "record_offset", "record_ts", "key", "amount", "event_time")
 
 
@@ -142,6 +147,27 @@ def dedupe_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_deliveries(transactions(spark, base_dir)).select(*SOURCE_COLUMNS)
 
 
+def transaction_repartition(spark: SparkSession, base_dir: str, factor: int = 2, bucket_seconds: int = 60) -> DataFrame:
+    """The transaction log dealt anew over ``factor`` times as many partitions, to scale its readers out.
+
+    A customer's records stay together and in log order; records without a key are
+    spread by their id. Adds new_partition and new_offset, which counts from 0 without
+    gaps. Offsets are numbered in slices of time, so a partition with a very busy
+    customer is not sorted in one task, and the log is shuffled once.
+    """
+    log = transactions(spark, base_dir).select(*SOURCE_COLUMNS)
+    partitions = log.agg(F.count_distinct("topic_partition")).first()[0]
+    spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("topic_partition", "record_offset"))
+    dealt = log.select("*", F.pmod(spread, F.lit(max(factor * partitions, 1))).cast("int").alias("new_partition"),
+                       time_bucket("record_ts", bucket_seconds).alias("slice"))
+    # Copies of a record are neighbours in its slice.
+    record = F.struct("topic_partition", "record_offset")
+    before = F.lag(record).over(Window.partitionBy("new_partition", "slice").orderBy(*LOG_ORDER))
+    once = dealt.withColumn("before", before).where(~record.eqNullSafe(F.col("before")))
+    return running_aggregates(once, ["new_partition"], LOG_ORDER, F.col("slice"), {"new_offset": ("count", F.lit(1))},
+                              inclusive=False).select(*SOURCE_COLUMNS, "new_partition", F.col("new_offset").cast("long").alias("new_offset"))
+
+
 def late_transactions(spark: SparkSession, base_dir: str, bucket_seconds: int = 60) -> DataFrame:
     """Accepted transactions older than a time already seen for their key."""
     acc = accepted(transactions(spark, base_dir))

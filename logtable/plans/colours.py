@@ -10,6 +10,7 @@ weight)`` and sum them, so a colour that empties stays with count 0.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,12 +79,13 @@ def favourite_colour(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum((F.col("colour") == F.col("current")).cast("long")).alias("count"))
 
 
-def retraction_rows(accepted: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def retraction_rows(accepted: DataFrame, bucket_seconds: int = 60, keep: Sequence[str] = ()) -> DataFrame:
     """Signed rows for the user-colour table's updates.
 
     With ``old`` the user's previous accepted colour: a first vote gives
     (1, new, +1); a changed colour gives (0, old, -1) and (1, new, +1); the
-    same colour again gives (1, new, 0). Keeps record_ts for later windows.
+    same colour again gives (1, new, 0). Keeps record_ts for later windows, and
+    the columns named in ``keep``.
     The previous colour comes from a two-level scan, so a bot user's votes
     spread over many tasks.
     """
@@ -95,7 +97,7 @@ def retraction_rows(accepted: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     enter = F.struct(F.lit(1).alias("sub"), new.alias("colour"),
                      F.when(old == new, F.lit(0)).otherwise(F.lit(1)).alias("weight"))
     rows = F.filter(F.array(leave, enter), lambda r: r.isNotNull())
-    return with_old.select("topic_partition", "record_offset", "record_ts",
+    return with_old.select("topic_partition", "record_offset", "record_ts", *keep,
                            F.inline(rows))
 
 
@@ -163,38 +165,25 @@ def colour_switches(spark: SparkSession, base_dir: str, bucket_seconds: int = 60
         F.max_by("colour", F.struct(*LOG_ORDER)).alias("colour"))
 
 
-def colour_vote_latency(spark: SparkSession, base_dir: str, block: int = 4096) -> DataFrame:
+def colour_vote_latency(spark: SparkSession, base_dir: str, block: int = 65_536) -> DataFrame:
     """How fresh the published colour counts are, per UTC hour of vote arrival.
 
-    A vote is published with the earliest update that covers its offset.
+    A vote is published with the earliest update that covers its offset. Votes and
+    updates are merged by offset and scanned from the end of each partition, in
+    slices of ``block`` offsets, keeping the earliest time published so far.
     Returns window_start, votes, pending (in no update yet), avg_delay_ms and
-    max_delay_ms. Votes meet the updates of their own block of ``block`` offsets
-    only, so the join spreads over the log and not over the few partitions.
+    max_delay_ms.
     """
-    votes = drop_copies(read_table(spark, base_dir, "vote_records").select(
-        "topic_partition", "record_offset", "record_ts", "value"))
-    votes = votes.where(parse_vote(F.col("value"))["reason"].isNull()).select(
-        "topic_partition", "record_offset", "record_ts", F.floor(F.col("record_offset") / block).alias("block"))
-
-    # An update covers the offsets from the next lower position to its own; a
-    # later one may have published them earlier (positions may be published again).
-    positions = read_table(spark, base_dir, "colour_updates").groupBy("topic_partition", "next_offset") \
-        .agg(F.min("published_ts").alias("published_ts"))
-    order = Window.partitionBy("topic_partition").orderBy("next_offset")
-    covers = positions.select(
-        "topic_partition", F.lag("next_offset").over(order).alias("low"), F.col("next_offset").alias("high"),
-        F.min("published_ts").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("published_ts"))
-    first = votes.groupBy("topic_partition").agg(F.min("record_offset").alias("start"))
-    covers = covers.join(F.broadcast(first), "topic_partition") \
-        .withColumn("low", F.greatest(F.coalesce("low", "start"), "start")).where("low < high") \
-        .withColumn("block", F.explode(F.sequence(F.floor(F.col("low") / block), F.floor((F.col("high") - 1) / block))))
-    found = votes.join(covers.drop("start"), ["topic_partition", "block"], "left").where(
-        F.col("high").isNull() | (F.col("record_offset") >= F.col("low")) & (F.col("record_offset") < F.col("high")))
-
-    delay = (F.unix_micros("published_ts") - F.unix_micros("record_ts")) / 1000
-    published = found.groupBy(utc_hour_start(F.col("record_ts")).alias("window_start")).agg(
-        F.count("published_ts").alias("published"), F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms"))
-    arrived = votes.groupBy(utc_hour_start(F.col("record_ts")).alias("window_start")).agg(F.count("*").alias("votes"))
-    return arrived.join(published, "window_start", "left").select(
-        "window_start", "votes", (F.col("votes") - F.coalesce("published", F.lit(0))).alias("pending"),
-        "avg_delay_ms", "max_delay_ms")
+    log = drop_copies(read_table(spark, base_dir, VOTES).select("topic_partition", "record_offset", "record_ts", "value"))
+    votes = log.where(parse_vote(F.col("value"))["reason"].isNull()).select(
+        "topic_partition", F.col("record_offset").alias("place"), "record_ts", F.lit(None).cast("timestamp").alias("published_ts"))
+    # An update covers all offsets below its own, so it comes before the vote at the last of them.
+    updates = read_table(spark, base_dir, "colour_updates").select(
+        "topic_partition", (F.col("next_offset") - 1).alias("place"), F.lit(None).cast("timestamp").alias("record_ts"), "published_ts")
+    found = running_aggregates(
+        votes.unionByName(updates), ["topic_partition"], [F.desc("place"), F.desc_nulls_last("published_ts")],
+        -F.floor(F.col("place") / block), {"published": ("min", F.col("published_ts"))}).where("record_ts is not null")
+    delay = (F.unix_micros("published") - F.unix_micros("record_ts")) / 1000
+    return found.groupBy(utc_hour_start(F.col("record_ts")).alias("window_start")).agg(
+        F.count("*").alias("votes"), F.count_if(F.col("published").isNull()).alias("pending"),
+        F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms"))

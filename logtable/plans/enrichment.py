@@ -18,11 +18,10 @@ from logtable.operators.joins import asof_lookup, lookup_join
 from logtable.operators.records import drop_copies, with_keys
 from logtable.operators.scan import neighbour_value, running_aggregates, time_bucket
 from logtable.operators.tables import compact_log, merge_upserts, table_snapshot
-from logtable.sources.logs import LOG_ORDER, RECORD_SCHEMA, read_table
+from logtable.sources.logs import LOG_ORDER, read_table
 
 PROFILES = "profile_records"
 PURCHASES = "purchase_records"
-COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 # Saved-table cut-off of the incremental profile load.
 MERGE_CUTOFF = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
@@ -68,7 +67,7 @@ def purchase_enrichment_inner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_asof(purchase_df: DataFrame, profile_log: DataFrame) -> DataFrame:
     """Purchases with the profile live at arrival: adds enriched and matched."""
-    seen = asof_lookup(purchase_df, profile_log.select(*COLUMNS), "key", "value", "_live")
+    seen = asof_lookup(purchase_df, profile_log, "key", "value", "_live")
     profile = F.col("_live.value")
     return seen.select(*purchase_df.columns,
                        format_enriched(F.col("value"), profile).alias("enriched"),
@@ -91,6 +90,21 @@ def purchase_enrichment_asof_inner(spark: SparkSession, base_dir: str) -> DataFr
         "topic_partition", "record_offset", "key", "enriched")
 
 
+def purchase_enrichment_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases that arrived while their buyer had no profile, with the first profile that came later.
+
+    topic_partition, record_offset, key, enriched, profile_ts. Profile changes after
+    that first one alter nothing, so a repair can be repeated.
+    """
+    log = profiles(spark, base_dir)
+    live = asof_lookup(purchases(spark, base_dir), log, "key", "value", "_live")
+    bare = live.where(F.col("_live.value").isNull()).drop("_live")
+    found = asof_lookup(bare, log.where(F.col("value").isNotNull()), "key", "value", "_next", later=True)
+    return found.where(F.col("_next").isNotNull()).select(
+        "topic_partition", "record_offset", "key",
+        format_enriched(F.col("value"), F.col("_next.value")).alias("enriched"), F.col("_next.record_ts").alias("profile_ts"))
+
+
 def profile_table_as_of(spark: SparkSession, base_dir: str,
                         cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """The profile table as it stood at an arrival cut-off, for point-in-time

@@ -147,3 +147,18 @@ QUALIFY row_number() OVER (PARTITION BY key
                            ORDER BY record_ts DESC, topic_partition DESC, record_offset DESC) = 1
     AND value IS NOT NULL
 """
+
+PURCHASE_ENRICHMENT_BACKFILL = """
+WITH profiles AS (SELECT DISTINCT * FROM profile_records WHERE key IS NOT NULL),
+purchases AS (SELECT DISTINCT * FROM purchase_records WHERE key IS NOT NULL AND value IS NOT NULL),
+bare AS (
+    SELECT p.* FROM purchases p
+    WHERE (SELECT max_by(f.value IS NOT NULL, (f.record_ts, f.topic_partition, f.record_offset))
+           FROM profiles f WHERE f.key = p.key AND f.record_ts <= p.record_ts) IS DISTINCT FROM true
+)
+SELECT b.topic_partition, b.record_offset, b.key,
+       'Purchase=' || b.value || ',UserInfo=[' || min_by(f.value, (f.record_ts, f.topic_partition, f.record_offset)) || ']' AS enriched,
+       min(f.record_ts) AS profile_ts
+FROM bare b JOIN profiles f ON f.key = b.key AND f.value IS NOT NULL AND f.record_ts > b.record_ts
+GROUP BY b.topic_partition, b.record_offset, b.key, b.value
+"""

@@ -1,10 +1,8 @@
 """Purchase streams: live enrichment, replay enrichment and hourly counts.
 
-* ``purchase_enrichment_stream``: the profile log is staged by its own stream
-  (copies dropped, appended as it arrives); the purchase stream is read once
-  and each micro-batch is enriched as of arrival against the staged profile
-  log as it stands, then written to both outputs (all rows, matched rows).
-  The batch is persisted between the two writes so it is computed once.
+* ``purchase_enrichment_stream``: one query reads purchases and profile changes. Both
+  are released in their shared log order, and each purchase gets the profile live at
+  its arrival. All rows go to one output and matched rows to another.
 * ``purchase_enrichment_replay_stream``: the final profile table is built and
   checkpointed before the first micro-batch; every purchase sees that table.
 * ``purchases_hourly_stream``: hourly purchases and distinct buyers by arrival
@@ -23,11 +21,15 @@ from pyspark.sql import functions as F
 
 from logtable.functions import format_enriched
 from logtable.operators.joins import broadcast_if_small
+from logtable.operators.seen import flag_seen, seen_numbers
+from logtable.operators.tables import latest_per_key
 from logtable.plans import enrichment as batch
 from logtable.session import checkpoint_root
-from logtable.sources.logs import RECORD_SCHEMA
+from logtable.sources.logs import LOG_ORDER, RECORD_ID
 from logtable.streaming.hours import all_hours, hour_writer, table_partitions
+from logtable.streaming.ordered import SEEN, OrderedJob
 from logtable.streaming.runtime import (
+    batch_writer,
     new_run_dir,
     read_batches,
     run_to_end,
@@ -59,59 +61,82 @@ def _write_both(enriched: DataFrame, run_dir: str, batch_id: int) -> None:
         enriched.unpersist()
 
 
-def start_profile_stage(spark: SparkSession, base_dir: str, run_dir: str,
-                        max_files_per_trigger: int | None = None,
-                        source: DataFrame | None = None, trigger: dict | None = None):
-    """Stage the profile log as it arrives (copies dropped) under ``run_dir/profiles``."""
-    log = (source if source is not None else
-           stream_table(spark, base_dir, "profile_records", max_files_per_trigger)) \
-        .dropDuplicates(["topic_partition", "record_offset"])
-    return (log.writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", f"{run_dir}/profile-checkpoint")
-            .option("path", f"{run_dir}/profiles")
-            .trigger(**trigger or {"availableNow": True})
-            .start())
+# --- live enrichment ----------------------------------------------------------
 
+PROFILES = "key string, record_ts timestamp, topic_partition int, record_offset long, value string"
 
-def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
-                          max_files_per_trigger: int | None = None,
-                          source: DataFrame | None = None, trigger: dict | None = None):
-    """Start (or resume) the live enrichment of purchases against the staged profiles."""
-    staged = f"{run_dir}/profiles"
 
-    def enrich(purchases: DataFrame, batch_id: int) -> None:
-        session = purchases.sparkSession
-        profiles = session.read.schema(RECORD_SCHEMA).parquet(staged)
-        # Needed for its keys and for its rows, but read from the log once.
-        purchases.persist()
-        try:
-            keys = purchases.select("key").distinct()
-            relevant = profiles.join(keys, "key", "left_semi")
-            out = batch.enrich_asof(purchases, relevant).select(*OUTPUT_COLUMNS)
-            _write_both(out, run_dir, batch_id)
-        finally:
-            purchases.unpersist()
+def _last_profiles(rows: DataFrame) -> DataFrame:
+    """Each user's last profile record, deletions included."""
+    return latest_per_key(rows.where("key is not null"), ["key"], [*LOG_ORDER, "value"])
 
-    return (_purchase_stream(spark, base_dir, max_files_per_trigger, source).writeStream
-            .option("checkpointLocation", f"{run_dir}/purchase-checkpoint")
-            .foreachBatch(enrich)
-            .trigger(**trigger or {"availableNow": True})
-            .start())
 
+def _enrich(records: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    bought = records.where("lane >= 0 and key is not null and value is not null").drop("lane").dropDuplicates(list(RECORD_ID))
+    new = flag_seen(bought, known["record_numbers"], "topic_partition", "record_offset", "copy").where("not copy").drop("copy")
+    log = records.where("lane < 0").drop("lane").unionByName(known["profiles"])
+    return batch.enrich_asof(new, log.join(new.select("key").distinct(), "key", "left_semi")).select(*OUTPUT_COLUMNS)
+
+
+# Purchases and profile records share one log order. A lane is a partition of either
+# topic: purchases have their own numbers, profiles the numbers below zero.
+LIVE_ENRICHMENT = OrderedJob(
+    records="lane int, topic_partition int, record_offset long, record_ts timestamp, key string, value string",
+    output="topic_partition int, record_offset long, key string, enriched string, matched boolean",
+    tables={"profiles": (PROFILES, _last_profiles), "record_numbers": SEEN},
+    changes=_enrich,
+    learned=lambda records, changes: {
+        "profiles": _last_profiles(records.where("lane < 0").drop("lane")),
+        "record_numbers": seen_numbers(records.where("lane >= 0"), "topic_partition", "record_offset")},
+    lane="lane")
 
-def read_enriched(spark: SparkSession, run_dir: str, output: str = "left") -> DataFrame:
-    """An enriched output (``left`` or ``inner``) without its batch column."""
-    return read_batches(spark, f"{run_dir}/{output}", ENRICHED_SCHEMA).drop("batch_id")
+
+def enrichment_lanes(spark: SparkSession, base_dir: str) -> list[int]:
+    """The lanes of the partitions that the purchase and profile tables hold."""
+    return [*table_partitions(spark, base_dir, "purchase_records"),
+            *(-1 - p for p in table_partitions(spark, base_dir, "profile_records"))]
+
+
+def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
+                          max_files_per_trigger: int | None = None,
+                          purchases: DataFrame | None = None, profiles: DataFrame | None = None,
+                          lanes: Collection[int] | None = None, trigger: dict | None = None):
+    """Start (or resume) the enrichment of purchases with the profile live when they arrived.
+
+    One query reads both logs. A purchase waits until all partitions of both have
+    passed its time (``lanes``, by default those the tables hold now), so a profile
+    change that is read late is still seen. ``purchases`` and ``profiles`` replace the
+    file streams.
+    """
+    if lanes is None:
+        lanes = enrichment_lanes(spark, base_dir)
+    bought = purchases if purchases is not None else \
+        stream_table(spark, base_dir, "purchase_records", max_files_per_trigger)
+    changed = profiles if profiles is not None else \
+        stream_table(spark, base_dir, "profile_records", max_files_per_trigger)
+    both = bought.withColumn("lane", F.col("topic_partition")).unionByName(
+        changed.withColumn("lane", -1 - F.col("topic_partition")))
+
+    def matched(enriched: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{run_dir}/inner")(enriched.where("matched"), batch_id)
+
+    return LIVE_ENRICHMENT.start(both, run_dir, lanes, matched, trigger)
 
 
 def purchase_enrichment_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage the profiles, enrich every available purchase as of arrival, and
-    return the left output (with ``matched``)."""
+    """Enrich every available purchase as of its arrival; return the left output (with ``matched``)."""
     run_dir = new_run_dir(spark, "purchase_enrichment_stream", work_dir)
-    run_to_end(start_profile_stage(spark, base_dir, run_dir))
-    run_to_end(start_live_enrichment(spark, base_dir, run_dir, max_files_per_trigger))
-    return read_enriched(spark, run_dir, "left")
+    lanes = enrichment_lanes(spark, base_dir)
+    run_to_end(start_live_enrichment(spark, base_dir, run_dir, max_files_per_trigger, lanes=lanes))
+    return LIVE_ENRICHMENT.read_to_end(spark, run_dir, lanes)
+
+
+# --- replay against the final table -------------------------------------------
+
+def read_enriched(spark: SparkSession, run_dir: str, output: str = "left") -> DataFrame:
+    """An enriched output of the replay (``left`` or ``inner``) without its batch column."""
+    return read_batches(spark, f"{run_dir}/{output}", ENRICHED_SCHEMA).drop("batch_id")
 
 
 def start_replay_enrichment(spark: SparkSession, base_dir: str, run_dir: str,

@@ -84,6 +84,7 @@ def test_profile_reports(spark, tmp_path):
     ("purchase_enrichment_inner", ["topic_partition", "record_offset"]),
     ("purchase_enrichment_asof_left", ["topic_partition", "record_offset"]),
     ("purchase_enrichment_asof_inner", ["topic_partition", "record_offset"]),
+    ("purchase_enrichment_backfill", ["topic_partition", "record_offset"]),
     ("profile_table", ["key"]),
     ("profile_table_as_of", ["key"]),
     ("compact_profile_log", ["key"]),

@@ -103,3 +103,28 @@ def test_retry_after_the_first_run_counts_once(spark, tmp_path):
     got, _ = read_state(spark, state, jobs.BALANCES_SCHEMA)
     assert [(r.txn_count, r.balance) for r in got.collect()] == [(5, 40)]
     same(got, balances.bank_balance(spark, base))
+
+
+def test_repaired_enrichment_is_repeatable(spark, sf001, tmp_path):
+    before = enrichment.enrich_with_live_profiles(spark, sf001)
+    added = enrichment.purchase_enrichment_backfill(spark, sf001)
+    for _ in range(2):
+        paths = jobs.repair_enrichment(spark, sf001, str(tmp_path))
+    left, inner = (spark.read.parquet(f"{paths[x]}/state") for x in ("left", "inner"))
+    assert paths["left"].endswith("version=2") and left.count() == before.count()
+    assert inner.count() == before.where("matched").count() + added.count()
+    same(left.where("matched").drop("matched"), inner)
+    same(left.join(added, ["topic_partition", "record_offset"], "left_semi").select("key", "enriched"),
+         added.select("key", "enriched"))
+
+
+def test_transactions_over_more_partitions(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "transaction_records").distinct()
+    new = spark.read.parquet(jobs.repartition_transactions(spark, sf001, str(tmp_path)))
+    same(new.drop("new_partition", "new_offset"), log)
+    rows = new.toPandas().sort_values(["record_ts", "topic_partition", "record_offset"])
+    assert rows.groupby("new_partition").new_offset.apply(lambda x: x.tolist() == list(range(len(x)))).all()
+    assert rows.groupby("key").new_partition.nunique().max() == 1
+    assert rows.new_partition.between(0, 2 * rows.topic_partition.nunique() - 1).all()
+    keys = rows.groupby("new_partition").key.nunique()
+    assert keys.mean() < 100 or keys.max() <= 2 * keys.mean()
