@@ -1,11 +1,9 @@
 """Balances and transaction streams with checkpointed state.
 
-* ``bank_balance_stream``: balances exactly once. Copies and producer retries
-  are removed in keyed state, payloads are decoded, and
-  ``groupBy(key).agg(count, sum, max)`` keeps the balances with no expiry.
-  Each micro-batch publishes the absolute balances it changed to its own
-  ``batch_id`` folder (overwrite), so a batch replayed after a crash replaces
-  its output; offsets, state and output move together with the checkpoint.
+* ``bank_balance_stream``: balances exactly once. Each micro-batch adds its
+  transactions to the balances before it and publishes the absolute balances it
+  changed. Copies and producer retries are told by the numbers seen, kept as one
+  bit each. A batch that runs again after a crash replaces all it wrote.
 * ``transaction_dedupe_stream``: drops redelivered transactions within ten
   minutes of the first delivery (see ``redeliveries``).
 * ``transaction_windows_stream``: hourly totals by payload time, each hour
@@ -19,20 +17,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtable.functions import decode_transactions, epoch
+from logtable.functions import decode_transactions
+from logtable.operators.seen import flag_seen, seen_numbers
+from logtable.operators.tables import latest_per_key
 from logtable.plans import balances as batch
 from logtable.streaming.hours import all_hours, hour_writer, table_partitions
+from logtable.streaming.ordered import SEEN, OrderedJob, Sink
 from logtable.streaming.redeliveries import SURVIVOR_SCHEMA, all_survivors, survivor_writer
-from logtable.streaming.runtime import (
-    batch_writer,
-    latest_by_batch,
-    new_run_dir,
-    read_batches,
-    run_to_end,
-    stream_table,
-)
-
-BALANCE_COLUMNS = "key string, txn_count long, balance long, last_time timestamp, batch_id long"
+from logtable.streaming.runtime import new_run_dir, run_to_end, stream_table
 
 
 def _delivery_key(df: DataFrame) -> DataFrame:
@@ -44,38 +36,47 @@ def _delivery_key(df: DataFrame) -> DataFrame:
         .otherwise(F.concat_ws(":", F.lit("r"), F.col("topic_partition"), F.col("record_offset"))))
 
 
+def _balances(records: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    """The new balances of the customers in ``records``."""
+    first = flag_seen(batch.deliveries(records), known["record_numbers"], "topic_partition", "record_offset", "copy")
+    first = flag_seen(first, known["sequences"], "producer_id", "producer_seq", "retry")
+    new = batch.fold_balances(first.where("accepted and not copy and not retry"))
+    saved = known["output"].join(new.select("key"), "key", "left_semi")
+    return new.unionByName(saved).groupBy("key").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("balance").alias("balance"), F.max("last_time").alias("last_time"))
+
+
+def _seen_deliveries(records: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+    delivered = records.where("key is not null and value is not null")
+    return {"record_numbers": seen_numbers(delivered, "topic_partition", "record_offset"),
+            "sequences": seen_numbers(delivered, "producer_id", "producer_seq")}
+
+
+BALANCES = OrderedJob(
+    records=SURVIVOR_SCHEMA, output="key string, txn_count long, balance long, last_time timestamp",
+    tables={"record_numbers": SEEN, "sequences": SEEN}, changes=_balances, learned=_seen_deliveries,
+    merge=lambda rows: latest_per_key(rows, ["key"], ["txn_count", "balance", "last_time"], ["txn_count"]))
+
+
 def start_bank_balance(spark: SparkSession, base_dir: str, run_dir: str,
                        max_files_per_trigger: int | None = None,
-                       source: DataFrame | None = None, trigger: dict | None = None):
+                       source: DataFrame | None = None, publish: Sink | None = None, trigger: dict | None = None):
     """Start (or resume) the balance stream; returns the running query.
 
     A retry carries the same key and value as its first delivery, so keeping
     whichever arrives first gives the same balances. ``source`` replaces the
     file stream under ``base_dir`` (for example a Kafka topic in the record
-    layout, with producer columns).
+    layout, with producer columns). ``publish`` receives each batch of changed
+    balances with its id.
     """
     txns = source if source is not None else \
         stream_table(spark, base_dir, "transaction_records", max_files_per_trigger)
-    clean = _delivery_key(txns.where(F.col("key").isNotNull() & F.col("value").isNotNull())) \
-        .dropDuplicates(["_delivery"])
-    decoded = decode_transactions(clean.select("key", "value")) \
-        .where(F.col("reject_reason").isNull())
-    balances = decoded.groupBy("key").agg(
-        F.count("*").alias("txn_count"), F.sum("amount").alias("balance"),
-        F.max("event_time").alias("last_time"))
-    publish = balances.select("key", "txn_count", F.col("balance").cast("long").alias("balance"),
-                              F.greatest(epoch(), F.col("last_time")).alias("last_time"))
-    return (publish.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .foreachBatch(batch_writer(f"{run_dir}/balances"))
-            .trigger(**trigger or {"availableNow": True})
-            .start())
+    return BALANCES.start(txns, run_dir, sink=publish, trigger=trigger)
 
 
 def read_balances(spark: SparkSession, run_dir: str) -> DataFrame:
     """The published balance table: key, txn_count, balance, last_time."""
-    changelog = read_batches(spark, f"{run_dir}/balances", BALANCE_COLUMNS)
-    return latest_by_batch(changelog, ["key"], ["txn_count", "balance", "last_time"])
+    return BALANCES.read(spark, run_dir)
 
 
 def bank_balance_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,

@@ -11,16 +11,17 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtable.functions import encode_key, encode_long, epoch, parse_vote
+from logtable.functions import epoch, parse_vote
 from logtable.operators.scan import continued_aggregates, time_bucket
 from logtable.operators.seen import flag_seen, seen_numbers
 from logtable.operators.tables import latest_per_key
-from logtable.plans.balances import balance_json, deliveries
+from logtable.plans.balances import deliveries
 from logtable.plans.colours import retraction_rows
 from logtable.sources.logs import LOG_ORDER
 from logtable.streaming.hours import table_partitions
 from logtable.streaming.ordered import SEEN, OrderedJob, Sink
 from logtable.streaming.runtime import new_run_dir, run_to_end, stream_table
+from logtable.streaming.topics import balance_records, count_records
 
 
 def _known_to(saved: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -63,19 +64,13 @@ BALANCE_CHANGES = OrderedJob(
     changes=_balance_changes, learned=_balance_memory)
 
 
-def balance_records(changes: DataFrame) -> DataFrame:
-    """Balances as records of the balance topic: the customer's key, and count, balance and time as JSON."""
-    value = balance_json(F.col("txn_count"), F.col("balance"), F.col("last_time"))
-    return changes.select(encode_key(F.col("key")).alias("key"), F.encode(value, "UTF-8").alias("value"))
-
-
 def start_balance_changelog(spark: SparkSession, base_dir: str, run_dir: str, max_files_per_trigger: int | None = None,
                             source: DataFrame | None = None, partitions: Collection[int] | None = None,
                             publish: Sink | None = None, trigger: dict | None = None):
     """Start (or resume) the changelog of balances: a row after every accepted transaction.
 
     ``publish`` receives each batch as keyed records of the balance topic, with the
-    batch's id. ``source`` replaces the file stream, ``partitions`` names the
+    batch's id (see ``topics``). ``source`` replaces the file stream, ``partitions`` names the
     partitions to wait for (by default those the table holds now), and ``trigger``
     replaces the one-time run.
     """
@@ -136,11 +131,6 @@ COLOUR_CHANGES = OrderedJob(
         "record_numbers": seen_numbers(records, "topic_partition", "record_offset")})
 
 
-def colour_records(changes: DataFrame) -> DataFrame:
-    """Colour counts as records of the count topic: the colour, and the count as 8 big-endian bytes."""
-    return changes.select(encode_key(F.col("colour")).alias("key"), encode_long(F.col("count")).alias("value"))
-
-
 def start_colour_changelog(spark: SparkSession, base_dir: str, run_dir: str, max_files_per_trigger: int | None = None,
                            source: DataFrame | None = None, partitions: Collection[int] | None = None,
                            publish: Sink | None = None, trigger: dict | None = None):
@@ -151,7 +141,7 @@ def start_colour_changelog(spark: SparkSession, base_dir: str, run_dir: str, max
     if partitions is None:
         partitions = table_partitions(spark, base_dir, "vote_records")
     log = source if source is not None else stream_table(spark, base_dir, "vote_records", max_files_per_trigger)
-    sink = publish and (lambda changes, batch_id: publish(colour_records(changes), batch_id))
+    sink = publish and (lambda changes, batch_id: publish(count_records(changes, "colour"), batch_id))
     return COLOUR_CHANGES.start(log, run_dir, partitions, sink, trigger)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logtable.functions import DEFAULT_COLOURS, parse_vote
 from logtable.sources.logs import LOG_ORDER
+from logtable.streaming.ordered import Sink
 from logtable.streaming.runtime import (
     batch_writer,
     is_full_batch,
@@ -45,19 +46,20 @@ def _latest_vote() -> Column:
 def start_colour_counts(spark: SparkSession, base_dir: str, run_dir: str,
                         max_files_per_trigger: int | None = None,
                         colours: tuple[str, ...] = DEFAULT_COLOURS,
-                        source: DataFrame | None = None, trigger: dict | None = None):
+                        source: DataFrame | None = None, publish: Sink | None = None, trigger: dict | None = None):
     """Start (or resume) the colour counts; outputs are written below ``run_dir``.
 
     ``source`` replaces the file stream under ``base_dir`` (for example a Kafka
     topic in the record layout) and ``trigger`` the one-time run, for example
-    ``{"processingTime": "10 seconds"}``.
+    ``{"processingTime": "10 seconds"}``. ``publish`` receives each batch of changed
+    counts with its id.
     """
     log = source if source is not None else \
         stream_table(spark, base_dir, "vote_records", max_files_per_trigger)
     votes = log.select(*LOG_ORDER, parse_vote(F.col("value"), colours).alias("v")) \
         .where(F.col("v.reason").isNull()).select(*LOG_ORDER, "v.user", "v.colour")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         known = table_before(session, f"{run_dir}/user_colours", USERS_SCHEMA, batch_id) \
             .groupBy("user").agg(_latest_vote().alias("before"))
@@ -77,8 +79,10 @@ def start_colour_counts(spark: SparkSession, base_dir: str, run_dir: str,
         counts = moved.join(before, "colour", "left").select(
             "colour", (F.coalesce("count", F.lit(0)) + F.col("moved")).alias("count"))
         batch_writer(f"{run_dir}/counts")(counts, batch_id)
+        if publish:
+            publish(session.read.schema("colour string, count long").parquet(f"{run_dir}/counts/batch_id={batch_id}"), batch_id)
 
-    return (votes.writeStream.foreachBatch(publish)
+    return (votes.writeStream.foreachBatch(count)
             .option("checkpointLocation", f"{run_dir}/checkpoint")
             .trigger(**trigger or {"availableNow": True})
             .start())

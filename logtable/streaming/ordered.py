@@ -95,6 +95,9 @@ class OrderedJob(NamedTuple):
     ``changes(records, known)`` gives the output rows, where ``known`` holds the
     ``tables`` as earlier records left them; ``learned(records, changes)`` gives the
     rows to add to them. Tables are named, with a schema and a merge function.
+
+    Changes are a log that grows, unless the job has a ``merge`` of its own: then they
+    are a table like the others, known to ``changes`` as ``output``.
     """
 
     records: str
@@ -103,24 +106,30 @@ class OrderedJob(NamedTuple):
     changes: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
     learned: Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
     lane: str = "topic_partition"
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
-    def start(self, stream: DataFrame, run_dir: str, partitions: Collection[int], sink: Sink | None = None,
-              trigger: dict | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, run_dir: str, partitions: Collection[int] | None = None,
+              sink: Sink | None = None, trigger: dict | None = None) -> StreamingQuery:
         """Start (or resume) the job; changes are written below ``run_dir/changes``.
 
-        ``sink`` receives each batch of changes with its id, by which it can tell a
-        batch that is sent again.
+        Without ``partitions`` records are taken as they come, for jobs whose result
+        does not depend on their order. ``sink`` receives each batch of changes with
+        its id, by which it can tell a batch that is sent again.
         """
-        order = LogOrder(run_dir, self.records, partitions, self.lane)
+        order = None if partitions is None else LogOrder(run_dir, self.records, partitions, self.lane)
         tables = {name: BatchTable(f"{run_dir}/{name}", *table) for name, table in self.tables.items()}
+        output = self.merge and BatchTable(f"{run_dir}/changes", self.output, self.merge)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             batch.persist()
-            ripe = order.release(batch, batch_id).persist()
+            ripe = order.release(batch, batch_id).persist() if order else batch
             try:
                 known = {name: table.before(spark, batch_id) for name, table in tables.items()}
-                batch_writer(f"{run_dir}/changes")(self.changes(ripe, known), batch_id)
+                if output:
+                    output.write(self.changes(ripe, known | {"output": output.before(spark, batch_id)}), batch_id)
+                else:
+                    batch_writer(f"{run_dir}/changes")(self.changes(ripe, known), batch_id)
                 changes = spark.read.schema(self.output).parquet(f"{run_dir}/changes/batch_id={batch_id}")
                 for name, rows in self.learned(ripe, changes).items():
                     tables[name].write(rows, batch_id)
@@ -137,20 +146,21 @@ class OrderedJob(NamedTuple):
                 .start())
 
     def read(self, spark: SparkSession, run_dir: str) -> DataFrame:
-        """The changes written so far."""
-        return read_batches(spark, f"{run_dir}/changes", f"{self.output}, batch_id long").drop("batch_id")
+        """The changes written so far, or the table that they make up."""
+        rows = read_batches(spark, f"{run_dir}/changes", f"{self.output}, batch_id long").drop("batch_id")
+        return self.merge(rows) if self.merge else rows
 
-    def read_to_end(self, spark: SparkSession, run_dir: str, partitions: Collection[int]) -> DataFrame:
-        """The changes written so far, and those of the records still held when no more will come."""
-        written = read_batches(spark, f"{run_dir}/changes", f"{self.output}, batch_id long")
+    def rest(self, spark: SparkSession, run_dir: str, partitions: Collection[int]) -> DataFrame:
+        """The changes of the records still held, for when no more will come."""
         marks = read_batches(spark, f"{run_dir}/marks", "topic_partition int, latest timestamp, batch_id long")
         last = marks.agg(F.max("batch_id")).first()[0]
-        written = written.drop("batch_id")
-        if last is None:
-            return written
-        known = {name: BatchTable(f"{run_dir}/{name}", *table).before(spark, last + 1) for name, table in self.tables.items()}
-        rest = LogOrder(run_dir, self.records, partitions, self.lane).waiting(spark, last + 1)
-        return written.unionByName(self.changes(rest, known))
+        after = 0 if last is None else last + 1
+        known = {name: BatchTable(f"{run_dir}/{name}", *table).before(spark, after) for name, table in self.tables.items()}
+        return self.changes(LogOrder(run_dir, self.records, partitions, self.lane).waiting(spark, after), known)
+
+    def read_to_end(self, spark: SparkSession, run_dir: str, partitions: Collection[int]) -> DataFrame:
+        """The changes written so far, and those of the records still held."""
+        return self.read(spark, run_dir).unionByName(self.rest(spark, run_dir, partitions))
 
 
 SEEN = (SEEN_SCHEMA, merge_seen)

@@ -27,7 +27,7 @@ from logtable.plans import enrichment as batch
 from logtable.session import checkpoint_root
 from logtable.sources.logs import LOG_ORDER, RECORD_ID
 from logtable.streaming.hours import all_hours, hour_writer, table_partitions
-from logtable.streaming.ordered import SEEN, OrderedJob
+from logtable.streaming.ordered import SEEN, OrderedJob, Sink
 from logtable.streaming.runtime import (
     batch_writer,
     new_run_dir,
@@ -100,13 +100,14 @@ def enrichment_lanes(spark: SparkSession, base_dir: str) -> list[int]:
 def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
                           max_files_per_trigger: int | None = None,
                           purchases: DataFrame | None = None, profiles: DataFrame | None = None,
-                          lanes: Collection[int] | None = None, trigger: dict | None = None):
+                          lanes: Collection[int] | None = None, publish: Sink | None = None,
+                          trigger: dict | None = None):
     """Start (or resume) the enrichment of purchases with the profile live when they arrived.
 
     One query reads both logs. A purchase waits until all partitions of both have
     passed its time (``lanes``, by default those the tables hold now), so a profile
     change that is read late is still seen. ``purchases`` and ``profiles`` replace the
-    file streams.
+    file streams. ``publish`` receives each batch of enriched purchases with its id.
     """
     if lanes is None:
         lanes = enrichment_lanes(spark, base_dir)
@@ -117,10 +118,12 @@ def start_live_enrichment(spark: SparkSession, base_dir: str, run_dir: str,
     both = bought.withColumn("lane", F.col("topic_partition")).unionByName(
         changed.withColumn("lane", -1 - F.col("topic_partition")))
 
-    def matched(enriched: DataFrame, batch_id: int) -> None:
+    def write(enriched: DataFrame, batch_id: int) -> None:
         batch_writer(f"{run_dir}/inner")(enriched.where("matched"), batch_id)
+        if publish:
+            publish(enriched, batch_id)
 
-    return LIVE_ENRICHMENT.start(both, run_dir, lanes, matched, trigger)
+    return LIVE_ENRICHMENT.start(both, run_dir, lanes, write, trigger)
 
 
 def purchase_enrichment_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,

@@ -1,10 +1,10 @@
 """Word counts kept current while lines stream in.
 
-The line log is read as a stream from its earliest record, exported copies are
-dropped in keyed state, and ``groupBy(word).count()`` keeps the counts in
-checkpointed state. Each micro-batch publishes the words it changed (update
-mode) to its own ``batch_id`` folder; reading the folders back as a table
-gives the counts. A stop and restart resumes from the checkpoint.
+The line log is read as a stream from its earliest record. Each micro-batch adds
+its words to the counts before it and publishes the changed ones. Exported copies
+are told by the record numbers seen, kept as one bit each, so what the stream
+remembers grows with its words and not with its records. A stop and restart
+resumes from the checkpoint.
 
 The per-record changelog (``word_count_stream_changelog``) emits every word
 occurrence with the word's running count instead. Each micro-batch runs the same
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtable.functions import explode_words
-from logtable.operators.scan import running_aggregates, time_bucket
+from logtable.operators.scan import BEFORE_ALL, running_aggregates, time_bucket
+from logtable.operators.seen import flag_seen, seen_numbers
+from logtable.sources.logs import RECORD_ID
+from logtable.streaming.ordered import SEEN, OrderedJob, Sink
 from logtable.streaming.runtime import (
     batch_writer,
     is_full_batch,
-    latest_by_batch,
     new_run_dir,
     read_batches,
     run_to_end,
@@ -30,38 +32,37 @@ from logtable.streaming.runtime import (
 )
 
 
+def _counts(records: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    """The new counts of the words in ``records``."""
+    lines = flag_seen(records.dropDuplicates(list(RECORD_ID)), known["record_numbers"], "topic_partition", "record_offset", "copy")
+    new = explode_words(lines.where("not copy and value is not null"), "value", []).groupBy("word").agg(F.count("*").alias("more"))
+    return new.join(known["output"], "word", "left").select("word", (F.coalesce("count", F.lit(0)) + F.col("more")).alias("count"))
+
+
+WORD_COUNTS = OrderedJob(
+    records="topic_partition int, record_offset long, value string", output="word string, count long",
+    tables={"record_numbers": SEEN}, changes=_counts,
+    learned=lambda records, changes: {"record_numbers": seen_numbers(records, "topic_partition", "record_offset")},
+    merge=lambda rows: rows.groupBy("word").agg(F.max("count").alias("count")))
+
+
 def start_word_count(spark: SparkSession, base_dir: str, run_dir: str,
-                     max_files_per_trigger: int | None = None,
-                     dedupe_delay: str | None = None, source: DataFrame | None = None,
-                     trigger: dict | None = None):
+                     max_files_per_trigger: int | None = None, source: DataFrame | None = None,
+                     publish: Sink | None = None, trigger: dict | None = None):
     """Start (or resume) the word-count stream; returns the running query.
 
-    ``dedupe_delay`` bounds the copy-removal state by a watermark on
-    record_ts (copies share their record_ts); without it the state keeps
-    every record id, which is exact for any arrival order. ``source`` replaces
-    the file stream under ``base_dir`` (for example a Kafka topic read with
-    ``logtable.sources.kafka.read_kafka_stream``).
+    Record numbers seen are kept as bits, so copies are dropped however late they
+    come. ``source`` replaces the file stream under ``base_dir`` (for example a Kafka
+    topic read with ``logtable.sources.kafka.read_kafka_stream``). ``publish`` receives
+    each batch of changed counts with its id.
     """
-    lines = source if source is not None else \
-        stream_table(spark, base_dir, "line_records", max_files_per_trigger)
-    if dedupe_delay:
-        lines = lines.withWatermark("record_ts", dedupe_delay) \
-            .dropDuplicates(["topic_partition", "record_offset", "record_ts"])
-    else:
-        lines = lines.dropDuplicates(["topic_partition", "record_offset"])
-    counts = explode_words(lines.where(F.col("value").isNotNull()), "value", []) \
-        .groupBy("word").agg(F.count("*").alias("count"))
-    return (counts.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{run_dir}/checkpoint")
-            .foreachBatch(batch_writer(f"{run_dir}/changelog"))
-            .trigger(**trigger or {"availableNow": True})
-            .start())
+    lines = source if source is not None else stream_table(spark, base_dir, "line_records", max_files_per_trigger)
+    return WORD_COUNTS.start(lines, run_dir, sink=publish, trigger=trigger)
 
 
 def read_word_counts(spark: SparkSession, run_dir: str) -> DataFrame:
     """The published counts: word, count."""
-    changelog = read_batches(spark, f"{run_dir}/changelog", "word string, count long, batch_id long")
-    return latest_by_batch(changelog, ["word"], ["count"])
+    return WORD_COUNTS.read(spark, run_dir)
 
 
 def word_count_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -77,9 +78,6 @@ def word_count_stream(spark: SparkSession, base_dir: str, work_dir: str | None =
 CHANGELOG_SCHEMA = "topic_partition int, record_offset long, pos int, word string, count long"
 TOTALS_SCHEMA = "word string, count long"
 
-# A time bucket before any record's.
-_BEFORE_ALL = -(1 << 62)
-
 
 def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
                          max_files_per_trigger: int | None = None,
@@ -107,7 +105,7 @@ def start_word_changelog(spark: SparkSession, base_dir: str, run_dir: str,
             .groupBy("word").agg(F.max("count").alias("count"))
         rows = occurrences.unionByName(
             known.select("word", F.col("count").alias("n"), F.lit(False).alias("fresh")), allowMissingColumns=True)
-        bucket = F.when(F.col("fresh"), time_bucket("record_ts")).otherwise(F.lit(_BEFORE_ALL))
+        bucket = F.when(F.col("fresh"), time_bucket("record_ts")).otherwise(F.lit(BEFORE_ALL))
         counted = running_aggregates(
             rows, ["word"], ["fresh", "record_ts", "topic_partition", "record_offset", "pos"], bucket,
             {"count": ("sum", F.col("n"))})

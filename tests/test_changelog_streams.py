@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtable.plans import balances, colours, enrichment
+from logtable.plans import words as word_plans
 from logtable.sources.logs import read_table, table_path
-from logtable.streaming import changelogs, purchases, runtime
+from logtable.streaming import changelogs, purchases, runtime, topics, words
 from logtable.streaming.hours import table_partitions
 from logtable.streaming.runtime import run_to_end
-from tests.test_streaming import drop_last_commit, same
+from tests.test_streaming import T0, drop_last_commit, same, sliced, write_arrivals
 
 JOBS = {
     "transaction_records": (changelogs.start_balance_changelog, changelogs.BALANCE_CHANGES, balances.bank_balance_changelog),
@@ -77,3 +78,40 @@ def test_purchases_wait_for_profiles_read_late(spark, sf001, tmp_path):
     written = purchases.LIVE_ENRICHMENT.read(spark, run)
     assert written.count() > 0.9 * want.count()
     same(purchases.read_enriched(spark, run, "inner"), written.where("matched"))
+
+
+def test_a_long_stream_keeps_few_folders(spark, tmp_path, monkeypatch):
+    """Many small batches leave a bounded number of folders, and a restart goes on from the same counts."""
+    monkeypatch.setattr(runtime, "FULL_TABLE_EVERY", 3)
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    lines = [[("text-lines", 0, i, T0, None, f"sun w{i % 4}")] * 2 for i in range(14)]
+    write_arrivals(spark, src, "line_records", lines[:12])
+    run_to_end(words.start_word_count(spark, src, run, max_files_per_trigger=1))
+    for table in ("changes", "record_numbers"):
+        assert len([f for f in os.listdir(f"{run}/{table}") if f.startswith("batch")]) <= 6
+    write_arrivals(spark, src, "line_records", lines)
+    run_to_end(words.start_word_count(spark, src, run))
+    assert {r.word: r["count"] for r in words.read_word_counts(spark, run).collect()} == {
+        "sun": 14, "w0": 4, "w1": 4, "w2": 3, "w3": 3}
+
+
+def test_topics_hold_each_record_once(spark, sliced, sf001, tmp_path):
+    """A sink that gets the last batch of every job twice still holds the same records."""
+    run = str(tmp_path)
+    folders = {t: topics.topic_folder(f"{run}/topics/{t}") for t in (
+        topics.WORDS, topics.COLOURS, topics.BALANCES, topics.PURCHASES, topics.MATCHED)}
+    for attempt in range(2):
+        for query in topics.publish_results(spark, sliced, run, folders, max_files_per_trigger=1):
+            run_to_end(query)
+        if not attempt:
+            for job in ("words", "colours", "balances", "purchases"):
+                drop_last_commit(f"{run}/{job}")
+    got = topics.read_topics(spark, f"{run}/topics")
+    want = {
+        topics.WORDS: topics.count_records(word_plans.word_count(spark, sf001), "word"),
+        topics.COLOURS: topics.count_records(colours.favourite_colour(spark, sf001), "colour"),
+        topics.BALANCES: topics.balance_records(balances.bank_balance(spark, sf001))}
+    for topic, records in want.items():
+        same(got.where(F.col("topic") == topic).select("key", "value"), records)
+    sent = got.where(F.col("topic") == topics.PURCHASES)
+    assert sent.count() == sent.select("source_partition", "source_offset").distinct().count() > 0
