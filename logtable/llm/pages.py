@@ -1,12 +1,12 @@
 """Main text of web pages, from parser events and text-to-tag ratios.
 
 The page is read as a stream of events into lines: the text between two block
-tags. Elements that never hold an article (menus, footers, forms) are left out
-as they come. For the other lines the ratio of text to tags is smoothed with a
+tags. Elements that never hold an article (menus, footers) are left out as they come. For the other lines the ratio of text to tags is smoothed with a
 Gaussian; lines above the threshold form the content clusters. All of them are
-kept, and so are the short lines in the elements that hold most of them. A class or id such as "sidebar" or "ad" rules an
-element out only if the page's content lies elsewhere, as layout classes
-("has-sidebar", "overflow-hidden") use the same words.
+kept, and so are the short lines in the elements that hold most of them. A class or
+id such as "sidebar" or "ad" rules an element out only if the page's content lies
+elsewhere, as layout classes ("has-sidebar", "overflow-hidden") use the same words.
+So does a form, as some sites wrap the whole page in one.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold article text.
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object option script select style"
+    "aside button canvas dialog footer head header iframe menu nav noscript object option script select style"
     " svg template textarea title".split()
 )
 #: Words in a class, id or role that mark an element as no part of the article.
@@ -42,20 +42,22 @@ MARKS = frozenset(
 )
 #: Of these, parts that are often longer than the article they follow.
 FOLLOWING = frozenset("comment comments disqus related replies reply respond".split())
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD = frozenset("base head link meta noscript script style template title".split())
 HOLDERS = frozenset("article main section div td body".split())
 #: An opening tag of the left set closes an open paragraph or item of the same kind.
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option p".split())
 
 
 class Line(NamedTuple):
-    """Text between two block tags, the tags before it, and the holders and marked classes or ids around it.
+    """Text between two block tags: its number, the tags before it, and the marked classes, ids and forms around it.
 
     For a line of the page's title, ``title`` is the article or main element around it, or -1.
     """
 
+    number: int
     text: str
     tags: int
-    holders: tuple[int, ...]
     marks: frozenset[str]
     title: int | None
 
@@ -65,15 +67,27 @@ def words_of(name: str) -> set[str]:
     return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
 
 
+def is_layout(mark: str) -> bool:
+    """Whether a marked element may be mere layout around the article. Forms have marks with a blank."""
+    return " " not in mark and FOLLOWING.isdisjoint(words_of(mark))
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page outside of the elements that never hold article text."""
+    """Collects the lines of a page outside of the elements that never hold article text.
+
+    Elements that may hold the article are numbered as they open: ``names`` has their
+    tags, and ``spans`` the numbers of the first line inside and the first one after.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, frozenset[str]]] = []
+        self.opened: Counter[str] = Counter()
         self.holders: list[int] = []
+        self.frames: list[int] = [-1]
         self.names: list[str] = []
+        self.spans: list[list[int]] = []
         self.text: list[str] = []
         self.tags = self.dropped = self.titles = 0
 
@@ -81,10 +95,8 @@ class PageLines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             marks = self.open[-1][2] if self.open else frozenset()
-            title = None
-            if self.titles:
-                title = max((h for h in self.holders if self.names[h] in ("article", "main")), default=-1)
-            self.lines.append(Line(text, self.tags, tuple(self.holders), marks, title))
+            title = self.frames[-1] if self.titles else None
+            self.lines.append(Line(len(self.lines), text, self.tags, marks, title))
             self.tags = 0
         self.text.clear()
 
@@ -92,6 +104,8 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        if self.opened["head"] and tag not in HEAD:
+            self._close_to("head")
         if tag in VOID:
             return
         if tag in CLOSED_BY_SAME and self.open and self.open[-1][0] == tag:
@@ -106,32 +120,57 @@ class PageLines(HTMLParser):
                 elif tag != "article":
                     drop |= name in ("hidden", "aria-hidden") and value != "false"
                     drop |= name == "role" and not MARKS.isdisjoint(words_of(value or ""))
+        if tag == "form" and not self.opened[tag]:
+            marks |= {f"form {self.tags} {len(self.lines)}"}
         self.open.append((tag, drop, marks))
+        self.opened[tag] += 1
         self.dropped += drop
         self.titles += tag == "h1"
         if tag in HOLDERS:
             self.holders.append(len(self.names))
+            if tag in ("article", "main"):
+                self.frames.append(len(self.names))
             self.names.append(tag)
+            self.spans.append([len(self.lines), -1])
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        # An inline end tag does not reach out of the block it stands in.
-        if at is None or tag in INLINE and any(t not in INLINE for t, _, _ in self.open[at + 1 :]):
-            return
-        while len(self.open) > at:
-            self._close()
-
-    def _close(self) -> None:
+        if self.opened[tag]:
+            self._close_to(tag)
+
+    def _close_to(self, tag: str) -> None:
+        """Close the innermost open element of this tag with all inside it."""
+        if tag in INLINE:
+            # An inline end tag does not reach out of the block it stands in.
+            inside = next(t for t, _, _ in reversed(self.open) if t == tag or t not in INLINE)
+            if inside != tag:
+                return
+        while self._close() != tag:
+            pass
+
+    def _close(self) -> str:
         tag, drop, _ = self.open.pop()
+        self.opened[tag] -= 1
         self.dropped -= drop
         self.titles -= tag == "h1"
         if tag in HOLDERS:
-            self.holders.pop()
+            self.spans[self.holders.pop()][1] = len(self.lines)
+            if tag in ("article", "main"):
+                self.frames.pop()
+        return tag
+
+    def end_page(self) -> None:
+        """Take the last line, and close all that is still open."""
+        self.close()
+        self.end_line()
+        while self.open:
+            self._close()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self._close()
         if not self.dropped:
             self.text.append(data)
 
@@ -151,23 +190,24 @@ def content_sizes(lines: list[Line]) -> list[int]:
     return np.where(ratios >= min(ratios.std(), ratios.mean()), sizes, 0).astype(int).tolist()
 
 
-def without_marked(lines: list[Line]) -> list[Line]:
+def without_marked(lines: list[Line], spans: list[list[int]]) -> list[Line]:
     """Leave out marked elements, except where those of one class or id hold half of the content or more.
 
     They never hold it if the page's title stands in an article beside them.
-    Comments and the like can be longer than the article: they must also hold the
-    title or, on a page without one, nine tenths of the content.
+    Comments and the like can be longer than the article: they, and forms, must also
+    hold the title or, on a page without one, nine tenths of the content.
     """
-    marks = {m: FOLLOWING.isdisjoint(words_of(m)) for x in lines for m in x.marks}
+    marks = {m: is_layout(m) for m in {m for x in lines for m in x.marks}}
     if not marks:
         return lines
     titles = [x for x in lines if x.title is not None]
-    around = {m: {h for x in lines if m in x.marks for h in x.holders} for m in marks}
-    beside = {
-        m
-        for m, layout in marks.items()
-        if titles and not any(m in x.marks or layout and (x.title == -1 or x.title in around[m]) for x in titles)
-    }
+    titled = {m for x in titles for m in x.marks}
+    frames = {x.title for x in titles}
+    # Layout may also stand inside the article or main element that has the title.
+    for x in lines if -1 not in frames else ():
+        if any(spans[h][0] <= x.number < spans[h][1] for h in frames):
+            titled |= {m for m in x.marks if marks[m]}
+    beside = {m for m, layout in marks.items() if titles and m not in titled and not (layout and -1 in frames)}
     # A page made of marked parts only has its content in them.
     lines = [x for x in lines if x.marks.isdisjoint(beside)] or lines
     for layout in (False, True):
@@ -187,30 +227,35 @@ def main_text(html: str | None) -> str:
     """The article text of a page: its lines in page order, joined by one space."""
     parser = PageLines()
     parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser.end_page()
     if not parser.lines:
         return ""
-    lines = without_marked(parser.lines)
-    sizes = np.array(content_sizes(lines))
-    content = sizes > 0
-    weight: Counter[int] = Counter()
-    for line, size, chosen in zip(lines, sizes, content, strict=True):
-        if chosen:
-            weight.update(dict.fromkeys(line.holders, size))
-    total = sizes[content].sum()
-    article: set[int] = set()
+    lines = without_marked(parser.lines, parser.spans)
+    numbers, sizes = np.array([x.number for x in lines]), np.zeros(len(parser.lines), np.int64)
+    sizes[numbers] = content_sizes(lines)
+    total = sizes.sum()
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    first, last = np.array(parser.spans or [[0, 0]]).T
+    weight = upto[last] - upto[first]
+
+    def inside(holders: np.ndarray) -> np.ndarray:
+        """Whether each line lies in one of the elements."""
+        steps = np.zeros(len(sizes) + 1, np.int64)
+        np.add.at(steps, first[holders], 1)
+        np.add.at(steps, last[holders], -1)
+        return np.cumsum(steps[:-1]) > 0
+
+    names = np.array(parser.names or [""])
+    article = np.zeros(len(sizes), bool)
     for name in ("article", "main"):
-        named = {h for h in weight if parser.names[h] == name}
-        held = sum(x for line, x in zip(lines, sizes, strict=True) if not named.isdisjoint(line.holders))
-        if not article and 2 * held > total:
+        named = inside(np.flatnonzero((names == name) & (weight > 0)))
+        if not article.any() and 2 * sizes[named].sum() > total:
             article = named
-    # Holders are numbered in page order, so the last one is the innermost.
-    article = article or {max((h for h in weight if weight[h] >= 0.9 * total), default=-1)}
+    if not article.any():
+        # Holders are numbered in page order, so the last one is the innermost.
+        article = inside(np.flatnonzero((weight > 0) & (weight >= 0.9 * total))[-1:])
     # Short lines count within the article only, content wherever it stands.
-    return " ".join(
-        x.text for x, chosen in zip(lines, content, strict=True) if chosen or not article.isdisjoint(x.holders)
-    )
+    return " ".join(x.text for x in lines if sizes[x.number] or article[x.number])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -219,8 +264,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out, character references decoded, and white
     space turned into single spaces; nothing is dropped by length. An element that
-    only its class or id marks as such a part stays if it holds the page's content. A null, empty
-    or textless page has an empty text. Other columns are ignored.
+    only its class or id marks as such a part stays if it holds the page's content, and
+    so does a form around the whole page. A null, empty or textless page has an empty
+    text. Repeated rows are each extracted, an empty table gives an empty result, and
+    other columns are ignored.
     """
 
     def extract(batches):

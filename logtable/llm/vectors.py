@@ -8,6 +8,7 @@ finds the wanted share of neighbours. Cells are searched by exact cosine.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _halves(rows: np.ndarray) -> np.ndarray:
+    """Rows with something in both halves: a single component gets a zero beside it."""
+    return rows if rows.shape[1] > 1 else np.column_stack([rows, np.zeros(len(rows))])
+
+
 def _codebook(rows: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     """Centres of a k-means clustering."""
     rows = np.unique(rows, axis=0)
@@ -57,6 +63,8 @@ class MultiIndex(NamedTuple):
         rng = np.random.default_rng(3)
         half = sample.shape[1] // 2
         index = cls(_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng), 0.0)
+        # A small sample is used several times, as the share is measured on single neighbours.
+        sample = np.tile(sample, (-(-SAMPLE_ROWS // len(sample)), 1))
         aside = rng.normal(size=sample.shape)
         aside -= (aside * sample).sum(1, keepdims=True) * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
@@ -130,30 +138,45 @@ def similar_vectors(
     ``cosine``; no pair below it is ever linked. ``recall`` is the share of
     neighbours exactly at the threshold whose cells are visited; closer ones are
     found more often. component_id is the smallest vec_id reachable over links
-    and kept marks that vector. Vectors that are null, empty, zero, hold null or
-    non-finite components, or are not as long as most, link with nothing.
+    and kept marks that vector. Vectors are compared with those of their own length,
+    which have an index of their own; those that are null, empty, zero or hold null
+    or non-finite components link with nothing.
     Equal vectors are compared once and counted as often as they occur. The
-    codebooks are fitted on at most 10,000 vectors, chosen by a hash of their id.
+    codebooks are fitted on at most 10,000 vectors of a length, chosen by a hash of their id.
     """
-    spark = vectors.sparkSession
-    stage = Staging(spark)
     kind = np.float32 if "float" in vectors.schema["embedding"].dataType.simpleString() else np.float64
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fine = rows.where(
-        F.col("vec_id").isNotNull() & (F.size("embedding") > 1) & ~bad & F.exists("embedding", lambda x: x != 0)
+        F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~bad & F.exists("embedding", lambda x: x != 0)
+    )
+    lengths = [x.n for x in fine.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
+        return rows.select(
+            "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+        )
+    named = reduce(
+        DataFrame.unionAll, [_groups(fine.where(F.size("embedding") == n), kind, cosine, recall, codewords) for n in lengths]
+    )
+    usable = F.col("vec_id").isNotNull()
+    joined = rows.join(named, "embedding", "left").select(
+        "vec_id",
+        F.when(usable, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(usable, F.coalesce("component_id", "vec_id")).alias("component_id"),
     )
-    length = fine.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    everyone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if length is None:
-        return everyone.withColumn("kept", F.lit(True))
-    same = fine.where(F.size("embedding") == length.n)
+    return joined.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _groups(same: DataFrame, kind: type, cosine: float, recall: float, codewords: int | None) -> DataFrame:
+    """(embedding, n_links, component_id) for the distinct vectors of one length."""
+    spark = same.sparkSession
+    stage = Staging(spark)
     distinct = stage.write(
         same.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct"
     )
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"]
     size = codewords or int(np.clip(np.sqrt(distinct.count() / CELL_ROWS), 2, 256))
-    learned = _unit(np.array(sample.to_pylist(), np.float64))
+    learned = _halves(_unit(np.array(sample.to_pylist(), np.float64)))
     index = spark.sparkContext.broadcast(MultiIndex.fit(learned, size, cosine, recall))
 
     def visit(batches):
@@ -161,7 +184,7 @@ def similar_vectors(
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 raw = np.array(part.column("embedding").to_pylist(), kind)
-                own, row, cell = index.value.cells(_unit(raw.astype(np.float64)))
+                own, row, cell = index.value.cells(_halves(_unit(raw.astype(np.float64))))
                 # Of two cells, the vectors of the lower one visit the higher one.
                 up = cell > own[row]
                 take = np.concatenate([np.arange(len(own)), row[up]])
@@ -209,7 +232,7 @@ def similar_vectors(
     )
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    named = (
+    return (
         distinct.join(counts, "node", "left")
         .join(classes, "node", "left")
         .select(
@@ -218,10 +241,3 @@ def similar_vectors(
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    usable = F.col("vec_id").isNotNull()
-    joined = rows.join(named, "embedding", "left").select(
-        "vec_id",
-        F.when(usable, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
-        F.when(usable, F.coalesce("component_id", "vec_id")).alias("component_id"),
-    )
-    return joined.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

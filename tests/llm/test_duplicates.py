@@ -107,3 +107,12 @@ def test_empty_tables(spark):
     assert drop_repeated_lines(nothing).isEmpty()
     assert near_duplicates(nothing).isEmpty()
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+
+
+def test_similar_vectors_of_every_length(spark):
+    rng = np.random.default_rng(2)
+    rows = [[1.0], [-2.0], [5.0], *(rng.normal(size=2).tolist() for _ in range(60)), *(rng.normal(size=3).tolist() for _ in range(90))]
+    got = sorted(similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect())
+    links = np.array([[len(a) == len(b) and np.dot(a, b) >= 0.95 * np.linalg.norm(a) * np.linalg.norm(b) for b in rows] for a in rows])
+    assert [r.n_links for r in got] == (links.sum(1) - 1).tolist()
+    assert [r.component_id for r in got] == roots(len(rows), *np.nonzero(links)).tolist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -165,3 +166,28 @@ def test_language_model_without_training_text(spark):
     rows = score_texts(documents(spark, ["a b", None]), F.lit(True)).collect()
     assert {(r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(3, 0, 0), (1, 0, 0)}
     assert all(math.isfinite(r.score) for r in rows)
+
+
+def test_pages_with_an_open_head_or_one_form_around_everything():
+    story = f"Title {prose(1, 60)} {prose(2, 50)}"
+    body = f"<h1>Title</h1><p>{prose(1, 60)}<p>{prose(2, 50)}"
+    assert main_text(f"<html><head><title>No</title><style>p{{}}</style><body>{body}") == story
+    assert main_text(f"<html><head><meta charset=utf-8><title>No</title><div>{body}</div>") == story
+    menu = "<nav><a>No</a></nav>"
+    assert main_text(f"<body><form id=aspnetForm><div>{menu}<input name=q><article>{body}</article></div></form>") == story
+    survey = f"<form><label>{prose(3, 30)}</label><input></form>"
+    assert main_text(f"<body><article>{body}</article>{survey}") == story
+    assert main_text(f"<body><article>{body}{survey}</article>") == story
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<p><b>", "<article>", "<form>", "</p><div></b>"])
+def test_time_of_pages_with_many_open_tags(tag):
+    start = time.process_time()
+    assert main_text("<b>" + f"{tag}word " * 50_000).count("word") in (0, 50_000)
+    assert time.process_time() - start < 6
+
+
+def test_pages_of_empty_and_repeated_rows(spark):
+    table = spark.createDataFrame([(1, "u", "<p>a b", "x")] * 2, "page_id long, url string, html string, text string")
+    assert [r.text for r in extract_pages(table).collect()] == ["a b", "a b"]
+    assert extract_pages(table.limit(0)).isEmpty()
