@@ -27,10 +27,19 @@ from pyspark.sql import functions as F
 from logtable.operators.positions import latest_commits, partition_positions
 from logtable.operators.records import with_keys
 from logtable.operators.seen import SEEN_SCHEMA, flag_seen, merge_seen, seen_numbers
-from logtable.operators.tables import merge_upserts, table_snapshot
+from logtable.operators.tables import merge_upserts
 from logtable.plans import balances, colours, enrichment, words
 from logtable.sources.logs import RECORD_ID, TABLE_TOPICS, read_table
-from logtable.sources.sinks import commit_version, read_positions, read_state, write_table
+from logtable.sources.sinks import (
+    commit_parts,
+    commit_version,
+    key_part,
+    latest_version,
+    read_parts,
+    read_positions,
+    read_state,
+    write_table,
+)
 
 COUNTS_SCHEMA = "word string, count long"
 BALANCES_SCHEMA = "key string, txn_count long, balance long, last_time timestamp"
@@ -203,14 +212,27 @@ def resume_balances(spark: SparkSession, base_dir: str, state_dir: str, version:
     return commit_version(state_dir, version, merged, ends, seen)
 
 
-def merge_profiles(spark: SparkSession, base_dir: str, table_dir: str, version: int | None = None) -> str:
+def merge_profiles(spark: SparkSession, base_dir: str, table_dir: str, version: int | None = None, parts: int = 64) -> str:
     """Apply the profile records past the committed positions to the saved
-    profile table (upserts and deletes) and commit it as ``version``."""
-    saved, last = read_state(spark, table_dir, PROFILES_SCHEMA)
+    profile table (upserts and deletes) and commit it as ``version``.
+
+    The table is saved in ``parts`` by key, a number that has to stay the same. Only
+    parts with new records are read and written; the others keep their files. Read it
+    with ``read_parts``.
+    """
+    last = latest_version(spark, table_dir)
     positions = read_positions(spark, table_dir, last) if last is not None else None
     log = enrichment.profiles(spark, base_dir)
-    updates = _past(log, positions)
-    table = table_snapshot(updates) if saved is None else merge_upserts(saved, updates)
-    ends = _log_end(log.select("topic_partition", "record_offset"),
-                    TABLE_TOPICS["profile_records"])
-    return commit_version(table_dir, version, table, ends)
+    updates = _past(log, positions).where(F.col("key").isNotNull())
+    changed = {row.part for row in updates.select(key_part("key", parts).alias("part")).distinct().collect()}
+    saved = read_parts(spark, table_dir, PROFILES_SCHEMA, changed)
+    ends = _log_end(log.select("topic_partition", "record_offset"), TABLE_TOPICS["profile_records"])
+    return commit_parts(table_dir, version, merge_upserts(saved, updates), "key", parts, changed, ends)
+
+
+def erase_profiles(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the enriched purchases and the profile log without the data of users deleted since."""
+    left = write_table(enrichment.erased_purchases(spark, base_dir), f"{out_dir}/enriched_left")
+    return {"left": left,
+            "inner": write_table(spark.read.parquet(left).where("matched").drop("matched", "erased"), f"{out_dir}/enriched_inner"),
+            "log": write_table(enrichment.erased_profile_log(spark, base_dir), f"{out_dir}/profile_records")}

@@ -27,7 +27,7 @@ from logtable.functions import (
 from logtable.functions.transactions import BAD_TIME, MISSING_TIME, lenient_amount
 from logtable.operators.positions import split_at_positions
 from logtable.operators.records import drop_copies, first_deliveries, mark_retries, with_keys
-from logtable.operators.scan import running_aggregates, time_bucket
+from logtable.operators.scan import continued_aggregates, running_aggregates, time_bucket
 from logtable.sources.logs import LOG_ORDER, read_table
 
 TXNS = "transaction_records"
@@ -324,3 +324,50 @@ def transaction_quarantine_replay(spark: SparkSession, base_dir: str) -> DataFra
         F.sum(F.when(F.col("late"), F.col("amount"))).cast("long").alias("amount_added"),
         F.count("*").alias("txn_count"), F.sum("amount").cast("long").alias("balance"),
         F.greatest(epoch(), F.max("event_time")).alias("last_time")).where("repaired > 0")
+
+
+def closing_balance_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily closing balances that later arrivals of that day or earlier ones change.
+
+    key, day, issued_balance, late_txns, restated_balance. A transaction is late for
+    the days from its own up to the one before its arrival, so it counts from the first
+    of them and stops at its arrival: one running sum per key over days, not one row per
+    transaction and day.
+    """
+    own, arrived = utc_day(F.col("event_time")), utc_day(F.col("record_ts"))
+    acc = accepted(transactions(spark, base_dir)).select("key", "amount", own.alias("own"), arrived.alias("arrived"))
+
+    def entry(day: str, issued: int, late: int) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(issued).alias("issued"), (F.col("amount") * issued).alias("booked"),
+                        F.lit(late).alias("late"), (F.col("amount") * late).alias("added"))
+
+    entries = F.when(F.col("own") < F.col("arrived"), F.array(entry("own", 0, 1), entry("arrived", 1, -1))) \
+        .otherwise(F.array(entry("arrived", 1, 0)))
+    sums = ["issued", "booked", "late", "added"]
+    days = acc.select("key", F.inline(entries)).groupBy("key", "day").agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+    upto = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("key", "day", "issued", *[F.sum(c).over(upto).cast("long").alias(c) for c in sums[1:]]) \
+        .where("issued > 0 and late > 0").select(
+            "key", "day", F.col("booked").alias("issued_balance"), F.col("late").alias("late_txns"),
+            (F.col("booked") + F.col("added")).alias("restated_balance"))
+
+
+def overdraft_periods(spark: SparkSession, base_dir: str, bucket_seconds: int = 60) -> DataFrame:
+    """Every period in which a customer's balance was below zero.
+
+    topic_partition and record_offset of its first transaction, key, start_ts, end_ts
+    (null while it lasts) and lowest_balance. Balances go on from the saved state.
+    """
+    balance = lenient_amount(F.variant_get(F.try_parse_json("value"), "$.balance", "variant"))
+    opening = read_table(spark, base_dir, "balance_state").select("key", balance.alias("balance"), F.lit(0).cast("long").alias("nth"))
+    acc, bucket = accepted(transactions(spark, base_dir)), time_bucket("record_ts", bucket_seconds)
+    run = continued_aggregates(acc, opening, ["key"], LOG_ORDER, bucket, {
+        "balance": ("sum", F.col("amount")), "nth": ("sum", F.lit(1).cast("long"))})
+    below, was_below = F.col("balance") < 0, (F.col("nth") > 1) & (F.col("balance") < F.col("amount"))
+    numbered = running_aggregates(run.withColumns({"below": below, "was_below": was_below}), ["key"], LOG_ORDER, bucket,
+                                  {"period": ("count", F.when(below & ~was_below, 1))})
+    first = F.min(F.when(F.col("below"), F.struct(*LOG_ORDER))).alias("first")
+    return numbered.where("below or was_below").groupBy("key", "period").agg(
+        first, F.max(F.when(~F.col("below"), F.col("record_ts"))).alias("end_ts"),
+        F.min("balance").cast("long").alias("lowest_balance")).select(
+        "first.topic_partition", "first.record_offset", "key", F.col("first.record_ts").alias("start_ts"), "end_ts", "lowest_balance")

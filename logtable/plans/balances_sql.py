@@ -257,3 +257,34 @@ SELECT key, count(*) FILTER (late) AS repaired, CAST(sum(amount) FILTER (late) A
        greatest(max(event_time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_time
 FROM usable GROUP BY key HAVING count(*) FILTER (late) > 0
 """
+
+CLOSING_BALANCE_RESTATEMENTS = ACCEPTED + """
+, issued AS (SELECT DISTINCT key, CAST(record_ts AS DATE) AS day FROM acc)
+SELECT i.key, i.day,
+       CAST(coalesce(sum(a.amount) FILTER (WHERE CAST(a.record_ts AS DATE) <= i.day), 0) AS BIGINT) AS issued_balance,
+       count(*) FILTER (WHERE CAST(a.record_ts AS DATE) > i.day) AS late_txns,
+       CAST(sum(a.amount) AS BIGINT) AS restated_balance
+FROM issued i JOIN acc a ON a.key = i.key
+    AND (CAST(a.record_ts AS DATE) <= i.day OR CAST(a.event_time AS DATE) <= i.day)
+GROUP BY i.key, i.day
+HAVING late_txns > 0
+"""
+
+OVERDRAFT_PERIODS = ACCEPTED + """
+, run AS (
+    SELECT a.*, coalesce(TRY_CAST(b.value ->> '$.balance' AS BIGINT), 0) + sum(a.amount) OVER w AS balance
+    FROM acc a LEFT JOIN balance_state b USING (key)
+    WINDOW w AS (PARTITION BY key ORDER BY record_ts, topic_partition, record_offset ROWS UNBOUNDED PRECEDING)
+), stepped AS (
+    SELECT *, coalesce(lag(balance) OVER w < 0, false) AS was_below
+    FROM run WINDOW w AS (PARTITION BY key ORDER BY record_ts, topic_partition, record_offset)
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE balance < 0 AND NOT was_below) OVER w AS period
+    FROM stepped WINDOW w AS (PARTITION BY key ORDER BY record_ts, topic_partition, record_offset ROWS UNBOUNDED PRECEDING)
+)
+SELECT arg_min(topic_partition, (record_ts, topic_partition, record_offset)) AS topic_partition,
+       arg_min(record_offset, (record_ts, topic_partition, record_offset)) AS record_offset, key,
+       min(record_ts) AS start_ts, max(record_ts) FILTER (WHERE balance >= 0) AS end_ts,
+       CAST(min(balance) AS BIGINT) AS lowest_balance
+FROM numbered WHERE balance < 0 OR was_below GROUP BY key, period
+"""

@@ -105,6 +105,39 @@ def purchase_enrichment_backfill(spark: SparkSession, base_dir: str) -> DataFram
         format_enriched(F.col("value"), F.col("_next.value")).alias("enriched"), F.col("_next.record_ts").alias("profile_ts"))
 
 
+def last_deletions(log: DataFrame) -> DataFrame:
+    """The last deletion of each user who was ever deleted: key, deleted (its place in the log)."""
+    return log.where(F.col("key").isNotNull() & F.col("value").isNull()).groupBy("key").agg(
+        F.max(F.struct(*LOG_ORDER)).alias("deleted"))
+
+
+def erased_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases as enriched on arrival, without the profiles of users deleted since.
+
+    topic_partition, record_offset, key, enriched, erased, and matched (a profile is
+    shown). Purchases after a user's last deletion keep their profile.
+    """
+    enriched = enrich_with_live_profiles(spark, base_dir)
+    joined = lookup_join(enriched, last_deletions(profiles(spark, base_dir)), "key", "left")
+    erased = F.col("matched") & F.coalesce(F.col("deleted.record_ts") > F.col("record_ts"), F.lit(False))
+    return joined.select(
+        "topic_partition", "record_offset", "key",
+        F.when(erased, format_enriched(F.col("value"), F.lit(None).cast("string"))).otherwise(F.col("enriched")).alias("enriched"),
+        erased.alias("erased"), (F.col("matched") & ~erased).alias("matched"))
+
+
+def profile_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enriched purchase, and whether its profile was erased as its user was deleted later."""
+    return erased_purchases(spark, base_dir).drop("matched")
+
+
+def erased_profile_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile log without the versions that a later deletion of their user erases."""
+    log = profiles(spark, base_dir)
+    joined = log.join(last_deletions(log), "key", "left")
+    return joined.where(F.col("deleted").isNull() | (F.struct(*LOG_ORDER) >= F.col("deleted"))).select(*log.columns)
+
+
 def profile_table_as_of(spark: SparkSession, base_dir: str,
                         cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """The profile table as it stood at an arrival cut-off, for point-in-time

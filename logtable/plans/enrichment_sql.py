@@ -162,3 +162,13 @@ SELECT b.topic_partition, b.record_offset, b.key,
 FROM bare b JOIN profiles f ON f.key = b.key AND f.value IS NOT NULL AND f.record_ts > b.record_ts
 GROUP BY b.topic_partition, b.record_offset, b.key, b.value
 """
+
+PROFILE_ERASURE = _ASOF + f"""
+, gone AS (SELECT key, max(record_ts) AS deleted FROM profiles WHERE key IS NOT NULL AND value IS NULL GROUP BY key),
+marked AS (
+    SELECT a.*, a.profile IS NOT NULL AND coalesce(g.deleted > a.record_ts, false) AS erased
+    FROM asof_rows a LEFT JOIN gone g USING (key)
+)
+SELECT topic_partition, record_offset, key, {_enriched('value', 'CASE WHEN NOT erased THEN profile END')} AS enriched, erased
+FROM marked
+"""

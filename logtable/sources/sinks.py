@@ -11,7 +11,9 @@ failed run never damages the last good state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -79,3 +81,38 @@ def commit_version(root: str, version: int | None, state: DataFrame,
         seen.write.mode("overwrite").parquet(f"{folder}/seen")
     state.write.mode("overwrite").parquet(f"{folder}/state")
     return folder
+
+
+# A keyed table may be saved in parts by key, of which a new version rewrites only
+# those it changes: its state then lists, for every part, the version that wrote it.
+PARTS_SCHEMA = "part int, written int"
+
+
+def key_part(key: str, parts: int) -> Column:
+    """The part of a saved table that a key belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def read_parts(spark: SparkSession, root: str, schema: str, among: Collection[int] | None = None) -> DataFrame:
+    """The latest version of a table saved in parts, or only the parts named in ``among``."""
+    listed, _ = read_state(spark, root, PARTS_SCHEMA)
+    held = {} if listed is None else {row.part: row.written for row in listed.collect()}
+    paths = [f"{root}/parts/version={written}/part={part}" for part, written in held.items() if among is None or part in among]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def commit_parts(root: str, version: int | None, table: DataFrame, key: str, parts: int, changed: Collection[int],
+                 positions: DataFrame | None = None) -> str:
+    """Commit a version in which the ``changed`` parts hold the rows of ``table`` and all others stay as they are."""
+    spark = table.sparkSession
+    listed, last = read_state(spark, root, PARTS_SCHEMA)
+    held = {} if listed is None else {row.part: row.written for row in listed.collect()}
+    number = version or (last or 0) + 1
+    if number <= (last or 0):
+        raise ValueError(f"version {number} is not newer than the last one committed in {root}")
+    path = f"{root}/parts/version={number}"
+    table.withColumn("part", key_part(key, parts)).repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    # A part whose rows were all deleted has no files.
+    filled = spark.read.schema("part int").parquet(path).distinct().collect()
+    now = {part: written for part, written in held.items() if part not in changed} | {row.part: number for row in filled}
+    return commit_version(root, number, spark.createDataFrame(sorted(now.items()), PARTS_SCHEMA), positions)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtable import jobs
 from logtable.plans import balances, enrichment, words
 from logtable.sources.logs import LOG_ORDER, TABLE_SCHEMAS, read_table, table_path
-from logtable.sources.sinks import latest_version, read_state
+from logtable.sources.sinks import PARTS_SCHEMA, latest_version, read_parts, read_state
 
 
 def same(a, b):
@@ -73,9 +73,28 @@ def test_incremental_profiles(spark, sf001, tmp_path):
     jobs.merge_profiles(spark, part, table)
     jobs.merge_profiles(spark, sf001, table)
     jobs.merge_profiles(spark, sf001, table)
-    merged, version = read_state(spark, table, jobs.PROFILES_SCHEMA)
-    assert version == 3
-    same(merged, enrichment.profile_table(spark, sf001))
+    assert latest_version(spark, table) == 3
+    same(read_parts(spark, table, jobs.PROFILES_SCHEMA), enrichment.profile_table(spark, sf001))
+
+
+def test_merge_leaves_other_parts_alone(spark, tmp_path):
+    """One changed and one deleted profile rewrite their own parts only."""
+    base, table = str(tmp_path / "log"), str(tmp_path / "profiles")
+
+    def arrive(offset, *rows):
+        at = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+        spark.createDataFrame(
+            [("profile-updates", 0, offset + i, at + dt.timedelta(minutes=offset + i), key, value) for i, (key, value) in enumerate(rows)],
+            TABLE_SCHEMAS["profile_records"]).write.mode("append").parquet(table_path(base, "profile_records"))
+
+    arrive(0, *((f"u{i}", f"first={i}") for i in range(40)))
+    jobs.merge_profiles(spark, base, table, parts=1000)
+    arrive(100, ("u1", "first=new"), ("u2", None))
+    jobs.merge_profiles(spark, base, table, parts=1000)
+    written = read_state(spark, table, PARTS_SCHEMA)[0].groupBy("written").count().collect()
+    assert sorted(tuple(r) for r in written)[1] == (2, 1)
+    got = {r.key: r.value for r in read_parts(spark, table, jobs.PROFILES_SCHEMA).collect()}
+    assert got == {f"u{i}": f"first={i}" for i in range(40) if i != 2} | {"u1": "first=new"}
 
 
 def test_retry_after_the_first_run_counts_once(spark, tmp_path):
@@ -128,3 +147,11 @@ def test_transactions_over_more_partitions(spark, sf001, tmp_path):
     assert rows.new_partition.between(0, 2 * rows.topic_partition.nunique() - 1).all()
     keys = rows.groupby("new_partition").key.nunique()
     assert keys.mean() < 100 or keys.max() <= 2 * keys.mean()
+
+
+def test_erased_profiles_are_in_no_output(spark, sf001, tmp_path):
+    paths = jobs.erase_profiles(spark, sf001, str(tmp_path))
+    left, inner, log = (spark.read.parquet(paths[x]) for x in ("left", "inner", "log"))
+    assert left.where("erased").count() > 0
+    assert inner.count() == left.where("matched").count() == left.where("enriched not like '%UserInfo=null'").count()
+    same(enrichment.table_snapshot(log), enrichment.profile_table(spark, sf001))
