@@ -9,6 +9,8 @@ The connector package must be on the cluster's classpath.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +49,22 @@ def to_kafka(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame
     """Rows as Kafka sink records: ``key`` and ``value`` as UTF-8 bytes."""
     return df.select(F.encode(F.col(key).cast("string"), "UTF-8").alias("key"),
                      F.encode(F.col(value).cast("string"), "UTF-8").alias("value"))
+
+
+def kafka_sink(bootstrap_servers: str, topic: str, **options: str) -> Callable[[DataFrame, int], None]:
+    """A sink for streaming jobs that writes each batch of (key, value) records to ``topic``.
+
+    Every record carries its batch's id in the header ``batch_id``, by which a reader
+    recognises a batch that was sent again after a crash.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        keyed_by_batch(records, batch_id).write.format("kafka").options(**options) \
+            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic) \
+            .option("includeHeaders", "true").save()
+    return write
+
+
+def keyed_by_batch(records: DataFrame, batch_id: int) -> DataFrame:
+    """Kafka sink records with the batch's id as a header."""
+    header = F.struct(F.lit("batch_id").alias("key"), F.encode(F.lit(str(batch_id)), "UTF-8").alias("value"))
+    return records.select("key", "value", F.array(header).alias("headers"))

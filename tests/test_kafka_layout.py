@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logtable.sources.kafka import from_kafka, to_kafka
+from logtable.sources.kafka import from_kafka, keyed_by_batch, to_kafka
 from logtable.sources.logs import RECORD_SCHEMA
 
 KAFKA_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
@@ -31,3 +31,8 @@ def test_to_kafka(spark):
     assert bytes(out.key) == "café".encode() and bytes(out.value) == b"3"
     assert to_kafka(df.select(F.lit(None).cast("string").alias("key"),
                               F.lit("x").alias("value"))).first().key is None
+
+
+def test_records_carry_their_batch(spark):
+    row = keyed_by_batch(spark.createDataFrame([(b"k", b"v", 3)], "key binary, value binary, source_offset int"), 7).first()
+    assert (row.key, row.value, [tuple(h) for h in row.headers]) == (b"k", b"v", [("batch_id", b"7")])
