@@ -1,10 +1,10 @@
 """Find documents that hold benchmark items, word for word or nearly so.
 
-A document window as long as an item can only resemble it if they share a word
-shingle, so shared shingles place the windows. Each window's SimHash is looked
-up in a multi-index over the items' fingerprints: within a radius of r bits two
-fingerprints agree on at least one of r + 1 blocks. Candidates within the radius
-are then compared shingle by shingle.
+A window similar to an item lacks few of its word shingles, so it holds one of
+the item's rarest few. These place the windows, and only the items that placed a
+window are compared with it: first by SimHash, where two fingerprints within a
+radius of r bits agree on at least one of r + 1 blocks, then shingle by shingle.
+Openings that many items share place no windows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from logtable.llm.words import HashSet, run_hashes, run_starts, split_words, tex
 
 MATCHES = "doc_id long, item_id long, similarity double, start_word long, n_words long"
 ITEM_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
+PORTION = 500_000
 
 
 def _bit_sums(hashes: np.ndarray) -> np.ndarray:
@@ -46,55 +48,69 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
 
 
+def _least_shared(item: np.ndarray, window: np.ndarray, similarity: float) -> np.ndarray:
+    """Shingles that an item and a window of these sizes share at least, if they are similar."""
+    return np.ceil(similarity * (item + window) / (1 + similarity) - 1e-9).astype(np.int64)
+
+
 class ItemIndex(NamedTuple):
-    """Benchmark items: their shingles, where each shingle stands, and their fingerprints."""
+    """Different benchmark items: their shingles, fingerprints, and the rare shingles that place windows.
+
+    ``seeds`` is sorted; ``rank`` says how many shingles of ``seed_item`` are rarer.
+    """
 
-    ids: np.ndarray
+    shingle: int
+    ids: list[list[int | None]]
     hashes: np.ndarray
     starts: np.ndarray
-    ends: np.ndarray
-    order: np.ndarray
-    owner: np.ndarray
+    sizes: np.ndarray
     prints: np.ndarray
+    seeds: np.ndarray
+    seed_item: np.ndarray
+    rank: np.ndarray
 
     @classmethod
-    def build(cls, ids: list[int | None], texts: list[str | None], shingle: int) -> ItemIndex:
-        words = split_words(pa.array(texts, pa.string()), lower=True)
-        all_hashes = run_hashes(words.hashes(), shingle)
-        good = np.flatnonzero(np.diff(words.first) >= shingle)
-        starts, ends = words.first[:-1][good], words.first[1:][good] - shingle + 1
-        hashes = np.concatenate([np.zeros(0, np.uint64), *[all_hashes[a:b] for a, b in zip(starts, ends, strict=True)]])
-        ends = np.cumsum(ends - starts)
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        owner = np.repeat(np.arange(len(good)), ends - starts)
-        names = np.array([ids[i] for i in good], dtype=object)
-        return cls(names, hashes, starts, ends, np.argsort(hashes, kind="stable"), owner, _fingerprints(hashes, starts, ends))
-
-    def windows(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """(start, length in shingles) of item-sized windows placed by the shared shingles at ``at``."""
-        ordered = self.hashes[self.order]
-        low, high = np.searchsorted(ordered, hashes[at], "left"), np.searchsorted(ordered, hashes[at], "right")
-        many = high - low
-        steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        place = self.order[np.repeat(low, many) + steps]
-        item = self.owner[place]
-        start = np.repeat(at, many) - (place - self.starts[item])
-        return np.unique(np.stack([start, self.ends[item] - self.starts[item]], axis=1), axis=0)
-
-    def within(self, prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (print, item) index pairs that differ in at most ``radius`` bits."""
+    def build(cls, named: list[tuple[int | None, np.ndarray]], shingle: int, similarity: float) -> ItemIndex:
+        """Index items given as (id, word hashes), each of at least ``shingle`` words."""
+        same: dict[bytes, list[int | None]] = {}
+        for item_id, words in named:
+            same.setdefault(words.tobytes(), []).append(item_id)
+        runs = [run_hashes(np.frombuffer(words, np.uint64), shingle) for words in same]
+        hashes, sizes = np.concatenate(runs), np.array([len(x) for x in runs])
+        starts = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(runs)), sizes)
+        _, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((counts[where], owner))
+        rank = np.arange(len(order)) - starts[owner]
+        # The smallest window that can be similar leaves out the most.
+        smallest = np.ceil(similarity * sizes - 1e-9).astype(np.int64)
+        seed = rank <= (sizes - _least_shared(sizes, smallest, similarity))[owner]
+        seeds = hashes[order[seed]]
+        by_hash = np.argsort(seeds, kind="stable")
+        prints = _fingerprints(hashes, starts, starts + sizes)
+        return cls(shingle, list(same.values()), hashes, starts, sizes, prints,
+                   seeds[by_hash], owner[seed][by_hash], rank[seed][by_hash])
+
+    def within(self, prints: np.ndarray, items: np.ndarray, radius: int) -> np.ndarray:
+        """Which fingerprints differ from those of their items in at most ``radius`` bits."""
+        differ = prints ^ self.prints[items]
         edges = np.linspace(0, 64, radius + 2).astype(int)
-        pairs = [np.zeros(0, np.int64)]
+        agree = np.zeros(len(differ), bool)
         for low, high in zip(edges[:-1], edges[1:], strict=True):
-            mask = np.uint64((1 << int(high - low)) - 1)
-            mine, items = (prints >> np.uint64(low)) & mask, (self.prints >> np.uint64(low)) & mask
-            for value in np.unique(items):
-                left, right = np.flatnonzero(mine == value), np.flatnonzero(items == value)
-                near = np.bitwise_count(prints[left][:, None] ^ self.prints[right]) <= radius
-                i, j = np.nonzero(near)
-                pairs.append(left[i] * len(self.prints) + right[j])
-        found = np.unique(np.concatenate(pairs))
-        return found // max(1, len(self.prints)), found % max(1, len(self.prints))
+            agree |= differ & np.uint64((1 << int(high)) - (1 << int(low))) == 0
+        near = np.flatnonzero(agree)
+        return near[np.bitwise_count(differ[near]) <= radius]
+
+
+def _index_items(ids: list[int | None], texts: list[str | None], shingle: int, similarity: float) -> list[ItemIndex]:
+    """An index of all items with a full shingle, and one for each smaller number of words."""
+    words = split_words(pa.array(texts, pa.string()), lower=True)
+    hashes = words.hashes()
+    groups: dict[int, list[tuple[int | None, np.ndarray]]] = {}
+    for item_id, low, high in zip(ids, words.first[:-1], words.first[1:], strict=True):
+        if high > low:
+            groups.setdefault(min(shingle, int(high - low)), []).append((item_id, hashes[low:high]))
+    return [ItemIndex.build(named, size, similarity) for size, named in sorted(groups.items())]
 
 
 def find_benchmark_items(
@@ -103,13 +119,15 @@ def find_benchmark_items(
     """One row per document and benchmark item found in it.
 
     ``docs`` has doc_id and text, ``items`` has item_id and text. A document
-    holds an item if one of its windows of the item's length has a weighted
-    similarity of word shingles of at least ``similarity``; words are compared
-    with A to Z lower-cased. Returns doc_id, item_id, similarity, start_word and
+    holds an item if one of its windows of the item's length (or the whole text,
+    if that is shorter) has a weighted similarity of word shingles of at least
+    ``similarity``; words are compared with A to Z lower-cased. An item with
+    fewer words than a shingle is one shingle: it is found word for word. Returns doc_id, item_id, similarity, start_word and
     n_words of the best window (the first of equal ones). The default radius
     keeps more than 99.9% of windows right at a similarity of 0.8 and practically
-    all closer ones. Null texts and items shorter than a shingle match nothing;
-    equal items are each reported. Items are sent to the executors in portions
+    all closer ones. Null texts and those without words match nothing; equal items
+    and repeated documents are each reported, empty tables give an empty result,
+    and other columns are ignored. Items are sent to the executors in portions
     of at most about 8 MB of text, with one pass over the documents for each.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -120,11 +138,11 @@ def find_benchmark_items(
 
     def search(portion: int) -> DataFrame:
         held = wanted.where(part == portion).distinct().collect()
-        index = ItemIndex.build([x.item_id for x in held], [x.text for x in held], shingle)
+        indexes = _index_items([x.item_id for x in held], [x.text for x in held], shingle, similarity)
 
         def find(batches):
-            for chunk in text_chunks(batches):
-                found = _search_chunk(chunk, index, shingle, similarity, radius)
+            for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+                found = _search_chunk(chunk, indexes, similarity, radius)
                 columns = list(zip(*found, strict=True)) or [()] * 5
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 names = ("doc_id", "item_id", "similarity", "start_word", "n_words")
@@ -135,44 +153,84 @@ def find_benchmark_items(
     return reduce(DataFrame.unionAll, [search(i) for i in range(portions)])
 
 
-def _search_chunk(
-    chunk: pa.RecordBatch, index: ItemIndex, shingle: int, similarity: float, radius: int
-) -> list[tuple]:
+def _search_chunk(chunk: pa.RecordBatch, indexes: list[ItemIndex], similarity: float, radius: int) -> list[tuple]:
     words = split_words(chunk.column("text"), lower=True)
-    hashes = run_hashes(words.hashes(), shingle)
-    at = HashSet(index.hashes).positions(hashes)
-    at = at[run_starts(words.first, shingle)[at]]
-    if not len(at):
+    hashes, text_of = words.hashes(), words.text_of_word()
+    ids = chunk.column("doc_id").to_pylist()
+    found = []
+    for index in indexes:
+        best = _best_windows(words.first, text_of, run_hashes(hashes, index.shingle), index, similarity, radius)
+        for (text, item), (score, start, size) in best.items():
+            found += [(ids[text], x, score, start, size + index.shingle - 1) for x in index.ids[item]]
+    return found
+
+
+def _best_windows(
+    first: np.ndarray, text_of: np.ndarray, hashes: np.ndarray, index: ItemIndex, similarity: float, radius: int
+) -> dict[tuple[int, int], tuple[float, int, int]]:
+    """For (text, item), the similarity, first word and number of shingles of the most similar window."""
+    shared = HashSet(index.hashes).positions(hashes)
+    shared = shared[run_starts(first, index.shingle)[shared]]
+    seen = np.zeros(len(hashes) + 1, np.int64)
+    seen[shared + 1] = 1
+    seen = np.cumsum(seen)
+
+    low = np.searchsorted(index.seeds, hashes[shared], "left")
+    many = np.searchsorted(index.seeds, hashes[shared], "right") - low
+    best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    for part in _portions(many):
+        entry, at = _ranges(low[part], many[part]), np.repeat(shared[part], many[part])
+        item, text = index.seed_item[entry], text_of[at]
+        begin, end = first[text], first[text + 1] - index.shingle + 1
+        size = np.minimum(index.sizes[item], end - begin)
+        least = _least_shared(index.sizes[item], size, similarity)
+        # All windows around the shingle lie between these; they need enough shingles of any items.
+        start, last = np.maximum(at - size + 1, begin), np.minimum(at, end - size)
+        good = (least <= size) & (index.rank[entry] <= index.sizes[item] - least)
+        good &= seen[last + size] - seen[start] >= least
+        start, last, item, size, least = (x[good] for x in (start, last, item, size, least))
+        for some in _portions(last - start + 1):
+            count = (last - start + 1)[some]
+            place = _ranges(start[some], count)
+            of, long, need = (np.repeat(x[some], count) for x in (item, size, least))
+            full = seen[place + long] - seen[place] >= need
+            if full.any():
+                windows = np.unique(np.stack([place[full], long[full], of[full]]), axis=1)
+                _verify(windows, first, text_of, hashes, index, similarity, radius, best)
+    return best
+
+
+def _portions(counts: np.ndarray) -> list[slice]:
+    """Cut rows that stand for ``counts`` entries each into slices of about ``PORTION`` entries."""
+    if not len(counts):
         return []
-    text_of = words.text_of_word()
-    windows = np.concatenate(
-        [
-            np.column_stack([found := index.windows(hashes, seeds), np.full(len(found), text_of[seeds[0]])])
-            for seeds in np.split(at, np.flatnonzero(np.diff(text_of[at])) + 1)
-        ]
-    )
-    start, length, text = windows.T
-    # A window that would leave its text is moved to the text's edge, and cut if the text is shorter.
-    first, last = words.first[text], words.first[text + 1] - shingle + 1
-    start = np.maximum(np.minimum(start, last - length), first)
-    end = np.minimum(start + length, last)
-    start, end, text = np.unique(np.stack([start, end, text]), axis=1)
+    at = np.flatnonzero(np.diff(np.cumsum(counts) // PORTION)) + 1
+    return [slice(a, b) for a, b in zip([0, *at], [*at, len(counts)], strict=True)]
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for every start, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
 
+def _verify(windows, first, text_of, hashes, index, similarity, radius, best) -> None:
+    """Enter the (start, size, item) windows that are similar to their item into ``best``."""
+    start, size, item = windows
     # Only the shingles inside windows are expanded into bits.
     used = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(used, start, 1)
-    np.add.at(used, end, -1)
+    np.add.at(used, start + size, -1)
     inside = np.cumsum(used[:-1]) > 0
     place = np.concatenate([[0], np.cumsum(inside)])
-    prints = _fingerprints(hashes[inside], place[start], place[end])
-
-    best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for i, j in zip(*index.within(prints, radius), strict=True):
-        score = weighted_similarity(hashes[start[i] : end[i]], index.hashes[index.starts[j] : index.ends[j]])
-        if score >= similarity and score > best.get((text[i], j), (0.0,))[0]:
-            best[text[i], j] = (score, int(start[i] - words.first[text[i]]), int(end[i] - start[i]) + shingle - 1)
-    ids = chunk.column("doc_id").to_pylist()
-    return [(ids[t], index.ids[j], *what) for (t, j), what in sorted(best.items())]
+    prints = _fingerprints(hashes[inside], place[start], place[start + size])
+    for i in index.within(prints, item, radius):
+        a, n, j = int(start[i]), int(size[i]), int(item[i])
+        score = weighted_similarity(hashes[a : a + n], index.hashes[index.starts[j] :][: index.sizes[j]])
+        text = int(text_of[a])
+        rival = best.get((text, j), (0.0, 0, 0))
+        word = a - int(first[text])
+        if score >= similarity and (score, -word) > (rival[0], -rival[1]):
+            best[text, j] = (score, word, n)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

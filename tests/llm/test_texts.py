@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import time
@@ -61,8 +62,8 @@ def test_benchmark_items_in_documents(spark):
            find_benchmark_items(documents(spark, texts), table).collect()}
     n = len(ODD)
     # Upper-casing leaves letters beyond A to Z changed, so only the plain items match in full.
-    plain = {(n + 1, 5, 0, 25), (n + 3, 7, 0, 27)}
-    assert plain <= got and not {d for d, *_ in got} & {*range(n), n + 2}
+    plain = {(n + 1, 5, 0, 25), (n + 3, 7, 0, 27), (ODD.index("a b c"), 51, 0, 3)}
+    assert plain <= got and {d for d, *_ in got} <= {d for d, *_ in plain} | {n}
 
 
 @pytest.mark.parametrize("counts", [{5: 3}, {2048: 4, 1: 9}, {i: i % 7 + 1 for i in range(1, 2049)}, {1500: 10, 500: 25}])
@@ -191,3 +192,51 @@ def test_pages_of_empty_and_repeated_rows(spark):
     table = spark.createDataFrame([(1, "u", "<p>a b", "x")] * 2, "page_id long, url string, html string, text string")
     assert [r.text for r in extract_pages(table).collect()] == ["a b", "a b"]
     assert extract_pages(table.limit(0)).isEmpty()
+
+
+def most_similar_windows(texts, items, shingle=5):
+    """Every (text, item) with a similar window, and the best similarity, by comparing all windows."""
+    found = {}
+    for (i, text), (j, item) in itertools.product(enumerate(texts), enumerate(items)):
+        words, wanted = (text or "").split(), (item or "").split()
+        size = min(shingle, len(wanted))
+        runs, want = ([tuple(w[k : k + size]) for k in range(len(w) - size + 1)] for w in (words, wanted))
+        if not wanted or not runs:
+            continue
+        long = min(len(want), len(runs))
+        for k in range(len(runs) - long + 1):
+            a, b = Counter(runs[k : k + long]), Counter(want)
+            score = (a & b).total() / (a | b).total()
+            if score >= 0.8:
+                found[i, j] = max(score, found.get((i, j), 0))
+    return found
+
+
+def test_benchmark_items_equal_a_search_of_all_windows(spark):
+    opening = prose(1, 9)
+    items = [f"{opening} {prose(100 + i, 8 + i)}" for i in range(30)]
+    near = items[20].split()
+    near[12] = "other"
+    items += [" ".join(near), items[3], prose(2, 4), prose(3, 1), "ha " * 30, None, ""]
+    texts = [None, "", opening, *(f"{prose(200 + i, 30)} {x} {prose(300 + i, 9)}" for i, x in enumerate(items) if x)]
+    for i, item in enumerate(items[:30]):
+        words = item.split()
+        texts += [" ".join(words[:-2]), " ".join([*words[:14], "new", *words[14:], "end"]),
+                  f"{prose(i, 7)} {' '.join(words[len(words) // 2 :] + words[: len(words) // 2])}"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, texts)
+    rows = find_benchmark_items(docs, table).collect()
+    got = {(r.doc_id, r.item_id): pytest.approx(r.similarity) for r in rows}
+    assert got == most_similar_windows(texts, items) and len(got) == len(rows)
+    assert find_benchmark_items(docs.unionAll(docs), table).count() == 2 * len(rows)
+    assert find_benchmark_items(docs.limit(0), table).isEmpty() and find_benchmark_items(docs, table.limit(0)).isEmpty()
+
+
+def test_time_of_benchmark_items_with_a_common_opening(spark):
+    opening = "Which of the following statements about the history of the city is right"
+    items = [f"{opening} {prose(i, 12)}" for i in range(4000)]
+    texts = [f"{opening} {prose(5000 + i, 60)} {items[i % 4000]}" for i in range(10_000)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    start = time.monotonic()
+    assert find_benchmark_items(documents(spark, texts), table).count() == 10_000
+    assert time.monotonic() - start < 60
