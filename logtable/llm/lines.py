@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A line feed in front of a line that is not blank.
+_NEXT_LINE = r"\n(?= *+[^ \n])"
+
+
 def _windows(lines: Column, size: int) -> Column:
     """Two independent hashes of every run of ``size`` lines, with its position."""
 
@@ -22,11 +26,12 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Lines are compared trimmed, and blank lines are passed over. The first
     occurrence by (doc_id, position) stays; every line covered by a later one
-    goes. Returns the columns of ``docs`` with the new ``text``, plus
+    goes, also where it overlaps the first (of four equal lines one stays), and
+    takes the blank lines after it along. Returns the columns of ``docs`` with the new ``text``, plus
     ``n_lines`` (lines that are not blank) and ``n_removed`` in front of any
     columns of those names, which are replaced. A document that loses nothing
-    keeps its text byte for byte; one that loses lines has its other lines
-    joined by line feeds; one that loses all has an empty text. Null and short
+    keeps its text byte for byte, and one that loses lines keeps the others with
+    the blank lines around them; one that loses all has an empty text. Null and short
     texts lose nothing. Rows that agree in doc_id and text count as one
     document and keep the same lines.
     """
@@ -35,10 +40,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col("doc_id").alias("id"),
         F.xxhash64(text).alias("version"),
-        F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.trim(x) != "").alias("lines"),
+        F.split(F.coalesce(text, F.lit("")), _NEXT_LINE).alias("parts"),
     )
+    # Each part is a line with the blank lines after it; only the first can be blank throughout.
+    blank = F.trim(F.translate(F.get("parts", F.lit(0)), "\n", "")) == ""
+    held = held.withColumn("blank", blank.cast("int"))
+    held = held.withColumn("lines", F.slice("parts", F.col("blank") + 1, F.size("parts")))
     runs = held.select(
-        "id", "version", F.inline(_windows(F.transform("lines", lambda x: F.trim(x)), window))
+        "id", "version", F.inline(_windows(F.transform("lines", lambda x: F.trim(F.substring_index(x, "\n", 1))), window))
     )
     place = F.struct("id", "version", "pos")
     first = (
@@ -56,7 +65,9 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.when(F.col("starts").isNotNull(), F.array_except(every, gone))
     result = held.join(covered, same, "left").withColumn("kept", kept)
-    cut = F.array_join(F.transform("kept", lambda i: F.get(F.col("lines"), i)), "\n")
+    left = F.transform("kept", lambda i: F.get(F.col("lines"), i))
+    front = F.when(F.size("kept") > 0, F.slice("parts", 1, F.col("blank"))).otherwise(F.array())
+    cut = F.array_join(F.concat(front, left), "\n")
     return result.select(
         *[
             F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(cut).alias(c)

@@ -49,6 +49,33 @@ def test_repeated_lines(spark):
     assert sorted(str(r) for r in twice.distinct().collect()) == sorted(str(r) for r in got.values())
 
 
+def kept_lines(texts):
+    """Texts without later windows of three lines, found one after the other."""
+    seen = set()
+    for text in texts:
+        lines = (text or "").split("\n")
+        full = [i for i, x in enumerate(lines) if x.strip(" ")]
+        gone = set()
+        for k in range(len(full) - 2):
+            window = tuple(lines[i].strip(" ") for i in full[k : k + 3])
+            if window in seen:
+                for at in range(k, k + 3):
+                    gone |= set(range(full[at], [*full, len(lines)][at + 1]))
+            seen.add(window)
+        rest = [x for i, x in enumerate(lines) if i not in gone]
+        yield text if not gone else "\n".join(rest) if any(x.strip(" ") for x in rest) else ""
+
+
+def test_repeated_lines_with_blank_lines(spark):
+    rng = np.random.default_rng(4)
+    lines = ["", "  ", "\t", "a", " b", "c ", "d", "é f"]
+    texts = ["\n".join(lines[i] for i in rng.integers(0, 8, n)) for n in rng.integers(0, 14, 150)]
+    texts += ["x1\n\ny1\n\n q\nr\ns", "\n \nx2\n\ny2\nq\n\nr\ns\n\nz2\n\n"]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == list(kept_lines(texts))
+    assert got[len(texts) - 1] == "\n \nx2\n\ny2\nz2\n\n"
+
+
 def slow_simhash(text):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
