@@ -27,11 +27,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages of three lines that an earlier document holds; n_chars follows the text."""
-    cleaned = drop_repeated_lines(docs)
+    # The operator's own counts must not replace columns of the same names.
+    other = {c: f"document_{c}" for c in docs.columns if c.lower() in ("n_lines", "n_removed")}
+    cleaned = drop_repeated_lines(docs.withColumnsRenamed(other))
     if "n_chars" in docs.columns:
         changed = F.col("n_removed") > 0
         cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+    return cleaned.select(*[F.col(other.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
