@@ -9,45 +9,56 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtable.llm.words import split_words, text_buffers, text_chunks, tidy
+from logtable.llm.words import mix, split_words, text_buffers, text_chunks, tidy
 
-TERMS = 2048
-# Bytes of text counted at a time: Python workers keep the memory of their largest chunk between stages.
-CHUNK_BYTES = 1 << 19
-_LETTER_PAIRS = TERMS - 16
-_PAIR_TERM = np.random.default_rng(7).integers(0, _LETTER_PAIRS, 1 << 16)
+# Hashed terms: pairs of bytes, words, and pairs of neighbouring words.
+BYTE_PAIRS, WORDS, WORD_PAIRS = 1024, 512, 512
+TERMS = BYTE_PAIRS + WORDS + WORD_PAIRS
+# Texts counted at a time: Python workers keep the memory of their largest chunk between stages.
+CHUNK_BYTES, CHUNK_ROWS = 1 << 19, 512
+_PAIR_TERM = np.random.default_rng(7).integers(0, BYTE_PAIRS, 1 << 16)
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
-    """Term frequencies of texts: hashed byte pairs, and how words repeat and are spelled."""
+    """Term frequencies of texts.
+
+    A pair of words is hashed by the difference of their hashes, so a word said
+    twice is one and the same term whatever the word.
+    """
     data, offsets = text_buffers(column)
     n = len(offsets) - 1
     counts = np.zeros((n, TERMS), np.float32)
+
+    def add(owner: np.ndarray, terms: np.ndarray) -> None:
+        counts[:] += np.bincount(owner * TERMS + terms, minlength=n * TERMS).reshape(n, TERMS)
+
     if len(data) > 1:
         text = np.repeat(np.arange(n), np.diff(offsets))
-        pairs = _PAIR_TERM[data[:-1].astype(np.int64) << 8 | data[1:]]
         same = text[:-1] == text[1:]
-        counts += np.bincount((text[:-1] * TERMS + pairs)[same], minlength=n * TERMS).reshape(n, TERMS)
+        add(text[:-1][same], _PAIR_TERM[data[:-1].astype(np.int64) << 8 | data[1:]][same])
     words = split_words(column)
     if len(words.starts):
         owner, hashes = words.text_of_word(), words.hashes()
-        last = words.data[words.ends - 1]
-        letter = (last >= 128) | ((last | 32) >= 97) & ((last | 32) <= 122)
-        upper = (last >= 65) & (last <= 90)
-        again = np.zeros(len(owner), bool)
-        again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-        sign = ~letter & ~np.isin(last, np.frombuffer(b".,;:?", np.uint8))
-        for k, mark in enumerate((again, upper, sign, words.ends - words.starts == 1)):
-            # A mark weighs as much as all letter pairs of its words.
-            weight = 8 * np.bincount(owner[mark], minlength=n)
-            counts[:, _LETTER_PAIRS + k] = weight
+        add(owner, BYTE_PAIRS + (hashes % np.uint64(WORDS)).astype(np.int64))
+        same = owner[:-1] == owner[1:]
+        steps = mix(np.diff(hashes)[same]) % np.uint64(WORD_PAIRS)
+        add(owner[:-1][same], BYTE_PAIRS + WORDS + steps.astype(np.int64))
     return counts
 
 
+def label_weights(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How unevenly each term is spread over the two labels: the log ratio of its shares of their terms."""
+    if labels.min() == labels.max():
+        return np.ones(counts.shape[1], np.float32)
+    sums = np.stack([counts[labels == x].sum(0, dtype=np.float64) + 5 for x in (0, 1)])
+    shares = sums / sums.sum(1, keepdims=True)
+    return (np.abs(np.log(shares[1] / shares[0])) + 0.3).astype(np.float32)
+
+
 class Neighbours(NamedTuple):
     """Labelled documents as unit vectors, and how to project others next to them."""
 
-    idf: np.ndarray
+    weights: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -55,14 +66,15 @@ class Neighbours(NamedTuple):
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int) -> Neighbours:
         idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-        weighted = _unit(np.sqrt(counts) * idf)
+        weights = idf * label_weights(counts, labels)
+        weighted = _unit(np.sqrt(counts) * weights)
         values, axes = np.linalg.eigh(weighted.T @ weighted)
         axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions]).astype(np.float32)
-        return cls(idf, axes, _unit(weighted @ axes), labels.astype(np.float32))
+        return cls(weights, axes, _unit(weighted @ axes), labels.astype(np.float32))
 
     def score(self, counts: np.ndarray, k: int) -> np.ndarray:
         """Share of label 1 among the k nearest, weighted by cosine; the overall share where nothing is near."""
-        vectors = _unit(_unit(np.sqrt(counts) * self.idf) @ self.axes)
+        vectors = _unit(_unit(np.sqrt(counts) * self.weights) @ self.axes)
         out = np.empty(len(vectors))
         for at in range(0, len(vectors), 512):
             close = vectors[at : at + 512] @ self.vectors.T
@@ -95,7 +107,8 @@ def score_quality(
     on doc_id) excludes rows from them. The score is the similarity-weighted
     share of label 1 among the ``k`` nearest; predicted is 1 from 0.5 on. Labels
     other than 0 and 1, and documents whose labels disagree, are not learned
-    from. Null and empty texts are near nothing and get the neighbours' overall
+    from; of rows that share a doc_id the smallest text is. Terms count by how
+    unevenly they are spread over the two labels. Null and empty texts are near nothing and get the neighbours' overall
     share; without any usable label every score is 0.5.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -107,13 +120,14 @@ def score_quality(
         .agg(F.min(label).alias("label"), F.max(label).alias("most"))
         .where("label = most")
     )
-    known = known.join(rows.where("length(trim(text)) > 0").select("doc_id").distinct(), "doc_id", "left_semi")
+    filled = rows.where("length(trim(text)) > 0")
+    known = known.join(filled.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = [known.where(F.col("label") == x).orderBy(F.xxhash64("doc_id")).limit(per_label) for x in (0, 1)]
     picked = {x.doc_id: x.label for x in chosen[0].unionAll(chosen[1]).select("doc_id", "label").collect()}
     ids = docs.sparkSession.createDataFrame([(x,) for x in picked], "doc_id long")
 
     def count(batches):
-        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES, rows=CHUNK_ROWS):
             counts = term_counts(chunk.column("text")).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array([x.tobytes() for x in counts], pa.binary())], ["doc_id", "counts"]
@@ -121,7 +135,8 @@ def score_quality(
 
     model = None
     if picked:
-        sample = rows.join(F.broadcast(ids), "doc_id").mapInArrow(tidy(count), "doc_id long, counts binary")
+        texts = filled.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        sample = texts.mapInArrow(tidy(count), "doc_id long, counts binary")
         learned = {x.doc_id: bytes(x.counts) for x in sample.collect()}
         order = sorted(learned)
         matrix = np.frombuffer(b"".join(learned[x] for x in order), np.float32).reshape(-1, TERMS)
@@ -129,7 +144,7 @@ def score_quality(
         model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def score(batches):
-        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES, rows=CHUNK_ROWS):
             n = chunk.num_rows
             scores = model.value.score(term_counts(chunk.column("text")), k) if model else np.full(n, 0.5)
             yield pa.RecordBatch.from_arrays(
@@ -141,6 +156,10 @@ def score_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents with a quality score of at least 0.5, all columns unchanged."""
+    """Keep the documents with a quality score of at least 0.5, all columns unchanged.
+
+    Rows that share a doc_id are one document: if one of them is poor, all go.
+    Rows without a doc_id stay.
+    """
     poor = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
     return docs.join(poor, "doc_id", "left_anti")

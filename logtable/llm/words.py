@@ -140,15 +140,15 @@ def run_starts(first: np.ndarray, length: int) -> np.ndarray:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES, rows: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a chunk holds at most ``limit`` bytes of text, or one row."""
+    """Cut batches so that a chunk holds at most ``limit`` bytes of text and ``rows`` rows, or one row."""
     for batch in batches:
         _, offsets = text_buffers(batch.column(column))
         at = 0
         while at < batch.num_rows:
             to = int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1
-            to = min(max(to, at + 1), batch.num_rows)
+            to = min(max(to, at + 1), at + rows, batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
 

@@ -18,7 +18,7 @@ from logtable.llm.decontamination import find_benchmark_items
 from logtable.llm.language_model import LogBilinear, score_texts
 from logtable.llm.packing import pack_histogram, pack_pieces, token_pieces
 from logtable.llm.pages import extract_pages, main_text
-from logtable.llm.quality import score_quality
+from logtable.llm.quality import drop_low_quality, score_quality
 from tests.llm.corpus import ODD, documents, prose
 
 PAGE = """<html><head><title>No</title><style>p{}</style></head><body><nav><ul><li><a href=/>No</a></ul></nav>
@@ -104,6 +104,17 @@ def test_quality_on_held_out_documents(spark):
     assert tuple(nothing) == (0.5, 0.5)
 
 
+def test_quality_knows_repeated_words_it_never_saw(spark):
+    # Poor texts say each of their words many times; no word is shared by two texts.
+    texts = [prose(i, 90) if i % 4 else " ".join(w for w in prose(i, 9).split() for _ in range(10)) for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(160)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    predicted = {r.doc_id: r.predicted for r in score_quality(docs, labels).collect()}
+    assert sum(predicted[i] == int(i % 4 > 0) for i in range(160, 240)) >= 78
+    kept = {r.doc_id for r in drop_low_quality(docs.unionAll(docs), labels).collect()}
+    assert kept == {i for i, x in predicted.items() if x}
+
+
 def test_language_model_beats_the_unigram_baseline(spark):
     pairs = [("red", "fox"), ("old", "oak"), ("wet", "fog"), ("big", "sea")]
     texts = [" ".join(w for k in np.random.default_rng(i).integers(0, 4, 60) for w in pairs[k]) for i in range(150)]
