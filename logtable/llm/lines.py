@@ -12,13 +12,15 @@ _NEXT_LINE = r"\n(?= *+[^ \n])"
 
 def _windows(lines: Column, size: int) -> Column:
     """Two independent hashes of every run of ``size`` lines, with its position."""
+    # The lines are laid side by side first: an array looked up inside the function would be built anew for every run.
+    shifted = [F.slice(lines, k + 1, F.size(lines)) for k in range(size)]
+    runs = F.slice(F.arrays_zip(*shifted), 1, F.greatest(F.size(lines) - size + 1, F.lit(0)))
 
-    def window(i: Column) -> Column:
-        run = [F.get(lines, i + k) for k in range(size)]
-        return F.struct(i.alias("pos"), F.xxhash64(*run).alias("h1"), F.xxhash64(*run[::-1]).alias("h2"))
+    def window(run: Column, i: Column) -> Column:
+        held = [run.getField(str(k)) for k in range(size)]
+        return F.struct(i.alias("pos"), F.xxhash64(*held).alias("h1"), F.xxhash64(*held[::-1]).alias("h2"))
 
-    count = F.size(lines) - size
-    return F.when(count >= 0, F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), window))
+    return F.transform(runs, window)
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -46,9 +48,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     blank = F.trim(F.translate(F.get("parts", F.lit(0)), "\n", "")) == ""
     held = held.withColumn("blank", blank.cast("int"))
     held = held.withColumn("lines", F.slice("parts", F.col("blank") + 1, F.size("parts")))
-    runs = held.select(
-        "id", "version", F.inline(_windows(F.transform("lines", lambda x: F.trim(F.substring_index(x, "\n", 1))), window))
-    )
+    trimmed = F.transform("lines", lambda x: F.trim(F.substring_index(x, "\n", 1))).alias("trimmed")
+    runs = held.select("id", "version", trimmed).select("id", "version", F.inline(_windows(F.col("trimmed"), window)))
     place = F.struct("id", "version", "pos")
     first = (
         runs.groupBy("h1", "h2")
