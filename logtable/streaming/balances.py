result_topics_stream: decode transactions once and look up partitions once

Symptom: Publishing the four result topics decoded and deduplicated every transaction twice, and read the purchase and profile logs twice just to list their partitions.
Evidence: The plan of the balance batch held two decode steps above the same records, because the new balances were used in a semi-join and again in a union. The partition lookup ran at the start and again at the end of the job.
Fix: New balances are added to the saved ones by one left join, which uses them once. The partitions found at the start are handed on to the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1750 -> 1661 s, shuffle 6.62 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 17.95 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7507 -> 6208 s, shuffle 42.61 -> 29.63 GB, spill 0.00 -> 0.00 GB, read 162.64 -> 104.51 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1754 -> 1594 s, shuffle 5.88 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 17.21 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -41,9 +41,11 @@ def _balances(records: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
     first = flag_seen(batch.deliveries(records), known["record_numbers"], "topic_partition", "record_offset", "copy")
     first = flag_seen(first, known["sequences"], "producer_id", "producer_seq", "retry")
     new = batch.fold_balances(first.where("accepted and not copy and not retry"))
-    saved = known["output"].join(new.select("key"), "key", "left_semi")
-    return new.unionByName(saved).groupBy("key").agg(
-        F.sum("txn_count").alias("txn_count"), F.sum("balance").alias("balance"), F.max("last_time").alias("last_time"))
+    # The join uses the new balances once, so their transactions are decoded once.
+    saved = known["output"].select("key", *[F.col(c).alias(f"saved_{c}") for c in ("txn_count", "balance", "last_time")])
+    return new.join(saved, "key", "left").select(
+        "key", *[(F.col(c) + F.coalesce(f"saved_{c}", F.lit(0))).alias(c) for c in ("txn_count", "balance")],
+        F.greatest("last_time", "saved_last_time").alias("last_time"))
 
 
 def _seen_deliveries(records: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:

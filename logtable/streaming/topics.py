@@ -7,6 +7,8 @@ remembers ids, or writes each batch to a place of its own, holds every record on
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,12 @@ def topic_folder(path: str) -> Sink:
 
 
 def publish_results(spark: SparkSession, base_dir: str, run_dir: str, sinks: dict[str, Sink],
-                    max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list:
-    """Start (or resume) all four live jobs, each publishing to the sinks of its topics."""
+                    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                    lanes: Collection[int] | None = None) -> list:
+    """Start (or resume) all four live jobs, each publishing to the sinks of its topics.
+
+    ``lanes`` are those of ``start_live_enrichment``.
+    """
     def purchases(enriched: DataFrame, batch_id: int) -> None:
         sinks[PURCHASES](purchase_records(enriched), batch_id)
         sinks[MATCHED](purchase_records(enriched.where("matched")), batch_id)
@@ -65,7 +71,7 @@ def publish_results(spark: SparkSession, base_dir: str, run_dir: str, sinks: dic
                             publish=lambda rows, i: sinks[COLOURS](count_records(rows, "colour"), i)),
         start_bank_balance(spark, base_dir, f"{run_dir}/balances", **options,
                            publish=lambda rows, i: sinks[BALANCES](balance_records(rows), i)),
-        start_live_enrichment(spark, base_dir, f"{run_dir}/purchases", **options, publish=purchases)]
+        start_live_enrichment(spark, base_dir, f"{run_dir}/purchases", **options, lanes=lanes, publish=purchases)]
 
 
 def read_topics(spark: SparkSession, topics_dir: str) -> DataFrame:
@@ -87,10 +93,11 @@ def result_topics_stream(spark: SparkSession, base_dir: str, work_dir: str | Non
     """Publish the results of all four live jobs over everything available, and read the topics back."""
     run_dir = new_run_dir(spark, "result_topics_stream", work_dir)
     sinks = {topic: topic_folder(f"{run_dir}/topics/{topic}") for topic in (WORDS, COLOURS, BALANCES, PURCHASES, MATCHED)}
-    for query in publish_results(spark, base_dir, run_dir, sinks, max_files_per_trigger):
+    lanes = enrichment_lanes(spark, base_dir)
+    for query in publish_results(spark, base_dir, run_dir, sinks, max_files_per_trigger, lanes=lanes):
         run_to_end(query)
     # Purchases still held at the end of input are published as well.
-    rest = LIVE_ENRICHMENT.rest(spark, f"{run_dir}/purchases", enrichment_lanes(spark, base_dir))
+    rest = LIVE_ENRICHMENT.rest(spark, f"{run_dir}/purchases", lanes)
     published = read_topics(spark, f"{run_dir}/topics")
     for topic, rows in ((PURCHASES, rest), (MATCHED, rest.where("matched"))):
         published = published.unionByName(purchase_records(rows).withColumn("topic", F.lit(topic)))
