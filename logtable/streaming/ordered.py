bank_balance_stream_changelog: compute each batch's transactions once

Symptom: The balance changelog decoded, deduplicated and sorted every transaction four times for one set of output rows.
Evidence: The plan of a batch held four decode steps and as many shuffles over the same cached records. With adaptive execution Spark does not share a shuffle that starts from cached rows, while it does share one that starts from files.
Fix: Records released in log order are written to files that the next batch replaces, and changes are computed from these. Changes are cached while a batch uses them instead of being read back, in place of the second cache of the raw records. State tables that are still empty no longer bring joins and shuffles into the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1478 -> 1003 s, shuffle 6.79 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 14.21 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7686 -> 4206 s, shuffle 43.90 -> 21.21 GB, spill 0.00 -> 0.00 GB, read 149.98 -> 78.91 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1588 -> 941 s, shuffle 5.35 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 25.92 -> 13.55 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -64,7 +64,7 @@ class LogOrder:
     """
 
     def __init__(self, run_dir: str, schema: str, partitions: Collection[int], lane: str = "topic_partition") -> None:
-        self.partitions, self.lane = partitions, lane
+        self.partitions, self.lane, self.staged = partitions, lane, f"{run_dir}/released"
         self.held = BatchTable(f"{run_dir}/held", schema)
         self.marks = BatchTable(f"{run_dir}/marks", "topic_partition int, latest timestamp", lambda rows: rows.groupBy(
             "topic_partition").agg(F.max("latest").alias("latest")))
@@ -82,6 +82,15 @@ class LogOrder:
         self.held.write(batch.where(time >= F.lit(now)), batch_id, time >= F.lit(now))
         return batch.unionByName(waiting).where(time < F.lit(now))
 
+    def stage(self, released: DataFrame) -> DataFrame:
+        """Released records, read from files that the next batch replaces.
+
+        Running totals use their records several times. Spark computes a shuffle of
+        file rows once for all uses, but a shuffle of cached rows anew for each.
+        """
+        released.write.mode("overwrite").parquet(self.staged)
+        return released.sparkSession.read.schema(self.held.schema).parquet(self.staged)
+
     def waiting(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The records that the batches before ``batch_id`` have not released."""
         held = self.held.before(spark, batch_id)
@@ -123,20 +132,23 @@ class OrderedJob(NamedTuple):
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             batch.persist()
-            ripe = order.release(batch, batch_id).persist() if order else batch
+            ripe = order.release(batch, batch_id) if order else batch
+            known = {name: table.before(spark, batch_id) for name, table in tables.items()}
+            if output:
+                known["output"] = output.before(spark, batch_id)
+            changes = self.changes(order.stage(ripe) if order else ripe, known)
             try:
-                known = {name: table.before(spark, batch_id) for name, table in tables.items()}
                 if output:
-                    output.write(self.changes(ripe, known | {"output": output.before(spark, batch_id)}), batch_id)
+                    output.write(changes, batch_id)
+                    changes = spark.read.schema(self.output).parquet(f"{run_dir}/changes/batch_id={batch_id}")
                 else:
-                    batch_writer(f"{run_dir}/changes")(self.changes(ripe, known), batch_id)
-                changes = spark.read.schema(self.output).parquet(f"{run_dir}/changes/batch_id={batch_id}")
+                    batch_writer(f"{run_dir}/changes")(changes.persist(), batch_id)
                 for name, rows in self.learned(ripe, changes).items():
                     tables[name].write(rows, batch_id)
                 if sink:
                     sink(changes, batch_id)
             finally:
-                ripe.unpersist()
+                changes.unpersist()
                 batch.unpersist()
 
         columns = [c.split()[0] for c in self.records.split(", ")]

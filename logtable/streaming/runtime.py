@@ -73,7 +73,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.option("basePath", path).schema(schema).parquet(f"{path}/batch_id=*")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        # The limit shows Spark that there are no rows, so it plans no joins or shuffles for them.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 def is_full_batch(batch_id: int) -> bool:
