favourite_colour_stream_changelog: read and parse each batch's votes once

Symptom: The colour changelog parsed and deduplicated the votes of a batch several times for one set of output rows.
Evidence: Even with a batch's records read from files, its plan scanned them twice. Spark had added "user is not null" to one side of the join by user, so it took the two sides for different data.
Fix: Votes state that filter themselves. It drops no vote, since every accepted one has a user, and both sides now share one scan and one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1340 -> 829 s, shuffle 4.95 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 2.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 5779 -> 2735 s, shuffle 30.58 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 35.04 -> 13.28 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1324 -> 739 s, shuffle 4.95 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 2.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -96,8 +96,10 @@ PLACE = "record_ts timestamp, topic_partition int, record_offset long"
 
 
 def _votes(records: DataFrame) -> DataFrame:
+    # Every accepted vote has a user. Joins by user tell Spark so for one of their sides only,
+    # which would then be computed apart from the other.
     return records.select(*LOG_ORDER, parse_vote(F.col("value")).alias("v")).where(F.col("v.reason").isNull()) \
-        .select(*LOG_ORDER, "v.user", "v.colour")
+        .select(*LOG_ORDER, "v.user", "v.colour").where("user is not null")
 
 
 def _colour_changes(records: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
